@@ -48,12 +48,17 @@ def field_and_date_reason() -> Column:
 
 
 def first_seen(
-    df: DataFrame, batch_keys: Sequence[str] = (), order_cols: Sequence[str] = ("seq",), id_col: str = "id"
+    df: DataFrame,
+    batch_keys: Sequence[str] = (),
+    order_cols: Sequence[str] = ("seq",),
+    id_col: str = "id",
+    pre: Column | None = None,
 ) -> DataFrame:
     """Lowest order key per (batch, id) among rows that pass the per-row rules."""
     order = F.struct(*[F.col(c) for c in order_cols])
+    pre = pre if pre is not None else field_and_date_reason()
     return (
-        df.where(field_and_date_reason().isNull())
+        df.where(pre.isNull())
         .groupBy(*batch_keys, id_col)
         .agg(F.min(order).alias("_first"))
     )
@@ -64,15 +69,17 @@ def tag_rejections(
     batch_keys: Sequence[str] = (),
     order_cols: Sequence[str] = ("seq",),
     id_col: str = "id",
+    pre: Column | None = None,
 ) -> DataFrame:
     """Add ``_rejection_reason`` (null when clean) and ``is_clean``; all columns kept.
 
     Rules, first failure wins: blank required fields, invalid date, and an id already
-    claimed earlier in the batch by a row that passed the first two rules.
+    claimed earlier in the batch by a row that passed the first two rules. ``pre`` may
+    give the first two rules' outcome when it was computed earlier.
     """
-    firsts = first_seen(df, batch_keys, order_cols, id_col)
+    pre = pre if pre is not None else field_and_date_reason()
+    firsts = first_seen(df, batch_keys, order_cols, id_col, pre)
     order = F.struct(*[F.col(c) for c in order_cols])
-    pre = field_and_date_reason()
     joined = df.withColumn("_pre", pre).join(firsts, on=[*batch_keys, id_col], how="left")
     reason = F.coalesce(F.col("_pre"), F.when(order > F.col("_first"), F.lit(DUPLICATE)))
     return (

@@ -13,7 +13,7 @@ from stratum.sources.tables import observed_write
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, data_dir, "bronze_files")
+    return bronze.spread_files(read_table(spark, data_dir, "bronze_files"))
 
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

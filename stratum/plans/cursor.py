@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions import format_instant, matches_phrase, normalize_phrase, parse_instant, valid_date
+from stratum.functions import format_instant, normalize_phrase, parse_instant, valid_date
 from stratum.operators import quality as q
 from stratum.schemas import DEFAULT_CURSOR
-from stratum.session import apply_job_conf, fresh_dir, read_table
+from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 
 CURSOR_SCHEMA = "phrase string, last_submitted_date string, updated_at string"
 
@@ -140,7 +140,7 @@ def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     runs = read_table(spark, data_dir, "ingest_runs")
     cursors = committed_cursors(control_log(spark, data_dir), runs)
-    entries = read_table(spark, data_dir, "paper_entries")
+    entries = spread(read_table(spark, data_dir, "paper_entries"), "seq")
     batches = phrase_batches(entries, [r["phrase"] for r in cursors.select("phrase").collect()])
     tagged = q.tag_rejections(batches, batch_keys=["phrase"], order_cols=["seq"])
     marks = (
@@ -166,14 +166,18 @@ def phrase_batches(entries: DataFrame, phrases: list[str]) -> DataFrame:
 
     The phrase list comes from the fixed-size control tables and is checked against
     MAX_PHRASES before it becomes per-row literals; matching is a per-row expression,
-    not a join.
+    not a join. Each row's searchable text (title, summary, author names, categories)
+    is lower-cased once and joined with a NUL separator, which no phrase contains, so
+    a match never spans two fields.
     """
     if len(phrases) > MAX_PHRASES:
         raise ValueError(f"{len(phrases)} search phrases exceed the limit of {MAX_PHRASES}")
     if not phrases:
         return entries.withColumn("phrase", F.lit(None).cast("string")).limit(0)
-    matched = F.filter(
-        F.array(*[F.lit(p) for p in phrases]),
-        lambda p: matches_phrase(p),
+    sep = "\u0000"
+    text = F.lower(
+        F.concat_ws(sep, "title", "summary", F.concat_ws(sep, "authors"), F.concat_ws(sep, "categories"))
     )
-    return entries.withColumn("phrase", F.explode(matched))
+    clean = [p for p in phrases if p and sep not in p]
+    matched = F.filter(F.array(*[F.lit(p.lower()) for p in clean]), lambda p: F.col("_text").contains(p))
+    return entries.withColumn("_text", text).withColumn("phrase", F.explode(matched)).drop("_text")

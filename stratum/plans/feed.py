@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import quality as q
 from stratum.schemas import DEFAULT_MAX_REJECTION_RATE, RECORD_COLUMNS
-from stratum.session import apply_job_conf, fresh_dir, read_table
+from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 from stratum.sources import feed, sinks
 from stratum.sources.tables import observed_write
 
@@ -18,7 +18,7 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.parse_pages(pages(spark, data_dir))
+    return feed.parse_pages(spread(pages(spark, data_dir), "page_id"))
 
 
 def quarantine_pages(spark: SparkSession, parsed: DataFrame, root: str) -> int:

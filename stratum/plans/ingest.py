@@ -17,7 +17,7 @@ from stratum.operators import extract as ex
 from stratum.operators import quality as q
 from stratum.plans import cursor as cur
 from stratum.schemas import DEFAULT_MAX_REJECTION_RATE
-from stratum.session import apply_job_conf, fresh_dir, read_table
+from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 from stratum.sources import sinks
 
 ENTRY_COLUMNS = [
@@ -33,30 +33,25 @@ def _cap(max_results) -> int | None:
     return int(max_results) if max_results else None
 
 
-def select_run_batches(entries: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each run's batch: entries matching its phrase in its minute-cut window, oldest ``cap``.
+def select_matched_batches(matched: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each run's batch from rows already tagged with the phrase they match.
 
     ``windows`` has run_id, phrase (normalized), window_start, window_end, cap. It comes
-    from the fixed-size run table, is size-checked and broadcast; each entry is tagged
-    with the phrases it matches (a per-row expression), then joined to the runs of
-    those phrases inside their windows. A cap keeps the top rows per run by
+    from the fixed-size run table, is size-checked and broadcast; rows join the runs of
+    their phrase inside the runs' windows. A cap keeps the top rows per run by
     (submitted_ts, seq); the literal largest cap lets Spark cut each partition before
     the shuffle.
     """
-    runs = windows.collect()
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"{len(runs)} runs exceed the limit of {MAX_RUNS}")
-    phrases = sorted({r["phrase"] for r in runs if r["phrase"] is not None})
-    tagged = cur.phrase_batches(entries, phrases)
+    caps = [r["cap"] for r in windows.select("cap").collect() if r["cap"]]
+    if windows.count() > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} runs")
     lo, hi = ex.window_bounds(F.col("w.window_start"), F.col("w.window_end"))
-    joined = tagged.alias("e").join(
+    joined = matched.alias("e").join(
         F.broadcast(windows.alias("w")),
         (F.col("e.phrase") == F.col("w.phrase"))
         & (F.col("e.submitted_ts") >= lo)
         & (F.col("e.submitted_ts") < hi),
-    ).select("w.run_id", "e.*")
-    joined = joined.drop("phrase").join(F.broadcast(windows.select("run_id", "phrase", "cap")), "run_id")
-    caps = [r["cap"] for r in runs if r["cap"]]
+    ).select("w.run_id", "w.cap", "e.*")
     uncapped = joined.where(F.col("cap").isNull())
     if not caps:
         return uncapped.drop("cap")
@@ -71,6 +66,16 @@ def select_run_batches(entries: DataFrame, windows: DataFrame) -> DataFrame:
     return uncapped.unionByName(capped).drop("cap")
 
 
+def select_run_batches(entries: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each run's batch: entries matching its phrase in its minute-cut window, oldest ``cap``.
+
+    Each entry is first tagged with the phrases it matches (a per-row expression over
+    the phrases of the size-checked run table), then joined to those phrases' runs.
+    """
+    phrases = sorted({r["phrase"] for r in windows.select("phrase").distinct().collect() if r["phrase"] is not None})
+    return select_matched_batches(cur.phrase_batches(entries, phrases), windows)
+
+
 def run_rows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     runs = read_table(spark, data_dir, "ingest_runs")
     return runs if where is None else runs.where(where)
@@ -150,11 +155,12 @@ def ingest_to_bronze(spark: SparkSession, data_dir: str, run_id: str | None = No
 
 def run_reports(tagged: DataFrame, windows: DataFrame) -> DataFrame:
     """Per run: counts, verdict at the run's own limit, and high-water mark of clean rows."""
+    instant = F.col("published_ts") if "published_ts" in tagged.columns else parse_instant("published")
     report = tagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total_input"),
         F.count_if(F.col("is_clean")).alias("clean_count"),
         F.count_if(~F.col("is_clean")).alias("rejected_count"),
-        F.max(F.when(F.col("is_clean"), parse_instant("published"))).alias("high_water"),
+        F.max(F.when(F.col("is_clean"), instant)).alias("high_water"),
     )
     full = windows.join(report, "run_id", "left").select(
         *windows.columns,
@@ -201,7 +207,7 @@ def backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     apply_job_conf(spark)
     root = fresh_dir(spark, "backfill")
-    entries = read_table(spark, data_dir, "paper_entries")
+    entries = spread(read_table(spark, data_dir, "paper_entries"), "seq")
     windows = backfill_windows(spark, data_dir).persist()
     batches = select_run_batches(entries, windows.select("run_id", "phrase", "window_start", "window_end", "cap"))
     tagged = q.tag_rejections(batches, batch_keys=["run_id"], order_cols=BATCH_ORDER).persist()

@@ -33,7 +33,7 @@ from stratum.plans import cursor as cur
 from stratum.plans import ingest, replay_walk
 from stratum.plans.replay_walk import OUTPUT_SCHEMA, micros, walk_runs
 from stratum.schemas import DEFAULT_CURSOR, DEFAULT_MAX_REJECTION_RATE
-from stratum.session import apply_job_conf, fresh_dir, read_table
+from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 from stratum.sources import sinks
 
 # The walk travels to Python workers by value.
@@ -43,7 +43,23 @@ RUN_COLUMNS = [
 ]
 
 
-def run_plan(spark: SparkSession, runs: DataFrame, entries: DataFrame):
+def compact_matches(entries: DataFrame, phrases: list[str]) -> DataFrame:
+    """Per (phrase, entry) match: only what selection and the walk need.
+
+    The phrase match and per-row rules read the full texts once here; everything after
+    works on these few narrow columns.
+    """
+    return cur.phrase_batches(entries, phrases).select(
+        "phrase",
+        "submitted_ts",
+        "seq",
+        "id",
+        q.field_and_date_reason().alias("pre"),
+        parse_instant("published").alias("published_ts"),
+    )
+
+
+def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
     """The ordered run plan per phrase, and the fixed-start runs' rows from Spark."""
     plan = runs.select(
         "run_id",
@@ -58,8 +74,8 @@ def run_plan(spark: SparkSession, runs: DataFrame, entries: DataFrame):
         "run_id", "phrase", F.col("start").alias("window_start"), F.col("logical_date").alias("window_end"), "cap",
         F.col("limit").alias("max_rejection_rate"),
     )
-    batches = ingest.select_run_batches(entries, windows.select("run_id", "phrase", "window_start", "window_end", "cap"))
-    tagged = q.tag_rejections(batches, batch_keys=["run_id"], order_cols=ingest.BATCH_ORDER)
+    batches = ingest.select_matched_batches(compact, windows.select("run_id", "phrase", "window_start", "window_end", "cap"))
+    tagged = q.tag_rejections(batches, batch_keys=["run_id"], order_cols=ingest.BATCH_ORDER, pre=F.col("pre"))
     verdicts = {r["run_id"]: r for r in ingest.run_reports(tagged, windows).collect()}
     fixed_rows = tagged.select("run_id", "phrase", "seq", F.col(q.REASON).alias("reason"))
 
@@ -85,16 +101,19 @@ def run_plan(spark: SparkSession, runs: DataFrame, entries: DataFrame):
 
 def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: str = DEFAULT_CURSOR) -> DataFrame:
     """Run reports (kind 'run') and selected rows with reasons (kind 'row') of a full replay."""
-    by_phrase, fixed_rows = run_plan(spark, runs, entries)
-    phrases = sorted(by_phrase)
-    compact = cur.phrase_batches(entries, phrases).select(
+    phrases = sorted(
+        {r["phrase"] for r in runs.select(normalize_phrase("phrase").alias("phrase")).distinct().collect() if r["phrase"]}
+    )
+    compact = compact_matches(spread(entries, "seq"), phrases).persist()
+    by_phrase, fixed_rows = run_plan(spark, runs, compact)
+    walk_input = compact.select(
         "phrase",
         F.unix_micros("submitted_ts").alias("ts"),
         "seq",
         "id",
-        q.field_and_date_reason().alias("pre"),
-        F.coalesce(F.unix_micros(parse_instant("published")), F.lit(0)).alias("pub"),
-        parse_instant("published").isNotNull().alias("pub_ok"),
+        "pre",
+        F.coalesce(F.unix_micros("published_ts"), F.lit(0)).alias("pub"),
+        F.col("published_ts").isNotNull().alias("pub_ok"),
         F.lit(False).alias("sentinel"),
     )
     markers = spark.createDataFrame([(p,) for p in phrases], "phrase string").select(
@@ -104,7 +123,7 @@ def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: st
     )
     default_micros = micros(dt.datetime.strptime(default, "%Y-%m-%dT%H:%M:%SZ"))
     stream = (
-        compact.unionByName(markers)
+        walk_input.unionByName(markers)
         .repartition(max(1, min(len(phrases), 64)), "phrase")
         .sortWithinPartitions("phrase", "ts", "seq")
     )

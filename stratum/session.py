@@ -66,3 +66,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one landed Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df, key: str):
+    """Spread rows over all cores when the source yields fewer splits than cores.
+
+    A table stored as one large row group is read by a single task; before CPU-heavy
+    per-row work (XML or JSON parsing, lower-casing long texts) the rows are hash
+    partitioned on ``key``. A source that already has enough splits is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

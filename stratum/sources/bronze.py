@@ -60,63 +60,98 @@ def _record_ok() -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread whole files over the cluster's cores when the source packs them into fewer splits.
+
+    A whole-text file cannot be split, and small files are packed many to a split, so a
+    handful of splits can leave most cores idle while JSON is parsed. Only then are the
+    files hash-partitioned by path; a source that already yields enough splits is left as is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_path")
+
+
+def _is_object(v: Column) -> Column:
+    return F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
+
+
 def bronze_units(files: DataFrame) -> DataFrame:
     """One row per record or quarantined unit.
 
-    Columns: the file's own columns except ``content``, then ``position``, ``kind``
-    ('record' or a quarantine reason), ``raw`` and ``rec`` (the record as VARIANT).
+    Columns: the file's own columns except ``content`` and ``layout``, then
+    ``position``, ``kind`` ('record' or a quarantine reason), ``raw`` and ``rec`` (the
+    record as VARIANT). Each file is parsed once: one projection builds the file's
+    units as an array, one explode turns them into rows.
     """
     extra = [c for c in files.columns if c not in ("content", "layout")]
-    has_text = trim_white(F.col("content")) != ""
-    base = files.where(F.col("content").isNotNull() & has_text)
+    content = F.col("content")
+    has_text = content.isNotNull() & (trim_white(content) != "")
+    is_array = F.col("layout") == "array"
+    unit_type = "struct<position:int, kind:string, raw:string, rec:variant>"
 
-    arrays = base.where(F.col("layout") == "array").withColumn(
-        "_arr", F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')")
-    )
-    bad_files = arrays.where(F.col("_arr").isNull()).select(
+    staged = files.where(has_text).select(
         *extra,
-        F.lit(None).cast("int").alias("position"),
-        F.lit("unparseable_file").alias("kind"),
-        F.col("content").alias("raw"),
-        F.lit(None).cast("variant").alias("rec"),
+        "content",
+        "layout",
+        F.when(is_array, F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')")).alias("_arr"),
+        F.when(
+            ~is_array,
+            F.transform(
+                F.filter(F.split(content, "\n"), lambda line: trim_white(line) != ""),
+                lambda line: F.regexp_replace(line, "\r\\z", ""),
+            ),
+        ).alias("_lines"),
+    ).select(
+        *extra,
+        "content",
+        "layout",
+        "_arr",
+        F.transform("_lines", lambda line: F.struct(line.alias("line"), F.call_function("try_parse_json", line).alias("v"))).alias("_parsed"),
+    )
+    array_units = F.transform(
+        "_arr",
+        lambda rec, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            F.lit("record").alias("kind"),
+            F.lit(None).cast("string").alias("raw"),
+            rec.alias("rec"),
+        ),
     )
-    array_recs = arrays.where(F.col("_arr").isNotNull()).select(
-        *extra, F.posexplode("_arr").alias("_pos", "rec")
-    ).select(*extra, (F.col("_pos") + 1).cast("int").alias("position"), F.lit("record").alias("kind"),
-             F.lit(None).cast("string").alias("raw"), "rec")
-
-    lines = (
-        base.where(F.col("layout") == "lines")
-        .select(
-            *extra,
-            F.posexplode(
-                F.filter(F.split(F.col("content"), "\n"), lambda line: trim_white(line) != "")
-            ).alias("_pos", "_line"),
+    broken_file = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("position"),
+            F.lit("unparseable_file").alias("kind"),
+            F.col("content").alias("raw"),
+            F.lit(None).cast("variant").alias("rec"),
         )
-        .withColumn("_line", F.regexp_replace("_line", "\r\\z", ""))
-        .withColumn("rec", F.expr("try_parse_json(_line)"))
-        .withColumn("_is_obj", F.coalesce(F.expr("schema_of_variant(rec)").startswith("OBJECT"), F.lit(False)))
     )
-    bad_lines = lines.where(~F.col("_is_obj")).select(
-        *extra,
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.lit("unparseable_line").alias("kind"),
-        F.col("_line").alias("raw"),
-        F.lit(None).cast("variant").alias("rec"),
+    line_units = F.transform(
+        "_parsed",
+        lambda x, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            F.when(_is_object(x["v"]), F.lit("record")).otherwise(F.lit("unparseable_line")).alias("kind"),
+            F.when(~_is_object(x["v"]), x["line"]).alias("raw"),
+            F.when(_is_object(x["v"]), x["v"]).alias("rec"),
+        ),
     )
-    line_recs = lines.where(F.col("_is_obj")).select(
-        *extra, (F.col("_pos") + 1).cast("int").alias("position"), F.lit("record").alias("kind"),
-        F.lit(None).cast("string").alias("raw"), "rec"
+    units = (
+        F.when(is_array & F.col("_arr").isNull(), broken_file)
+        .when(is_array, array_units)
+        .otherwise(line_units)
+        .cast(f"array<{unit_type}>")
     )
-
-    records = array_recs.unionByName(line_recs)
-    typed = records.withColumn("_ok", _record_ok())
-    good = typed.where(F.col("_ok")).drop("_ok")
-    wrong = typed.where(~F.col("_ok")).select(
-        *extra, "position", F.lit("wrong_type").alias("kind"), F.expr("to_json(rec)").alias("raw"),
-        F.lit(None).cast("variant").alias("rec"),
+    exploded = staged.select(*extra, F.explode(units).alias("_u")).select(*extra, "_u.*")
+    checked = exploded.withColumn("_ok", F.when(F.col("kind") == "record", _record_ok()))
+    wrong = F.col("_ok") == F.lit(False)
+    return checked.select(
+        *extra,
+        "position",
+        F.when(wrong, F.lit("wrong_type")).otherwise(F.col("kind")).alias("kind"),
+        F.when(wrong, F.to_json(F.col("rec"))).otherwise(F.col("raw")).alias("raw"),
+        F.when(wrong, F.lit(None).cast("variant")).otherwise(F.col("rec")).alias("rec"),
     )
-    return good.unionByName(wrong).unionByName(bad_files).unionByName(bad_lines)
 
 
 def records_of(units: DataFrame) -> DataFrame:

@@ -156,6 +156,10 @@ def micro_batch_rows(files: DataFrame):
     then the latest position in the file.
     """
     units = bronze.bronze_units(files.select("file_path", "batch_id", "layout", "content"))
+    return _rows_of_units(files, units)
+
+
+def _rows_of_units(files: DataFrame, units: DataFrame):
     records = bronze.records_of(units)
     normalized = silver_normalize(records, keep=["file_path", "position", "batch_id"])
     bad_keys = normalized.where(~valid_key()).select(
@@ -171,7 +175,7 @@ def micro_batch_rows(files: DataFrame):
     counts = files.select("file_path", "modified_at", "batch_id").join(
         records.groupBy("file_path").agg(F.count(F.lit(1)).alias("records")), "file_path", "left"
     ).select("file_path", "modified_at", F.coalesce("records", F.lit(0)).alias("records"), "batch_id")
-    return silver_rows, quarantine, counts
+    return silver_rows, quarantine, counts, units
 
 
 def audit_entries(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
@@ -222,24 +226,26 @@ def update_trends(spark: SparkSession, lake: Lake, silver_rows: DataFrame, first
         "year_month", "primary_category", "paper_count", F.col("paper_count").alias("unique_papers"),
         F.lit(epoch).cast("int").alias("version"),
     )
-    out.write.mode("overwrite").partitionBy("version").parquet(lake.trends)
+    out.coalesce(1).write.mode("overwrite").partitionBy("version").parquet(lake.trends)
 
 
 def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
     """The foreachBatch function: number files, quarantine, dedup, write partitions, audit, refresh."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        files = number_files(spark, lake, batch, epoch).persist()
-        silver_rows, quarantine, counts = micro_batch_rows(files)
+        files = bronze.spread_files(number_files(spark, lake, batch, epoch)).persist()
+        silver_rows, quarantine, counts, units = micro_batch_rows(files)
+        units.persist()
         silver_rows = silver_rows.persist()
-        quarantine.write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
+        quarantine.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
         existed = has_data(spark, lake.silver, "batch_id=") or has_data(spark, f"{lake.silver}/_created")
         if trends and numbers:
             update_trends(spark, lake, silver_rows, numbers[0], epoch)
         written = dict(silver_rows.groupBy("batch_id").count().collect())
-        silver_rows.write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
+        # One writer task per batch: each batch partition gets one file, not one per task.
+        silver_rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
         entries = []
         for n in numbers:
             if not existed and n == numbers[0]:
@@ -248,9 +254,9 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
             elif written.get(n, 0):
                 entries.append((f"silver-{n}", "papers_silver", "merge", n, written[n]))
         audit_entries(spark, lake, entries)
-        per_file.write.mode("overwrite").partitionBy("epoch").parquet(lake.files)
+        per_file.coalesce(1).write.mode("overwrite").partitionBy("epoch").parquet(lake.files)
         refresh_catalog(spark, lake)
-        for df in (per_file, silver_rows, files):
+        for df in (per_file, silver_rows, units, files):
             df.unpersist()
 
     return write
@@ -276,7 +282,7 @@ def run_bronze_to_silver(
     lake: Lake,
     checkpoint: str,
     trends: bool = False,
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 128,
 ) -> None:
     """Drain the files present into silver, then stop; each file is its own numbered batch.
 
@@ -323,7 +329,7 @@ def run_record_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     """Stream every new file's records to ``out/records``; corrupt content to ``out/rejected``."""
 
     def write(files: DataFrame, batch_id: int) -> None:
-        units = bronze.bronze_units(files.select("file_path", "layout", "content")).persist()
+        units = bronze.bronze_units(bronze.spread_files(files).select("file_path", "layout", "content")).persist()
         stamp = F.lit(batch_id).cast("int").alias("batch_id")
         bronze.records_of(units).select(*bronze.SCAN_COLUMNS, stamp).write.mode("overwrite").partitionBy(
             "batch_id"
@@ -347,7 +353,7 @@ def run_file_quality(spark: SparkSession, landing: str, out: str, checkpoint: st
     """Per landed file, its records checked as one batch: counts written to ``out``."""
 
     def write(files: DataFrame, batch_id: int) -> None:
-        records = bronze.records_of(bronze.bronze_units(files.select("file_path", "layout", "content")))
+        records = bronze.records_of(bronze.bronze_units(bronze.spread_files(files).select("file_path", "layout", "content")))
         tagged = q.tag_rejections(records, batch_keys=["file_path"], order_cols=["position"])
         report = tagged.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("total_input"),
