@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import format_instant, normalize_phrase, parse_instant, valid_date
 from stratum.operators import quality as q
+from stratum.plans import duck_sql as d
 from stratum.schemas import DEFAULT_CURSOR
 from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 
@@ -181,3 +182,62 @@ def phrase_batches(entries: DataFrame, phrases: list[str]) -> DataFrame:
     clean = [p for p in phrases if p and sep not in p]
     matched = F.filter(F.array(*[F.lit(p.lower()) for p in clean]), lambda p: F.col("_text").contains(p))
     return entries.withColumn("_text", text).withColumn("phrase", F.explode(matched)).drop("_text")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_NORM = "lower(regexp_replace({c}, '^{w}+|{w}+$', '', 'g'))"
+
+
+def _norm(c: str) -> str:
+    return _NORM.format(c=c, w=d.WHITE_CLASS)
+
+
+CURSORS_CTE = f"""
+all_phrases AS (
+  SELECT {_norm('phrase')} AS phrase FROM cursor_log WHERE phrase IS NOT NULL
+  UNION SELECT {_norm('phrase')} FROM ingest_runs WHERE phrase IS NOT NULL),
+latest AS (
+  SELECT {_norm('phrase')} AS phrase, max({d.instant('last_submitted_date')}) AS ts
+  FROM cursor_log WHERE phrase IS NOT NULL GROUP BY 1),
+cursors AS (
+  SELECT a.phrase, coalesce(strftime(l.ts, '%Y-%m-%dT%H:%M:%SZ'), '{DEFAULT_CURSOR}') AS cursor
+  FROM all_phrases a LEFT JOIN latest l ON a.phrase = l.phrase)
+"""
+
+CURSOR_READ_SQL = f"WITH {CURSORS_CTE} SELECT phrase, cursor FROM cursors"
+
+LOAD_WINDOW_SQL = f"""
+WITH {CURSORS_CTE}
+SELECT r.run_id, {_norm('r.phrase')} AS phrase,
+       coalesce({d.instant('r.start_override')}, strptime(c.cursor, '%Y-%m-%dT%H:%M:%SZ')) AS window_start,
+       {d.utc('r.logical_date')} AS window_end,
+       CASE WHEN r.max_results IS NULL OR r.max_results = 0 THEN NULL ELSE r.max_results END AS cap,
+       r.max_rejection_rate
+FROM ingest_runs r LEFT JOIN cursors c ON {_norm('r.phrase')} = c.phrase
+"""
+
+CURSOR_LOG_AUDIT_SQL = f"""
+WITH g AS (
+  SELECT phrase, last_submitted_date, updated_at, count(*) AS copies
+  FROM cursor_log GROUP BY phrase, last_submitted_date, updated_at),
+repeats AS (
+  SELECT phrase, last_submitted_date, updated_at, 'repeated' AS problem
+  FROM g, generate_series(1, g.copies - 1) AS t(i)),
+s AS (
+  SELECT g.*, {d.instant('last_submitted_date')} AS ts, TRY_CAST(updated_at AS TIMESTAMPTZ) AS upd,
+         {_norm('phrase')} AS np
+  FROM g),
+prior AS (
+  SELECT a.phrase, a.last_submitted_date, a.updated_at, a.ts, a.upd, max(b.ts) AS prior_ts
+  FROM s a LEFT JOIN s b ON a.np = b.np AND b.upd < a.upd AND b.ts IS NOT NULL
+  GROUP BY a.phrase, a.last_submitted_date, a.updated_at, a.ts, a.upd),
+singles AS (
+  SELECT phrase, last_submitted_date, updated_at,
+         CASE WHEN phrase IS NULL THEN 'no_phrase'
+              WHEN NOT {d.valid('last_submitted_date')} THEN 'unreadable'
+              WHEN upd IS NOT NULL AND ts < prior_ts THEN 'backwards' END AS problem
+  FROM prior)
+SELECT * FROM singles WHERE problem IS NOT NULL
+UNION ALL SELECT * FROM repeats
+"""
