@@ -47,6 +47,11 @@ def field_and_date_reason() -> Column:
     )
 
 
+def _order_key(order_cols: Sequence[str]) -> Column:
+    cols = list(order_cols)
+    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
+
+
 def first_seen(
     df: DataFrame,
     batch_keys: Sequence[str] = (),
@@ -54,8 +59,12 @@ def first_seen(
     id_col: str = "id",
     pre: Column | None = None,
 ) -> DataFrame:
-    """Lowest order key per (batch, id) among rows that pass the per-row rules."""
-    order = F.struct(*[F.col(c) for c in order_cols])
+    """Lowest order key per (batch, id) among rows that pass the per-row rules.
+
+    A single order column is aggregated as itself (hash aggregation); several are
+    compared as a struct.
+    """
+    order = _order_key(order_cols)
     pre = pre if pre is not None else field_and_date_reason()
     return (
         df.where(pre.isNull())
@@ -79,7 +88,7 @@ def tag_rejections(
     """
     pre = pre if pre is not None else field_and_date_reason()
     firsts = first_seen(df, batch_keys, order_cols, id_col, pre)
-    order = F.struct(*[F.col(c) for c in order_cols])
+    order = _order_key(order_cols)
     joined = df.withColumn("_pre", pre).join(firsts, on=[*batch_keys, id_col], how="left")
     reason = F.coalesce(F.col("_pre"), F.when(order > F.col("_first"), F.lit(DUPLICATE)))
     return (

@@ -116,7 +116,7 @@ def quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows passing the field and date rules, with the first seq of their exact id."""
     df = entries(spark, data_dir)
-    firsts = q.first_seen(df).select("id", F.col("_first.seq").alias("first_seq"))
+    firsts = q.first_seen(df).select("id", F.col("_first").alias("first_seq"))
     valid = df.where(q.field_and_date_reason().isNull()).select("seq", "id")
     return valid.join(firsts, "id").select(
         "seq", "id", "first_seq", (F.col("seq") == F.col("first_seq")).alias("is_first")
