@@ -60,7 +60,7 @@ def _bare_path(p: str) -> str:
     return p.replace("file://", "").replace("file:", "").rstrip("/")
 
 
-def _same_location(a: str | None, b: str) -> bool:
+def same_location(a: str | None, b: str) -> bool:
     return a is not None and _bare_path(a) == _bare_path(b)
 
 
@@ -75,7 +75,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, pa
     current = table_location(spark, name)
     if current is None:
         spark.catalog.createTable(name, path=path, source="parquet")
-    elif not _same_location(current, path):
+    elif not same_location(current, path):
         spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:

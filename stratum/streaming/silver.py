@@ -36,7 +36,7 @@ from stratum.operators import quality as q
 from stratum.operators.normalize import key_dedup, silver_normalize, valid_key, with_version
 from stratum.schemas import RECORD_SCHEMA, SILVER_COLUMNS, TRENDS_COLUMNS
 from stratum.sources import bronze
-from stratum.sources.tables import AUDIT_SCHEMA, observed_write
+from stratum.sources.tables import AUDIT_SCHEMA, observed_write, same_location, table_location
 
 SILVER_SCHEMA = T.StructType(
     list(RECORD_SCHEMA.fields)
@@ -266,6 +266,9 @@ def refresh_catalog(spark: SparkSession, lake: Lake, database: str = "papers", t
     """Bind the silver name to its path (once) and make new batch partitions visible."""
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    current = table_location(spark, name)
+    if current is not None and not same_location(current, lake.silver):
+        spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (batch_id) LOCATION '{lake.silver}'")
