@@ -172,11 +172,14 @@ def run_reports(tagged: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill runs' windows: the explicit start, else (when missing) the phrase's cursor."""
     runs = run_rows(spark, data_dir, F.col("run_type") == "backfill")
-    return runs.select(
+    cursors = cur.committed_cursors(cur.control_log(spark, data_dir), runs)
+    start = F.coalesce(parse_instant("start_override"), F.to_timestamp("cursor", "yyyy-MM-dd'T'HH:mm:ssX"))
+    return runs.withColumn("phrase", normalize_phrase("phrase")).join(cursors, "phrase", "left").select(
         "run_id",
-        normalize_phrase("phrase").alias("phrase"),
-        parse_instant("start_override").alias("window_start"),
+        "phrase",
+        start.alias("window_start"),
         F.col("logical_date").alias("window_end"),
         F.when(F.col("max_results") > 0, F.col("max_results")).alias("cap"),
         "max_rejection_rate",
