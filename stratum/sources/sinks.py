@@ -40,11 +40,10 @@ def land_batch(df: DataFrame, path: str) -> int:
 def land_batches(df: DataFrame, root: str, batch_col: str = "batch") -> int:
     """Write many batches at once, replacing only the batch folders present in ``df``.
 
-    Rows are routed so one task writes each batch: a folder gets one file rather than
-    one per task.
+    Rows are rebalanced on the batch column (see ``observed_write``), so a folder gets
+    few files rather than one per task.
     """
-    routed = df.repartition(batch_col)
-    return observed_write(routed, root, mode="overwrite", fmt="json", options=JSON_OPTIONS, partition_by=[batch_col])
+    return observed_write(df, root, mode="overwrite", fmt="json", options=JSON_OPTIONS, partition_by=[batch_col])
 
 
 def bronze_path(root: str, folder: str) -> str:

@@ -237,15 +237,15 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
         silver_rows, quarantine, counts, units = micro_batch_rows(files)
         units.persist()
         silver_rows = silver_rows.persist()
-        quarantine.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
+        quarantine.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
         existed = has_data(spark, lake.silver, "batch_id=") or has_data(spark, f"{lake.silver}/_created")
         if trends and numbers:
             update_trends(spark, lake, silver_rows, numbers[0], epoch)
         written = dict(silver_rows.groupBy("batch_id").count().collect())
-        # One writer task per batch: each batch partition gets one file, not one per task.
-        silver_rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
+        # Rebalanced on batch_id: few files per batch partition, large batches still split.
+        silver_rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
         entries = []
         for n in numbers:
             if not existed and n == numbers[0]:
