@@ -388,3 +388,19 @@ def publish_gold(spark: SparkSession, lake: Lake) -> dict[str, int]:
         spark, lake, [(f"gold-{table}-{stamp}", table, "overwrite", None, rows) for table, rows in counts.items()]
     )
     return counts
+
+
+def compact_silver(spark: SparkSession, lake: Lake, target: Lake) -> int:
+    """Write silver's current rows to ``target`` and bind the silver name there.
+
+    Silver keeps every batch's rows, so reads filter superseded versions. Compaction
+    writes only the current row per key, still partitioned by the batch that last
+    wrote it, to a new location; nothing at the old location is removed, and readers
+    move over when the name is rebound. A stream continuing after compaction should
+    use the new location with its existing checkpoint.
+    """
+    current = current_silver(spark, lake)
+    rows = observed_write(current, target.silver, mode="overwrite", partition_by=["batch_id"])
+    spark.createDataFrame([(-1,)], "batch_id int").write.mode("overwrite").parquet(f"{target.silver}/_created")
+    refresh_catalog(spark, target)
+    return rows
