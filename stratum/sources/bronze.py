@@ -37,9 +37,18 @@ _STRING_OK = ("STRING", "VOID")
 _LIST_OK = ("VOID", "ARRAY<STRING>", "ARRAY<VOID>")
 
 
+# First character that is not white space (same class as the blank rule).
+_FIRST_TEXT = r"(?U)\A[\s\x1c-\x1f]*([^\s\x1c-\x1f])"
+
+
+def first_text_char(content: Column) -> Column:
+    """The first non-white character of a text, '' when there is none (no copy of the text)."""
+    return F.regexp_extract(content, _FIRST_TEXT, 1)
+
+
 def detect_layout(content: Column) -> Column:
     """'array' when the first non-blank character is '[', else 'lines'."""
-    return F.when(trim_white(content).startswith("["), F.lit("array")).otherwise(F.lit("lines"))
+    return F.when(first_text_char(content) == "[", F.lit("array")).otherwise(F.lit("lines"))
 
 
 def _field_type(name: str) -> Column:
@@ -87,7 +96,7 @@ def bronze_units(files: DataFrame) -> DataFrame:
     """
     extra = [c for c in files.columns if c not in ("content", "layout")]
     content = F.col("content")
-    has_text = content.isNotNull() & (trim_white(content) != "")
+    has_text = content.isNotNull() & (first_text_char(content) != "")
     is_array = F.col("layout") == "array"
     unit_type = "struct<position:int, kind:string, raw:string, rec:variant>"
 

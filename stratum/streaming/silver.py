@@ -285,7 +285,7 @@ def run_bronze_to_silver(
     lake: Lake,
     checkpoint: str,
     trends: bool = False,
-    files_per_trigger: int = 128,
+    files_per_trigger: int = 256,
 ) -> None:
     """Drain the files present into silver, then stop; each file is its own numbered batch.
 
@@ -328,7 +328,7 @@ def batch_numbers(spark: SparkSession, lake: Lake) -> DataFrame:
 # ---- record stream and per-file quality ------------------------------------------------------
 
 
-def run_record_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+def run_record_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 256) -> None:
     """Stream every new file's records to ``out/records``; corrupt content to ``out/rejected``."""
 
     def write(files: DataFrame, batch_id: int) -> None:
@@ -352,7 +352,7 @@ def run_record_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     query.awaitTermination()
 
 
-def run_file_quality(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+def run_file_quality(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 256) -> None:
     """Per landed file, its records checked as one batch: counts written to ``out``."""
 
     def write(files: DataFrame, batch_id: int) -> None:
