@@ -1,8 +1,6 @@
 """Column rules: each function maps Columns to a Column and stays inside the JVM."""
 
 from stratum.functions.columns import (
-    authors_blank,
-    cursor_text,
     extract_id,
     format_instant,
     join_list,
@@ -19,8 +17,6 @@ from stratum.functions.columns import (
 )
 
 __all__ = [
-    "authors_blank",
-    "cursor_text",
     "extract_id",
     "format_instant",
     "join_list",

@@ -38,10 +38,6 @@ def list_blank(c) -> Column:
     return c.isNull() | (F.size(c) == 0)
 
 
-def authors_blank(c="authors") -> Column:
-    return list_blank(c)
-
-
 def trim_white(c) -> Column:
     """Remove outer white space (same class as the blank rule); inner text is kept."""
     return F.regexp_replace(_col(c), _TRIM_RE, "")
@@ -84,10 +80,6 @@ def format_instant(ts) -> Column:
     return F.date_format(_col(ts), _DATE_WRITE_FORMAT)
 
 
-def cursor_text(ts) -> Column:
-    return format_instant(ts)
-
-
 def extract_id(c="id") -> Column:
     """Text after the first '/abs/' to the end, less one final line break.
 

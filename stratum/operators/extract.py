@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions import matches_phrase, trim_white
+from stratum.functions import matches_phrase
 
 DEFAULT_PHRASE = "artificial intelligence"
 
@@ -114,8 +114,3 @@ def incremental_extract(
     Invalid rows are kept: judging them is the quality step's work.
     """
     return oldest_first_limit(phrase_filter(date_window_filter(df, start, end), phrase), n)
-
-
-def phrase_key(c) -> Column:
-    """Search phrases compare trimmed and lower-cased."""
-    return F.lower(trim_white(c))

@@ -23,10 +23,6 @@ MISSING_PREFIX = "missing_fields:"
 INVALID_DATE = "invalid_published_date"
 DUPLICATE = "duplicate_in_batch"
 
-# Rule names of the quality report; a bad date is reported as 'invalid_date'.
-REPORT_RULES = ("missing_fields", "invalid_date", "duplicate_in_batch")
-
-
 class DataQualityError(Exception):
     """Raised when a batch's rejection rate is above its limit."""
 

@@ -315,6 +315,11 @@ def read_trends(spark: SparkSession, lake: Lake) -> DataFrame:
     return versions.join(latest, "version").select(*TRENDS_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Everything the stream set aside: corrupt files, lines and records, and invalid keys."""
+    return spark.read.schema(QUARANTINE_SCHEMA).json(lake.quarantine)
+
+
 def read_audit(spark: SparkSession, lake: Lake) -> DataFrame:
     audit = spark.read.schema(AUDIT_SCHEMA).parquet(lake.audit).select(*AUDIT_SCHEMA.fieldNames())
     return audit.orderBy(F.col("written_at").desc(), F.col("batch_id").desc_nulls_first())
