@@ -151,7 +151,12 @@ def merge_into_silver(spark: SparkSession, data_dir: str, batch_id: int = 1000)
 
 # ---- reference SQL -----------------------------------------------------------------------
 
-CATEGORY_NOT_NULL_SQL = "SELECT * FROM silver_base WHERE primary_category IS NOT NULL"
+SILVER_BASE_UTC = (
+    "SELECT * REPLACE (timezone('UTC', published_ts) AS published_ts, "
+    "timezone('UTC', ingested_at) AS ingested_at) FROM silver_base"
+)
+
+CATEGORY_NOT_NULL_SQL = f"SELECT * FROM ({SILVER_BASE_UTC}) WHERE primary_category IS NOT NULL"
 
 CATEGORY_TRENDS_SQL = """
 SELECT year_month, primary_category, count(*)::BIGINT AS paper_count
@@ -178,12 +183,12 @@ SELECT row_number() OVER (ORDER BY year_month ASC NULLS FIRST, paper_count DESC,
 FROM t
 """
 
-PAPERS_ENRICHED_SQL = """
+PAPERS_ENRICHED_SQL = f"""
 SELECT paper_id, title, summary, authors_str, primary_category, categories_str, published_ts, year_month, ingested_at
-FROM silver_base
+FROM ({SILVER_BASE_UTC})
 """
 
-TABLE_SCAN_SQL = "SELECT * FROM silver_base"
+TABLE_SCAN_SQL = SILVER_BASE_UTC
 
 ROWS_WRITTEN_SQL = """
 SELECT 'category_trends' AS table_name,

@@ -242,7 +242,7 @@ REJECTION_REASON_SQL = f"WITH {d.tagged_cte()} SELECT seq, reason FROM tagged"
 
 QUALITY_SPLIT_SQL = f"""
 WITH {d.tagged_cte()}
-SELECT seq, submitted_ts, id, title, summary, authors, published, primary_category, categories, comment,
+SELECT seq, {d.utc('submitted_ts')} AS submitted_ts, id, title, summary, authors, published, primary_category, categories, comment,
        reason AS _rejection_reason, reason IS NULL AS is_clean
 FROM tagged
 """
@@ -315,25 +315,31 @@ VERSION_HISTORY_SQL = f"""
 WITH v AS (SELECT {d.key('id')} AS paper_id, coalesce({d.version('id')}, 0) AS version, submitted_ts
            FROM paper_entries)
 SELECT paper_id, count(*)::BIGINT AS entries, list_sort(list_distinct(list(version))) AS versions,
-       max(version) AS latest_version, min(submitted_ts) AS first_submitted, max(submitted_ts) AS last_submitted
+       max(version) AS latest_version, {d.utc('min(submitted_ts)')} AS first_submitted,
+       {d.utc('max(submitted_ts)')} AS last_submitted
 FROM v WHERE paper_id IS NOT NULL AND paper_id <> '' GROUP BY paper_id
 """
 
-PHRASE_FILTER_SQL = f"SELECT * FROM paper_entries WHERE {d.phrase_match('artificial intelligence')}"
+PHRASE_FILTER_SQL = f"""
+SELECT * REPLACE ({d.utc('submitted_ts')} AS submitted_ts)
+FROM paper_entries WHERE {d.phrase_match('artificial intelligence')}
+"""
 
 DATE_WINDOW_FILTER_SQL = f"""
-SELECT * FROM paper_entries
+SELECT * REPLACE ({d.utc('submitted_ts')} AS submitted_ts) FROM paper_entries
 WHERE {d.utc('submitted_ts')} >= date_trunc('minute', TIMESTAMP '2024-05-14 20:00:30')
   AND {d.utc('submitted_ts')} < date_trunc('minute', TIMESTAMP '2024-06-01 00:00:00') + INTERVAL 1 MINUTE
 """
 
-OLDEST_FIRST_LIMIT_SQL = """
-SELECT row_number() OVER (ORDER BY submitted_ts, seq)::BIGINT AS rank, *
+OLDEST_FIRST_LIMIT_SQL = f"""
+SELECT row_number() OVER (ORDER BY submitted_ts, seq)::BIGINT AS rank,
+       * REPLACE ({d.utc('submitted_ts')} AS submitted_ts)
 FROM paper_entries ORDER BY submitted_ts, seq LIMIT 100
 """
 
 INCREMENTAL_EXTRACT_SQL = f"""
-SELECT row_number() OVER (ORDER BY submitted_ts, seq)::BIGINT AS rank, *
+SELECT row_number() OVER (ORDER BY submitted_ts, seq)::BIGINT AS rank,
+       * REPLACE ({d.utc('submitted_ts')} AS submitted_ts)
 FROM paper_entries
 WHERE {d.utc('submitted_ts')} >= date_trunc('minute', TIMESTAMP '2024-05-14 20:00:30')
   AND {d.utc('submitted_ts')} < date_trunc('minute', TIMESTAMP '2024-12-31 00:00:00') + INTERVAL 1 MINUTE
