@@ -116,14 +116,20 @@ def bronze_file_stream(spark: SparkSession, landing: str, files_per_trigger: int
     )
 
 
-def current_silver(spark: SparkSession, lake: Lake, before_batch: int | None = None) -> DataFrame:
+def current_silver(
+    spark: SparkSession, lake: Lake, before_batch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """Silver's current rows: each key's row from its highest batch (optionally before a batch).
 
     The top-1 window lets Spark keep one row per key and partition before the shuffle.
+    With ``keys``, rows are first cut to those keys (a semi join, broadcast when the
+    key set is small), so only matching rows reach the shuffle.
     """
     rows = spark.read.schema(SILVER_SCHEMA).parquet(lake.silver)
     if before_batch is not None:
         rows = rows.where(F.col("batch_id") < before_batch)
+    if keys is not None:
+        rows = rows.join(keys, "paper_id", "left_semi")
     w = Window.partitionBy("paper_id").orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").select(*SILVER_COLUMNS)
 
@@ -199,7 +205,7 @@ def update_trends(spark: SparkSession, lake: Lake, silver_rows: DataFrame, first
     latest = silver_rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
     keys = latest.select("paper_id")
     if has_data(spark, lake.silver, "batch_id="):
-        old = current_silver(spark, lake, before_batch=first_batch).join(keys, "paper_id", "left_semi")
+        old = current_silver(spark, lake, before_batch=first_batch, keys=keys)
     else:
         old = spark.createDataFrame([], SILVER_SCHEMA)
     delta = (
