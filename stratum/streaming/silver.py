@@ -89,6 +89,11 @@ def has_data(spark: SparkSession, path: str, prefix: str = "") -> bool:
     return False
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     return has_data(spark, f"{checkpoint}/commits")
 
@@ -246,7 +251,7 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
         quarantine.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
-        existed = has_data(spark, lake.silver, "batch_id=") or has_data(spark, f"{lake.silver}/_created")
+        existed = exists(spark, f"{lake.silver}/_created")
         if trends and numbers:
             update_trends(spark, lake, silver_rows, numbers[0], epoch)
         written = dict(silver_rows.groupBy("batch_id").count().collect())
@@ -261,24 +266,36 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
                 entries.append((f"silver-{n}", "papers_silver", "merge", n, written[n]))
         audit_entries(spark, lake, entries)
         per_file.coalesce(1).write.mode("overwrite").partitionBy("epoch").parquet(lake.files)
-        refresh_catalog(spark, lake)
+        refresh_catalog(spark, lake, [n for n in numbers if written.get(n, 0)])
         for df in (per_file, silver_rows, units, files):
             df.unpersist()
 
     return write
 
 
-def refresh_catalog(spark: SparkSession, lake: Lake, database: str = "papers", table: str = "papers_silver") -> None:
-    """Bind the silver name to its path (once) and make new batch partitions visible."""
+def refresh_catalog(
+    spark: SparkSession, lake: Lake, batches: list[int] | None = None, database: str = "papers", table: str = "papers_silver"
+) -> None:
+    """Bind the silver name to its path (once) and make new batch partitions visible.
+
+    Given the batch numbers just written, only those partitions are added; otherwise
+    (and when the name is first bound) all partitions are discovered from storage.
+    """
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     current = table_location(spark, name)
     if current is not None and not same_location(current, lake.silver):
         spark.sql(f"DROP TABLE {name}")
+    created = False
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (batch_id) LOCATION '{lake.silver}'")
-    spark.catalog.recoverPartitions(name)
+        created = True
+    if batches is None or created:
+        spark.catalog.recoverPartitions(name)
+    elif batches:
+        parts = " ".join(f"PARTITION (batch_id={int(n)})" for n in batches)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
     spark.catalog.refreshTable(name)
 
 
