@@ -9,11 +9,15 @@ The job therefore has two parts:
 
 1. Runs with an explicit start are selected, checked and gated as ordinary Spark work
    (a broadcast window join plus per-run aggregates), all at once.
-2. The chained runs of each phrase are walked by one task per phrase over that
-   phrase's entries, range-sorted by (submitted_ts, seq) and reduced beforehand to the
-   few columns the walk needs (all rules are evaluated by Spark first). The task reads
-   the sorted rows as a stream and keeps only rows from the cursor's minute onward;
-   since the cursor never moves back, memory holds at most one load window.
+2. The chained runs of each phrase are cut into segments of consecutive runs, walked
+   in parallel (one task per segment) over that segment's time range of the phrase's
+   entries, sorted by (submitted_ts, seq) and reduced beforehand to the few columns
+   the walk needs (all rules are evaluated by Spark first). A segment starts a few runs
+   early from a guessed cursor; it is accepted once its cursor meets the exact cursor
+   of the previous segment, and re-walked from the exact cursor otherwise (spans of
+   re-walked segments double, so backlogs cost few passes). A task keeps only rows from
+   the cursor's minute onward; since the cursor never moves back, memory holds at most
+   one load window, and a phrase holding most entries still spreads over many tasks.
 
 Every selected row comes out with its run and reason, so quarantine, bronze, the
 cursor log and the reports below are all ordinary Spark jobs over that output.
@@ -99,8 +103,74 @@ def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
     return by_phrase, fixed_rows
 
 
+# Chained runs per walked segment, and runs walked ahead of a segment to meet the
+# previous segment's exact cursor.
+SEGMENT_RUNS = 64
+WARMUP_RUNS = 24
+
+_ROW_FIELDS = [
+    ("window_start", "timestamp"), ("window_end", "timestamp"), ("selected", "bigint"),
+    ("clean_count", "bigint"), ("rejected_count", "bigint"), ("gate_passed", "boolean"),
+    ("cursor_before", "timestamp"), ("cursor_after", "timestamp"),
+]
+
+
+def first_segments(by_phrase: dict, default_micros: int) -> dict:
+    """Cut each phrase's ordered runs into segments walked in parallel.
+
+    A segment owns runs [first, last) and starts walking WARMUP_RUNS earlier from a
+    guessed cursor (the previous window's end minute); the first segment starts
+    exactly, from the default cursor.
+    """
+    segments = {}
+    for phrase, runs in by_phrase.items():
+        for j, first in enumerate(range(0, len(runs), SEGMENT_RUNS)):
+            last = min(len(runs), first + SEGMENT_RUNS)
+            warm = max(0, first - WARMUP_RUNS)
+            start = default_micros if warm == 0 else (runs[warm - 1]["end"] // replay_walk.MINUTE) * replay_walk.MINUTE
+            segments[f"{phrase}\u0001{j}\u00010"] = {
+                "phrase": phrase, "index": j, "runs": runs[warm:last], "owned": first - warm,
+                "start": start, "exact": warm == 0,
+            }
+    return segments
+
+
+def walk_pass(spark: SparkSession, walk_input: DataFrame, segments: dict) -> DataFrame:
+    """Walk the given segments, each over the rows of its own time range."""
+    bounds = []
+    for key, seg in segments.items():
+        lo = (seg["start"] // replay_walk.MINUTE) * replay_walk.MINUTE
+        ends = [r["end"] for r in seg["runs"]] or [seg["start"]]
+        hi = (max(ends) // replay_walk.MINUTE) * replay_walk.MINUTE + replay_walk.MINUTE
+        bounds.append((key, seg["phrase"], lo, hi))
+    table = spark.createDataFrame(bounds, "segment string, s_phrase string, lo bigint, hi bigint")
+    rows = walk_input.join(
+        F.broadcast(table),
+        (F.col("phrase") == F.col("s_phrase")) & (F.col("ts") >= F.col("lo")) & (F.col("ts") < F.col("hi")),
+    ).drop("s_phrase", "lo", "hi")
+    markers = table.select(
+        "segment", F.col("s_phrase").alias("phrase"), F.lit(-(2**62)).cast("bigint").alias("ts"),
+        F.lit(-1).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("id"),
+        F.lit(None).cast("string").alias("pre"), F.lit(0).cast("bigint").alias("pub"),
+        F.lit(False).alias("pub_ok"), F.lit(True).alias("sentinel"),
+    )
+    stream = (
+        rows.unionByName(markers)
+        .repartition(max(1, min(len(segments), 512)), "segment")
+        .sortWithinPartitions("segment", "ts", "seq")
+    )
+    return stream.mapInPandas(walk_runs(segments), OUTPUT_SCHEMA)
+
+
 def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: str = DEFAULT_CURSOR) -> DataFrame:
-    """Run reports (kind 'run') and selected rows with reasons (kind 'row') of a full replay."""
+    """Run reports (kind 'run') and selected rows with reasons (kind 'row') of a full replay.
+
+    Segments of each phrase's chain are walked in parallel from guessed cursors. A
+    segment is accepted when, in its warm-up runs, its cursor meets the exact cursor
+    of the previous segment at some run: from there the walk is the same as the exact
+    one, since its state is fully set by the cursor. A segment that never meets it is
+    walked again from the exact cursor, so the result is exact in every case.
+    """
     phrases = sorted(
         {r["phrase"] for r in runs.select(normalize_phrase("phrase").alias("phrase")).distinct().collect() if r["phrase"]}
     )
@@ -116,24 +186,58 @@ def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: st
         F.col("published_ts").isNotNull().alias("pub_ok"),
         F.lit(False).alias("sentinel"),
     )
-    markers = spark.createDataFrame([(p,) for p in phrases], "phrase string").select(
-        "phrase", F.lit(-(2**62)).cast("bigint").alias("ts"), F.lit(-1).cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("pre"),
-        F.lit(0).cast("bigint").alias("pub"), F.lit(False).alias("pub_ok"), F.lit(True).alias("sentinel"),
-    )
     default_micros = micros(dt.datetime.strptime(default, "%Y-%m-%dT%H:%M:%SZ"))
-    stream = (
-        walk_input.unionByName(markers)
-        .repartition(max(1, min(len(phrases), 64)), "phrase")
-        .sortWithinPartitions("phrase", "ts", "seq")
-    )
-    walked = stream.mapInPandas(walk_runs(by_phrase, default_micros), OUTPUT_SCHEMA)
+    pending = first_segments(by_phrase, default_micros)
+    computed: dict[str, dict] = {}
+    passes: list[DataFrame] = []
+    accepted: list[tuple[str, str]] = []
+    order = {p: [k for k, v in sorted(pending.items(), key=lambda kv: kv[1]["index"]) if v["phrase"] == p] for p in by_phrase}
+    done = {p: 0 for p in by_phrase}
+    fails = {p: 0 for p in by_phrase}
+    exact: dict[str, int] = {}
+    round_no = 0
+    while pending:
+        result = walk_pass(spark, walk_input, pending).persist()
+        passes.append(result)
+        cursors = result.where(F.col("kind") == "run").select(
+            "segment", "run_id", F.unix_micros("cursor_after").alias("after")
+        ).collect()
+        for key, seg in pending.items():
+            seg["after"] = {}
+            computed[key] = seg
+        for r in cursors:
+            computed[r["segment"]]["after"][r["run_id"]] = r["after"]
+        pending = {}
+        round_no += 1
+        for phrase, keys in order.items():
+            while done[phrase] < len(keys):
+                key = keys[done[phrase]]
+                seg = computed[key]
+                warm = seg["runs"][: seg["owned"]]
+                ok = seg["exact"] or any(seg["after"][r["run_id"]] == exact[r["run_id"]] for r in warm)
+                if not ok:
+                    # Walk this and the next segments exactly in one go; the span doubles
+                    # with each failure of the phrase, so a long backlog costs few passes.
+                    span = keys[done[phrase]: done[phrase] + 2 ** fails[phrase]]
+                    fails[phrase] += 1
+                    owned = [r for k in span for r in computed[k]["runs"][computed[k]["owned"]:]]
+                    start = exact[warm[-1]["run_id"]]
+                    redo = f"{phrase}\u0001{seg['index']}\u0001{round_no}"
+                    pending[redo] = {**seg, "runs": owned, "owned": 0, "start": start, "exact": True}
+                    keys[done[phrase]: done[phrase] + len(span)] = [redo]
+                    break
+                for r in seg["runs"][seg["owned"]:]:
+                    exact[r["run_id"]] = seg["after"][r["run_id"]]
+                    accepted.append((key, r["run_id"]))
+                done[phrase] += 1
+    owners = spark.createDataFrame(accepted, "segment string, run_id string")
+    walked = passes[0]
+    for more in passes[1:]:
+        walked = walked.unionByName(more)
+    walked = walked.join(F.broadcast(owners), ["segment", "run_id"], "left_semi").drop("segment")
     fixed = fixed_rows.select(
         F.lit("row").alias("kind"), "run_id", "phrase",
-        *[F.lit(None).cast(t).alias(c) for c, t in [
-            ("window_start", "timestamp"), ("window_end", "timestamp"), ("selected", "bigint"),
-            ("clean_count", "bigint"), ("rejected_count", "bigint"), ("gate_passed", "boolean"),
-            ("cursor_before", "timestamp"), ("cursor_after", "timestamp")]],
+        *[F.lit(None).cast(t).alias(c) for c, t in _ROW_FIELDS],
         "seq", "reason",
     )
     return walked.unionByName(fixed)

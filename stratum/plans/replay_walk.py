@@ -17,7 +17,7 @@ DUPLICATE = "duplicate_in_batch"
 OUTPUT_SCHEMA = (
     "kind string, run_id string, phrase string, window_start timestamp, window_end timestamp, "
     "selected bigint, clean_count bigint, rejected_count bigint, gate_passed boolean, "
-    "cursor_before timestamp, cursor_after timestamp, seq bigint, reason string"
+    "cursor_before timestamp, cursor_after timestamp, seq bigint, reason string, segment string"
 )
 
 
@@ -31,12 +31,12 @@ def _ts(micros: int) -> pd.Timestamp:
     return pd.Timestamp(micros * 1000)
 
 
-def _phrase_chunks(batches: Iterator[pd.DataFrame]):
-    """(phrase, rows) pieces in stream order; a phrase's rows may span several pieces."""
+def _phrase_chunks(batches: Iterator[pd.DataFrame], key: str = "segment"):
+    """(key, rows) pieces in stream order; a key's rows may span several pieces."""
     for pdf in batches:
         if pdf.empty:
             continue
-        ph = pdf["phrase"].to_numpy()
+        ph = pdf[key].to_numpy()
         starts = np.flatnonzero(np.r_[True, ph[1:] != ph[:-1]])
         ends = np.r_[starts[1:], len(pdf)]
         for s, e in zip(starts, ends):
@@ -112,22 +112,28 @@ def _check_batch(batch: pd.DataFrame) -> list:
     return reasons
 
 
-def walk_runs(runs_by_phrase: dict, default_cursor: int):
-    """The per-partition walk, closed over the (small, fixed-size) run plan."""
+def walk_runs(segments: dict):
+    """The per-partition walk, closed over the (small, fixed-size) segment plan.
+
+    ``segments`` maps a segment id to its phrase, start cursor and ordered runs; the
+    input rows carry the segment id and arrive sorted by (segment, ts, seq).
+    """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []
-        for phrase, pieces in _PhraseReader(_phrase_chunks(batches)).phrases():
+        for key, pieces in _PhraseReader(_phrase_chunks(batches)).phrases():
             window = _Window(pieces)
-            cursor = default_cursor
-            for run in runs_by_phrase.get(phrase, []):
+            plan = segments[key]
+            phrase = plan["phrase"]
+            cursor = plan["start"]
+            for run in plan["runs"]:
                 before = cursor
                 if run["fixed"]:
                     passed = run["passed"]
                     if passed and run["high_water"] is not None:
                         cursor = max(cursor, run["high_water"])
                     out.append(_run_row(run, phrase, run["start"], before, cursor, run["selected"],
-                                        run["clean"], run["rejected"], passed))
+                                        run["clean"], run["rejected"], passed, key))
                     continue
                 lo = (cursor // MINUTE) * MINUTE
                 hi = (run["end"] // MINUTE) * MINUTE + MINUTE
@@ -143,9 +149,11 @@ def walk_runs(runs_by_phrase: dict, default_cursor: int):
                     marks = batch["pub"].to_numpy()[clean_mask & batch["pub_ok"].to_numpy()]
                     if len(marks):
                         cursor = max(cursor, int(marks.max()))
-                out.append(_run_row(run, phrase, before, before, cursor, total, total - rejected, rejected, passed))
-                for seq, reason in zip(batch["seq"].tolist(), reasons):
-                    out.append({"kind": "row", "run_id": run["run_id"], "phrase": phrase, "seq": seq, "reason": reason})
+                out.append(_run_row(run, phrase, before, before, cursor, total, total - rejected, rejected, passed, key))
+                seqs = batch["seq"].tolist() if len(batch) else []
+                for seq, reason in zip(seqs, reasons):
+                    out.append({"kind": "row", "run_id": run["run_id"], "phrase": phrase, "seq": seq, "reason": reason,
+                                "segment": key})
                 if len(out) >= 10_000:
                     yield _frame(out)
                     out = []
@@ -155,9 +163,9 @@ def walk_runs(runs_by_phrase: dict, default_cursor: int):
     return walk
 
 
-def _run_row(run, phrase, start, before, after, selected, clean, rejected, passed) -> dict:
+def _run_row(run, phrase, start, before, after, selected, clean, rejected, passed, segment) -> dict:
     return {
-        "kind": "run", "run_id": run["run_id"], "phrase": phrase,
+        "kind": "run", "run_id": run["run_id"], "phrase": phrase, "segment": segment,
         "window_start": _ts(start), "window_end": _ts(run["end"]),
         "selected": selected, "clean_count": clean, "rejected_count": rejected, "gate_passed": bool(passed),
         "cursor_before": _ts(before), "cursor_after": _ts(after),
@@ -170,6 +178,9 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     for c in ("selected", "clean_count", "rejected_count", "seq"):
         pdf[c] = pdf[c].astype("Int64")
     pdf["gate_passed"] = pdf["gate_passed"].astype("boolean")
+    for c in ("kind", "run_id", "phrase", "reason", "segment"):
+        # A text column that is null throughout would otherwise be typed as float.
+        pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
     for c in ("window_start", "window_end", "cursor_before", "cursor_after"):
         pdf[c] = pd.to_datetime(pdf[c])
     return pdf
