@@ -103,8 +103,9 @@ def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
     return by_phrase, fixed_rows
 
 
-# Chained runs per walked segment, and runs walked ahead of a segment to meet the
-# previous segment's exact cursor.
+# Entries a walked segment should hold, the fewest runs a segment may hold, and the
+# runs walked ahead of a segment to meet the previous segment's exact cursor.
+SEGMENT_ROWS = 2_000_000
 SEGMENT_RUNS = 64
 WARMUP_RUNS = 24
 
@@ -115,17 +116,22 @@ _ROW_FIELDS = [
 ]
 
 
-def first_segments(by_phrase: dict, default_micros: int) -> dict:
+def first_segments(by_phrase: dict, default_micros: int, rows_by_phrase: dict | None = None) -> dict:
     """Cut each phrase's ordered runs into segments walked in parallel.
 
+    A phrase gets one segment per SEGMENT_ROWS of its entries (at least one, and no
+    segment under SEGMENT_RUNS runs), so small phrases are walked exactly in one go.
     A segment owns runs [first, last) and starts walking WARMUP_RUNS earlier from a
     guessed cursor (the previous window's end minute); the first segment starts
     exactly, from the default cursor.
     """
     segments = {}
     for phrase, runs in by_phrase.items():
-        for j, first in enumerate(range(0, len(runs), SEGMENT_RUNS)):
-            last = min(len(runs), first + SEGMENT_RUNS)
+        rows = (rows_by_phrase or {}).get(phrase, 0)
+        count = max(1, min(-(-rows // SEGMENT_ROWS), -(-len(runs) // SEGMENT_RUNS)))
+        size = max(1, -(-len(runs) // count))
+        for j, first in enumerate(range(0, len(runs), size)):
+            last = min(len(runs), first + size)
             warm = max(0, first - WARMUP_RUNS)
             start = default_micros if warm == 0 else (runs[warm - 1]["end"] // replay_walk.MINUTE) * replay_walk.MINUTE
             segments[f"{phrase}\u0001{j}\u00010"] = {
@@ -187,7 +193,8 @@ def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: st
         F.lit(False).alias("sentinel"),
     )
     default_micros = micros(dt.datetime.strptime(default, "%Y-%m-%dT%H:%M:%SZ"))
-    pending = first_segments(by_phrase, default_micros)
+    rows_by_phrase = dict(compact.groupBy("phrase").count().collect())
+    pending = first_segments(by_phrase, default_micros, rows_by_phrase)
     computed: dict[str, dict] = {}
     passes: list[DataFrame] = []
     accepted: list[tuple[str, str]] = []

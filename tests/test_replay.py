@@ -55,6 +55,7 @@ def test_stranded_and_stalls(both, spark):
 
 def test_small_segments_stay_exact(spark, monkeypatch):
     # Tiny segments and a short warm-up force many unmet guesses and exact re-walks.
+    monkeypatch.setattr(replay, "SEGMENT_ROWS", 50)
     monkeypatch.setattr(replay, "SEGMENT_RUNS", 9)
     monkeypatch.setattr(replay, "WARMUP_RUNS", 1)
     folder = data_dir("sf0.01")
