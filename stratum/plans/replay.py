@@ -312,3 +312,37 @@ def cursor_stall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.where(
         (F.col("selected") == F.col("cap")) & (F.col("cursor_after") == F.col("cursor_before"))
     ).select("run_id", "phrase", "selected", format_instant("cursor_after").alias("cursor_after"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Entries submitted at least ``min_days`` after their published instant, per phrase they match.
+
+    The cursor follows published dates while windows follow submission times, so such
+    entries are the ones most likely to be missed or re-read. For each, the load that
+    selected it last (null when none did), its reason there, and whether that load
+    landed it (clean in a run whose gate passed).
+    """
+    entries, runs, result = replay_outputs(spark, data_dir)
+    phrases = sorted(
+        {r["phrase"] for r in runs.select(normalize_phrase("phrase").alias("phrase")).distinct().collect() if r["phrase"]}
+    )
+    lag = (F.unix_micros("submitted_ts") - F.unix_micros(parse_instant("published"))) / F.lit(86_400_000_000)
+    late = (
+        cur.phrase_batches(entries, phrases)
+        .select("phrase", "seq", "id", "published", "submitted_ts", lag.alias("lag_days"))
+        .where(F.col("lag_days") >= min_days)
+    )
+    order = runs.select("run_id", "logical_date")
+    reports = result.where(F.col("kind") == "run").select("run_id", "gate_passed")
+    picks = (
+        result.where(F.col("kind") == "row")
+        .join(order, "run_id")
+        .groupBy("phrase", "seq")
+        .agg(F.max(F.struct("logical_date", "run_id", "reason")).alias("_last"))
+        .select("phrase", "seq", F.col("_last.run_id").alias("last_run_id"), F.col("_last.reason").alias("reason"))
+        .join(reports.withColumnRenamed("run_id", "last_run_id"), "last_run_id", "left")
+    )
+    return late.join(picks, ["phrase", "seq"], "left").select(
+        "phrase", "seq", "id", "published", "submitted_ts", "lag_days", "last_run_id", "reason",
+        (F.col("last_run_id").isNotNull() & F.col("reason").isNull() & F.coalesce("gate_passed", F.lit(False))).alias("landed"),
+    )

@@ -68,3 +68,31 @@ def test_small_segments_stay_exact(spark, monkeypatch):
     for r in result.where("kind = 'row'").collect():
         rows.setdefault(r["run_id"], []).append((r["seq"], r["reason"]))
     assert all(sorted(rows.get(k, [])) == sorted(v["rows"]) for k, v in want.items())
+
+
+def test_late_arrivals_match_brute_force(spark):
+    folder = data_dir("sf0.01")
+    want_runs = brute.replay(folder)
+    entries = {e["seq"]: e for e in brute.rows(folder, "paper_entries")}
+    last = {}
+    for run_id in sorted(want_runs, key=lambda k: (want_runs[k]["window_end"], k)):
+        w = want_runs[run_id]
+        for seq, reason in w["rows"]:
+            last[(w["phrase"], seq)] = (run_id, reason, w["gate_passed"])
+    phrases = {w["phrase"] for w in want_runs.values()}
+    want = {}
+    for seq, e in entries.items():
+        pub = brute.instant(e["published"])
+        if pub is None:
+            continue
+        lag = (brute.naive(e["submitted_ts"]) - pub).total_seconds() / 86400
+        if lag < 30:
+            continue
+        for p in phrases:
+            if brute.matches(e, p):
+                run_id, reason, passed = last.get((p, seq), (None, None, None))
+                want[(p, seq)] = (run_id, reason, bool(run_id and reason is None and passed))
+    got = {(r["phrase"], r["seq"]): (r["last_run_id"], r["reason"], r["landed"])
+           for r in replay.late_arrivals(spark, folder).collect()}
+    assert got == want
+    assert want
