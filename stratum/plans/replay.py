@@ -202,6 +202,7 @@ def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: st
     done = {p: 0 for p in by_phrase}
     fails = {p: 0 for p in by_phrase}
     exact: dict[str, int] = {}
+    last_exact = {p: default_micros for p in by_phrase}
     round_no = 0
     while pending:
         result = walk_pass(spark, walk_input, pending).persist()
@@ -221,20 +222,25 @@ def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: st
                 key = keys[done[phrase]]
                 seg = computed[key]
                 warm = seg["runs"][: seg["owned"]]
-                ok = seg["exact"] or any(seg["after"][r["run_id"]] == exact[r["run_id"]] for r in warm)
+                ok = (
+                    seg["exact"]
+                    or (not warm and seg["start"] == last_exact[phrase])
+                    or any(seg["after"][r["run_id"]] == exact[r["run_id"]] for r in warm)
+                )
                 if not ok:
                     # Walk this and the next segments exactly in one go; the span doubles
                     # with each failure of the phrase, so a long backlog costs few passes.
                     span = keys[done[phrase]: done[phrase] + 2 ** fails[phrase]]
                     fails[phrase] += 1
                     owned = [r for k in span for r in computed[k]["runs"][computed[k]["owned"]:]]
-                    start = exact[warm[-1]["run_id"]]
+                    start = last_exact[phrase]
                     redo = f"{phrase}\u0001{seg['index']}\u0001{round_no}"
                     pending[redo] = {**seg, "runs": owned, "owned": 0, "start": start, "exact": True}
                     keys[done[phrase]: done[phrase] + len(span)] = [redo]
                     break
                 for r in seg["runs"][seg["owned"]:]:
                     exact[r["run_id"]] = seg["after"][r["run_id"]]
+                    last_exact[phrase] = exact[r["run_id"]]
                     accepted.append((key, r["run_id"]))
                 done[phrase] += 1
     owners = spark.createDataFrame(accepted, "segment string, run_id string")

@@ -53,11 +53,12 @@ def test_stranded_and_stalls(both, spark):
     assert {tuple(r) for r in replay.cursor_stall_report(spark, folder).collect()} == stalls
 
 
-def test_small_segments_stay_exact(spark, monkeypatch):
+@pytest.mark.parametrize("warmup", [0, 1])
+def test_small_segments_stay_exact(spark, monkeypatch, warmup):
     # Tiny segments and a short warm-up force many unmet guesses and exact re-walks.
     monkeypatch.setattr(replay, "SEGMENT_ROWS", 50)
     monkeypatch.setattr(replay, "SEGMENT_RUNS", 9)
-    monkeypatch.setattr(replay, "WARMUP_RUNS", 1)
+    monkeypatch.setattr(replay, "WARMUP_RUNS", warmup)
     folder = data_dir("sf0.01")
     entries, runs, result = replay.replay_outputs(spark, folder)
     want = brute.replay(folder)
