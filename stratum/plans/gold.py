@@ -6,6 +6,8 @@ Gold tables are rebuilt from silver on every run. An upsert can move a paper fro
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from stratum.session import apply_job_conf, fresh_dir, read_table
 from stratum.sources import tables
 
 DATABASE = "papers"
+log = logging.getLogger(__name__)
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,8 @@ def publish_gold(silver_df: DataFrame, gold_root: str) -> dict[str, int]:
         "category_trends": tables.overwrite_table(trends, f"{gold_root}/category_trends"),
         "papers_enriched": tables.overwrite_table(marts.papers_enriched(silver_df), f"{gold_root}/papers_enriched"),
     }
+    for table, rows in counts.items():
+        log.info("gold table %s: %d rows written", table, rows)
     return counts
 
 

@@ -131,10 +131,21 @@ def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.rejection_breakdown(tagged_entries(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, limit: float = DEFAULT_MAX_REJECTION_RATE) -> DataFrame:
-    """The gate's verdict for the whole table as one batch (a job raises on passed = false)."""
+def quality_gate(
+    spark: SparkSession, data_dir: str, limit: float = DEFAULT_MAX_REJECTION_RATE, enforce: bool = False
+) -> DataFrame:
+    """The gate's verdict for the whole table as one batch.
+
+    The report returns the verdict row whatever it says; with ``enforce`` a failing
+    gate raises DataQualityError instead, as every load that uses the gate does.
+    """
     report = q.quality_report(tagged_entries(spark, data_dir))
-    return q.gate_verdict(report, limit).select("total_input", "rejected_count", "rejection_rate", "passed")
+    verdict = q.gate_verdict(report, limit).select("total_input", "rejected_count", "rejection_rate", "passed")
+    if enforce:
+        row = verdict.first()
+        q.enforce_gate(row["total_input"], row["rejected_count"], limit)
+        return spark.createDataFrame([tuple(row)], verdict.schema)
+    return verdict
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,3 +199,14 @@ def test_parse_is_independent_of_session_zone(spark):
         assert df.select(F.unix_timestamp(parse_instant("p"))).first()[0] == 1714521600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_gate_query_raises_when_the_limit_is_exceeded(spark):
+    from stratum.plans import records
+    from tests.compare import data_dir
+
+    folder = data_dir("sf0.01")
+    assert records.quality_gate(spark, folder, enforce=True).first()["passed"] is True
+    with pytest.raises(q.DataQualityError):
+        records.quality_gate(spark, folder, limit=0.01, enforce=True)
+    assert records.quality_gate(spark, folder, limit=0.01).first()["passed"] is False
