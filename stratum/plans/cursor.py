@@ -184,7 +184,7 @@ def phrase_batches(entries: DataFrame, phrases: list[str]) -> DataFrame:
     return entries.withColumn("_text", text).withColumn("phrase", F.explode(matched)).drop("_text")
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+# ---- DuckDB statements of the results ----------------------------------------------------------------
 
 _NORM = "lower(regexp_replace({c}, '^{w}+|{w}+$', '', 'g'))"
 

@@ -1,6 +1,6 @@
-"""DuckDB spellings of the column rules, used to state reference results in SQL.
+"""DuckDB spellings of the column rules, used to state expected results in SQL.
 
-These fragments let the reference queries beside each job say what the job returns
+These fragments let the DuckDB statements beside each job say what the job returns
 over the same tables, so tests can compare the Spark result with an independent
 engine. They are text only; nothing here runs on Spark.
 """

@@ -154,7 +154,7 @@ def merge_into_silver(spark: SparkSession, data_dir: str, batch_id: int = 1000)
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements of the results --------------------------------------------------------------------
 
 SILVER_BASE_UTC = (
     "SELECT * REPLACE (timezone('UTC', published_ts) AS published_ts, "

@@ -224,7 +224,7 @@ def incremental_extract(
     return ex.incremental_extract(entries(spark, data_dir), phrase, start, end, n)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------------------
+# ---- DuckDB statements of the results (tables as views under their names) -------------------------
 
 
 BLANK_CHECK_SQL = f"""

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the load rules, used as brute-force references in tests."""
+"""Plain-Python statements of the load rules, used as brute-force versions in tests."""
 
 from __future__ import annotations
 

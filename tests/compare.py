@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference query."""
+"""Row-set comparison of a Spark result with a DuckDB statement of the same result."""
 
 from __future__ import annotations
 

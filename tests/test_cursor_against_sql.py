@@ -1,4 +1,4 @@
-"""Cursor jobs compared with their DuckDB reference queries."""
+"""Cursor jobs compared with DuckDB statements of the same results."""
 
 import pytest
 
@@ -14,6 +14,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_duckdb_statement(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)

@@ -1,4 +1,4 @@
-"""Silver and gold jobs compared with their DuckDB reference queries."""
+"""Silver and gold jobs compared with DuckDB statements of the same results."""
 
 import pytest
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_duckdb_statement(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
