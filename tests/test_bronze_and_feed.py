@@ -128,3 +128,40 @@ def test_feed_parse_matches_python_xml(spark, scale):
     assert got_audit == want_audit
     got = [tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in feed.feed_parse(spark, folder).collect()]
     assert sorted(got, key=repr) == want_entries
+
+
+def _paper_key(i):
+    if i is None:
+        return None
+    at = i.find("/abs/")
+    if at < 0 or len(i) <= at + 5:
+        return ""
+    tail = i[at + 5:]
+    for end in ("\r\n", "\n", "\r"):
+        if tail.endswith(end):
+            tail = tail[: -len(end)]
+            break
+    import re
+
+    return re.sub(r"v[0-9]+$", "", tail)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repeats_and_invalid_keys_match_python(spark, scale):
+    folder = data_dir(scale)
+    records, _ = parse_bronze(folder)
+    landed_at = {f["file_path"]: (f["modified_at"], f["file_path"]) for f in brute.rows(folder, "bronze_files")}
+    by_id = {}
+    for r in records:
+        if r[2] is not None:
+            by_id.setdefault(r[2], []).append(r[0])
+    want = {
+        i: (len(set(fs)), len(fs), min(fs, key=lambda f: landed_at[f]), max(fs, key=lambda f: landed_at[f]))
+        for i, fs in by_id.items() if len(set(fs)) >= 2
+    }
+    got = {r["id"]: (r["files"], r["records"], r["first_file"], r["last_file"])
+           for r in bronze.bronze_repeat_records(spark, folder).collect()}
+    assert got == want
+    bad = sorted((r[0], r[1], r[2]) for r in records if _paper_key(r[2]) in (None, ""))
+    got_bad = sorted((r["file_path"], r["position"], r["id"]) for r in bronze.silver_key_quarantine(spark, folder).collect())
+    assert got_bad == bad
