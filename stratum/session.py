@@ -23,10 +23,15 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stratum") -> SparkSession:
-    """A session for local runs: UI off, UTC, adaptive execution."""
+    """A session for local runs: UI off, UTC, adaptive execution.
+
+    The catalog's warehouse goes to the system temporary folder rather than the
+    working folder.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.sql.warehouse.dir", f"{tempfile.gettempdir()}/stratum-warehouse")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -71,13 +71,20 @@ def same_location(a: str | None, b: str) -> bool:
     return a is not None and _bare_path(a) == _bare_path(b)
 
 
+def create_database(spark: SparkSession, database: str) -> None:
+    """Create the namespace if absent, stored below the shared root (not the working folder)."""
+    from stratum.session import shared_root
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_root(spark)}/warehouse/{database}.db'")
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str, partitioned: bool = False) -> str:
     """Create the database if absent and bind ``database.table`` to ``path``.
 
     Binding the same path again changes nothing; a partitioned table has its
     partitions recovered so batches written after registration become visible.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_database(spark, database)
     name = f"{database}.{table}"
     current = table_location(spark, name)
     if current is None:

@@ -36,7 +36,7 @@ from stratum.operators import quality as q
 from stratum.operators.normalize import key_dedup, silver_normalize, valid_key, with_version
 from stratum.schemas import RECORD_SCHEMA, SILVER_COLUMNS, TRENDS_COLUMNS
 from stratum.sources import bronze
-from stratum.sources.tables import AUDIT_SCHEMA, observed_write, same_location, table_location
+from stratum.sources.tables import AUDIT_SCHEMA, create_database, observed_write, same_location, table_location
 
 SILVER_SCHEMA = T.StructType(
     list(RECORD_SCHEMA.fields)
@@ -282,7 +282,7 @@ def refresh_catalog(
     (and when the name is first bound) all partitions are discovered from storage.
     """
     name = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_database(spark, database)
     current = table_location(spark, name)
     if current is not None and not same_location(current, lake.silver):
         spark.sql(f"DROP TABLE {name}")
