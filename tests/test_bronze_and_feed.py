@@ -165,3 +165,14 @@ def test_repeats_and_invalid_keys_match_python(spark, scale):
     bad = sorted((r[0], r[1], r[2]) for r in records if _paper_key(r[2]) in (None, ""))
     got_bad = sorted((r["file_path"], r["position"], r["id"]) for r in bronze.silver_key_quarantine(spark, folder).collect())
     assert got_bad == bad
+
+
+def test_nested_extract_matches_python_xml(spark):
+    folder = data_dir("sf0.01")
+    _, entries = parse_feeds(folder)
+    want = sorted((e[0], e[1], e[5], e[8], e[7]) for e in entries)
+    got = sorted(
+        (r["page_id"], r["position"], tuple(r["authors"]), tuple(r["categories"]), r["primary_category"])
+        for r in feed.nested_extract(spark, folder).collect()
+    )
+    assert got == want

@@ -210,3 +210,15 @@ def test_gate_query_raises_when_the_limit_is_exceeded(spark):
     with pytest.raises(q.DataQualityError):
         records.quality_gate(spark, folder, limit=0.01, enforce=True)
     assert records.quality_gate(spark, folder, limit=0.01).first()["passed"] is False
+
+
+def test_ingest_stamp_is_one_time_within_the_job(spark):
+    from stratum.plans import records
+    from tests.compare import data_dir
+
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamps = {r["ingested_at"] for r in records.ingest_stamp(spark, data_dir("sf0.001")).collect()}
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert len(stamps) == 1
+    stamp = stamps.pop()
+    assert before - dt.timedelta(seconds=1) <= stamp <= after + dt.timedelta(seconds=1)
