@@ -37,3 +37,18 @@ CASES = [
 def test_matches_duckdb_statement(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_silver_normalize_matches_sql_except_processing_time(spark, scale):
+    from stratum.plans import duck_sql as d
+
+    folder = data_dir(scale)
+    sql = f"""
+    SELECT seq, id, title, summary, authors, published, primary_category, categories,
+           {d.instant('published')} AS published_ts, {d.month('published')} AS year_month,
+           {d.key('id')} AS paper_id, {d.joined('authors')} AS authors_str, {d.joined('categories')} AS categories_str
+    FROM paper_entries
+    """
+    got = r.normalized_entries(spark, folder).drop("ingested_at")
+    assert_same(got, duck(folder), sql)
