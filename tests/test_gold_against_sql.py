@@ -58,3 +58,13 @@ def test_merge_upsert_keys_and_nulls(spark):
     want = duck(folder).execute(g.MERGE_UPSERT_KEYS_SQL).fetchall()
     assert sorted(tuple(r) for r in rows) == sorted(want)
     assert merged.count() == merged.select("paper_id").distinct().count()
+
+
+def test_table_interface_equals_sql(spark):
+    from tests.compare import spark_rows
+
+    folder = data_dir("sf0.01")
+    by_sql = g.table_scan(spark, folder)
+    by_name = spark.table("papers.papers_silver_base")
+    assert spark_rows(by_sql) == spark_rows(by_name)
+    assert by_name.count() == by_name.select("paper_id").distinct().count()
