@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stratum.llm.tables import documents
-from stratum.llm.tokens import PieceEncoder, vocabulary_file
+from stratum.llm.tokens import PieceEncoder, pack_ids, vocabulary_file
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -112,7 +112,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _encoder(vocabulary) -> PieceEncoder:
     encode = vocabulary.value.encode
-    return PieceEncoder(lambda pieces: [np.array(encode(p.encode()), "<u4").tobytes() for p in pieces])
+    return PieceEncoder(lambda pieces: [pack_ids(encode(p.encode())) for p in pieces])
 
 
 def codec(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY):
@@ -125,8 +125,7 @@ def codec(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = _encoder(vocabulary).ids
-        return pa.array([ids(text.as_py() or "") for text in texts], pa.binary())
+        return pa.array(_encoder(vocabulary).batches(texts), pa.binary())
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

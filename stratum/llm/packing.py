@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, end_id: int, length: int = LENGTH, folder: s
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_file(VOCABULARY, folder))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = library_encoder(vocabulary).ids, np.array([end_id], "<u4").tobytes()
+        encode, end = library_encoder(vocabulary).batches, np.array([end_id], "<u4").tobytes()
         sequences = TaskContext.get().partitionId() << 40
 
         def close() -> pa.RecordBatch:
@@ -108,9 +108,9 @@ def pack_documents(docs: DataFrame, end_id: int, length: int = LENGTH, folder: s
 
         keys, texts, size = [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for key, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 keys.append(key)
-                texts.append(encode(text.as_py() or "") + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= GROUP_TOKENS:
                     yield close()

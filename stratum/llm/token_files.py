@@ -31,8 +31,8 @@ BLOCK = 512
 SEGMENT_TOKENS = 1 << 20
 VOCABULARY = "byte_bpe_50k.json"
 
-SEGMENTS = "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, chunks array<binary>, marks array<binary>, ranks array<binary>"
-TOKENS = "part int, segment int, doc_id long, first long, n_tokens long, ids binary"
+SEGMENTS = "part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, chunks array<binary>, marks array<binary>, ranks array<binary>"
+TOKENS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 class Codes(NamedTuple):
@@ -90,28 +90,28 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, folder: str | None = N
     vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary_file(VOCABULARY, folder))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = library_encoder(vocabulary).ids, np.array([end_id], "<u4").tobytes()
-        part, number, keys, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        encode, end = library_encoder(vocabulary).batches, np.array([end_id], "<u4").tobytes()
+        part, before, keys, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def close() -> pa.RecordBatch:
             codes = Codes.pack(np.frombuffer(b"".join(texts), "<u4"))
-            row = {"part": part, "segment": number, "n_tokens": size, "doc_ids": keys, "doc_tokens": [len(t) // 4 for t in texts]}
+            row = {"part": part, "before": before, "n_tokens": size, "doc_ids": keys, "doc_tokens": [len(t) // 4 for t in texts]}
             row |= {name: [x.tobytes() for x in levels] for name, levels in codes._asdict().items()}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for key, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 keys.append(key)
-                texts.append(encode(text.as_py() or "") + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_TOKENS:
                     yield close()
-                    number, keys, texts, size = number + 1, [], [], 0
+                    before, keys, texts, size = before + size, [], [], 0
         if keys:
             yield close()
 
     long, many = pa.int64(), pa.list_(pa.binary())
-    schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_tokens", long), ("doc_ids", pa.list_(long)), ("doc_tokens", pa.list_(long)), ("chunks", many), ("marks", many), ("ranks", many)])
+    schema = pa.schema([("part", pa.int32()), ("before", long), ("n_tokens", long), ("doc_ids", pa.list_(long)), ("doc_tokens", pa.list_(long)), ("chunks", many), ("marks", many), ("ranks", many)])
     in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     in_order.mapInArrow(segments, SEGMENTS).write.parquet(path)
 
@@ -127,27 +127,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(lengths)
                 first = ends - lengths
-                n = len(lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(n, row["part"], np.int32)),
-                        pa.array(np.full(n, row["segment"], np.int32)),
-                        pa.array(row["doc_ids"], pa.int64()),
-                        pa.array(first),
-                        pa.array(lengths),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                    ],
-                    ["part", "segment", "doc_id", "first", "n_tokens", "ids"],
-                )
-
-    # Ids before a segment: those in earlier parts and those in earlier segments of its part.
-    sizes = files.select("part", "segment", "n_tokens")
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
-    before_part = parts.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("before_part"))
-    in_part = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_tokens")
-    starts = sizes.withColumn("in_part", in_part).join(before_part, "part").select("part", "segment", (F.col("in_part") + F.col("before_part")).alias("before"))
-    found = files.mapInArrow(unpack, TOKENS).join(starts, ["part", "segment"])
-    return found.select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+                texts = pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
+                start = first + row["before"] + row["before_part"]
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(start), pa.array(lengths), texts], ["doc_id", "start", "n_tokens", "ids"])
+
+    # A segment knows the ids before it in its part. There are as many parts as shuffle partitions.
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    before_part = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part"))
+    return files.join(F.broadcast(before_part), "part").mapInArrow(unpack, TOKENS)
 
 
 def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -7,10 +7,14 @@ memory is bounded: it starts afresh when it is full.
 
 from __future__ import annotations
 
+import gc
 import os
-from collections.abc import Callable
+import string
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
 import regex
 
 #: The split pattern of the byte-level vocabularies; blanks are Unicode's White_Space.
@@ -19,15 +23,31 @@ PATTERN = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters: from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 class PieceEncoder:
     """encode: the ids of each of some pieces, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.split = regex.compile(PATTERN).findall
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+
+    def _split_word(self, word: str) -> list[str]:
+        """The pieces of a space and a word; most words are letters, then punctuation."""
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha():
+            return [f" {letters}", word[len(letters) :]] if len(letters) < len(word) else [f" {word}"]
+        return self.split(f" {word}")
 
     def _known(self, pieces: list[list[str]]) -> list[bytes]:
         known = self.pieces
@@ -35,24 +55,37 @@ class PieceEncoder:
             known.update(zip(new, self.encode(new)))
         return [b"".join(map(known.__getitem__, text)) for text in pieces]
 
-    def ids(self, text: str) -> bytes:
-        """The ids of a text.
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.
 
-        A space between two other characters that are not blank always starts a piece, so such
-        texts are cut there first; other texts go through the pattern as a whole.
+        A space between two other characters that are not blank always starts a piece, so texts
+        are cut there first. Texts with other blanks beside a space go through the pattern whole.
         """
         if len(self.pieces) + len(self.words) > self.most:
             self.pieces.clear()
             self.words.clear()
-        first, *rest = text.split(" ")
-        try:
-            return self._known([self.split(first)])[0] + b"".join(map(self.words.__getitem__, rest))
-        except KeyError:
-            new = list({w: None for w in rest if w not in self.words})
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in new) or first[-1:].isspace():
-            return self._known([self.split(text)])[0]
-        self.words.update(zip(new, self._known([self.split(f" {w}") for w in new])))
-        return self._known([self.split(first)])[0] + b"".join(map(self.words.__getitem__, rest))
+        cut = [text.split(" ") for text in texts]
+        new = [w for w in {w: None for words in cut for w in words[1:]} if w not in self.words]
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        self.words.update(dict.fromkeys(new))
+        self.words.update(zip(plain, self._known(list(map(self._split_word, plain)))))
+        firsts = self._known([self.split(words[0]) for words in cut])
+        out = []
+        for text, words, first in zip(texts, cut, firsts):
+            ids = [first, *map(self.words.__getitem__, words[1:])]
+            whole = None in ids or words[0][-1:].isspace()
+            out.append(self._known([self.split(text)])[0] if whole else b"".join(ids))
+        return out
+
+    def batches(self, texts: pa.Array, size: int = 256) -> Iterator[bytes]:
+        """The ids of each text of an Arrow array; null has none."""
+        for at in range(0, len(texts), size):
+            gc.disable()  # very many small objects and no cycles: a quarter of the time
+            try:
+                found = self.ids([text or "" for text in texts.slice(at, size).to_pylist()])
+            finally:
+                gc.enable()
+            yield from found
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -64,14 +97,13 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
 @lru_cache(maxsize=1)
 def library_encoder(vocabulary) -> PieceEncoder:
     """An encoder by the tokenizers library. vocabulary: a broadcast of the content of its JSON file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.value.decode())
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+
+    tokenize = tokenizer.model.tokenize  # the model alone: texts are in pieces already
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [pack_ids([t.id for t in tokenize(p.encode().decode("latin-1").translate(BYTE_CHARACTERS))]) for p in pieces]
 
     return PieceEncoder(encode)
