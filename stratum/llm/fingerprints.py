@@ -67,7 +67,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def next_ids(docs: DataFrame, key: str) -> DataFrame:
-    """Each distinct key with the next smaller one as ``next_id``; the smallest is followed by the largest.
+    """Each distinct key as ``id`` with the next smaller one as ``next_id``; the smallest is followed by the largest.
 
     Keys are sorted into ranges first, so no task sees them all; only one row per range is
     ordered in one place.
@@ -87,13 +87,14 @@ def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     next document. Both are computed from fingerprints alone.
     """
     docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = next_ids(docs, "doc_id")
+    order = next_ids(docs, "doc_id").join(docs.select("doc_id", F.floor(F.length("text") / 3).cast("int").alias("taken")), F.col("id") == F.col("doc_id"))
     prints = with_vector(docs, "text", "print")
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("print").alias("next_print"))
-    pairs = prints.join(order, F.col("doc_id") == F.col("id")).join(following, "next_id")
+    # The start of each document goes to the one before it: only as much text moves as that one takes.
+    starts = prints.join(order.select("id", "next_id", "taken"), F.col("doc_id") == F.col("next_id"))
+    starts = starts.select("id", F.substring("text", F.lit(1), F.col("taken")).alias("start"), F.col("print").alias("next_print"), "taken")
     n = F.length("text")
-    taken = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - taken), F.substring("next_text", F.lit(1), taken))
+    edited = F.concat(F.substring("text", F.lit(1), n - F.col("taken")), "start")
+    pairs = prints.join(starts, F.col("doc_id") == F.col("id"))
     pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
     pairs = with_vector(pairs, "edited", "edited_print")
     return pairs.select(
