@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import matches_phrase
+from stratum.session import fresh_dir
 
 DEFAULT_PHRASE = "artificial intelligence"
 
@@ -24,9 +25,7 @@ def _instant(v) -> Column:
     if isinstance(v, str):
         return F.to_timestamp(F.lit(v), "yyyy-MM-dd'T'HH:mm:ssX")
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return F.lit(v)
+        return F.lit(v)  # without a zone: local time, which is what collect() gives
     raise TypeError(f"not an instant: {v!r}")
 
 
@@ -65,11 +64,15 @@ def date_window_filter(df: DataFrame, start, end, ts_col: str = "submitted_ts")
 def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank") -> DataFrame:
     """Rank from 1 in a total order without funnelling all rows through one task.
 
-    Rows are range-partitioned and sorted; each partition's row count gives its
-    offset (one small row per partition), and the rank is offset + position.
+    Rows are range-partitioned once and written with their partition's number to the
+    shared folder. Counts and rows are both read from there, so they always agree: each
+    partition's row count gives its offset (one small row per partition), and the rank
+    is offset + position.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    ordered = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ranked")
+    ordered.write.parquet(path)
+    tagged = df.sparkSession.read.schema(ordered.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stratum.functions import list_blank, string_blank, valid_date
@@ -141,13 +141,8 @@ def gate_verdict(report: DataFrame, limit: float | Column = DEFAULT_MAX_REJECTIO
     )
 
 
-def enforce_gate(total_input: int, rejected_count: int, limit: float) -> None:
-    """Raise DataQualityError when rejected / total is strictly above the limit."""
-    if total_input == 0:
-        return
-    rate = rejected_count / total_input
-    if rate > limit:
-        raise DataQualityError(
-            f"rejection rate {rate:.1%} exceeds limit {limit:.1%} "
-            f"({rejected_count}/{total_input} rows rejected)"
-        )
+def require_passed(verdict: Row) -> None:
+    """Stop a load whose ``gate_verdict`` row did not pass."""
+    if not verdict["passed"]:
+        counts = f"{verdict['rejected_count']} of {verdict['total_input']} entries"
+        raise DataQualityError(f"batch not landed: {counts} were rejected, a share of {verdict['rejection_rate']:.3f}")

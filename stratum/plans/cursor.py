@@ -105,15 +105,17 @@ def load_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem rows of the control table: no phrase, repeated, unreadable or backwards.
 
-    Identical rows count once; each further copy is 'repeated'. 'backwards' means the
+    Each row has the first problem that applies. Identical rows count once; each further
+    copy is 'repeated' unless it has no phrase. 'backwards' means the
     value is earlier than the latest readable value logged earlier for the phrase.
     """
     apply_job_conf(spark)
     log = read_table(spark, data_dir, "cursor_log")
     cols = ["phrase", "last_submitted_date", "updated_at"]
     grouped = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copy = F.when(F.col("phrase").isNull(), "no_phrase").otherwise("repeated")
     repeats = grouped.where(F.col("_copies") > 1).select(
-        *cols, F.explode(F.array_repeat(F.lit("repeated"), (F.col("_copies") - 1).cast("int"))).alias("problem")
+        *cols, F.explode(F.array_repeat(copy, (F.col("_copies") - 1).cast("int"))).alias("problem")
     )
     ts = parse_instant("last_submitted_date")
     upd = F.unix_micros(updated_instant(F.col("updated_at")))
@@ -222,7 +224,8 @@ WITH g AS (
   SELECT phrase, last_submitted_date, updated_at, count(*) AS copies
   FROM cursor_log GROUP BY phrase, last_submitted_date, updated_at),
 repeats AS (
-  SELECT phrase, last_submitted_date, updated_at, 'repeated' AS problem
+  SELECT phrase, last_submitted_date, updated_at,
+         CASE WHEN phrase IS NULL THEN 'no_phrase' ELSE 'repeated' END AS problem
   FROM g, generate_series(1, g.copies - 1) AS t(i)),
 s AS (
   SELECT g.*, {d.instant('last_submitted_date')} AS ts, TRY_CAST(updated_at AS TIMESTAMPTZ) AS upd,

@@ -112,14 +112,17 @@ def ingest_run(
     cursors = cur.committed_cursors(log).where(F.col("phrase") == phrase).collect()
     cursor_text = cursors[0]["cursor"] if cursors else cur.DEFAULT_CURSOR
     start = run["start_override"] or cursor_text
-    batch = ex.incremental_extract(entries, phrase, start, run["logical_date"], _cap(run["max_results"]))
-    tagged = q.tag_rejections(batch.drop("rank"), order_cols=BATCH_ORDER).persist()
-    report = q.quality_report(tagged).first()
+    batch = ex.phrase_filter(ex.date_window_filter(entries, start, run["logical_date"]), phrase)
+    if cap := _cap(run["max_results"]):
+        batch = ex.oldest_first_limit(batch, cap).drop("rank")
+    tagged = q.tag_rejections(batch, order_cols=BATCH_ORDER).persist()
     limit = run["max_rejection_rate"] if run["max_rejection_rate"] is not None else DEFAULT_MAX_REJECTION_RATE
 
+    report = q.gate_verdict(q.quality_report(tagged), limit).first()
+
     if report["rejected_count"]:
         sinks.land_batch(q.rejected_rows(tagged).select(*ENTRY_COLUMNS, q.REASON), sinks.quarantine_path(root, folder))
-    q.enforce_gate(report["total_input"], report["rejected_count"], limit)
+    q.require_passed(report)
 
     clean = q.clean_rows(tagged).select(*ENTRY_COLUMNS)
     target = sinks.bronze_path(root, folder)

@@ -143,7 +143,7 @@ def quality_gate(
     verdict = q.gate_verdict(report, limit).select("total_input", "rejected_count", "rejection_rate", "passed")
     if enforce:
         row = verdict.first()
-        q.enforce_gate(row["total_input"], row["rejected_count"], limit)
+        q.require_passed(row)
         return spark.createDataFrame([tuple(row)], verdict.schema)
     return verdict
 

@@ -83,13 +83,13 @@ def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
     verdicts = {r["run_id"]: r for r in ingest.run_reports(tagged, windows).collect()}
     fixed_rows = tagged.select("run_id", "phrase", "seq", F.col(q.REASON).alias("reason"))
 
-    rows = plan.orderBy("logical_date", "run_id").collect()
+    rows = plan.withColumn("end", F.unix_micros("logical_date")).orderBy("logical_date", "run_id").collect()
     if len(rows) > ingest.MAX_RUNS:
         raise ValueError(f"{len(rows)} runs exceed the limit of {ingest.MAX_RUNS}")
     by_phrase: dict[str, list[dict]] = {}
     for r in rows:
         item = {
-            "run_id": r["run_id"], "end": micros(r["logical_date"]), "cap": r["cap"], "limit": float(r["limit"]),
+            "run_id": r["run_id"], "end": r["end"], "cap": r["cap"], "limit": float(r["limit"]),
             "fixed": r["start"] is not None,
         }
         if item["fixed"]:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stratum.sources.tables import observed_write
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+#: Nulls are written, and times keep their microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def batch_label(run_id: str) -> str:

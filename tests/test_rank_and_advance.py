@@ -1,10 +1,14 @@
 """The distributed rank and the per-phrase cursor advance against plain Python."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.operators import extract as ex
 from stratum.plans import cursor
 from stratum.session import read_table
+from stratum.sources import sinks
 from tests import brute
 from tests.compare import data_dir
 
@@ -19,6 +23,29 @@ def test_uncapped_rank_is_a_total_order(spark, scale):
     assert got == {e["seq"]: i for i, e in enumerate(order, 1)}
 
 
+def test_uncapped_rank_keeps_whole_rows(spark):
+    entries = read_table(spark, data_dir("sf0.1"), "paper_entries")
+    content = F.sum(F.xxhash64(*entries.columns).cast("decimal(38,0)"))
+    ranked = ex.oldest_first_limit(entries, 0)
+    got = ranked.agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"), content).first()
+    n, want = entries.agg(F.count("*"), content).first()
+    assert tuple(got) == (n, n, 1, n, want)
+
+
+def test_null_phrase_logged_twice_has_no_phrase(spark, tmp_path):
+    row = (None, "2024-05-01T00:00:00Z", "2024-05-02T00:00:00+00:00")
+    log = spark.createDataFrame([row, row], "phrase string, last_submitted_date string, updated_at string")
+    log.write.parquet(str(tmp_path / "cursor_log.parquet"))
+    assert [r["problem"] for r in cursor.cursor_log_audit(spark, str(tmp_path)).collect()] == ["no_phrase"] * 2
+
+
+def test_landed_times_keep_microseconds(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, 12, 0, 0, 123456)
+    frame = spark.createDataFrame([(at,)], "submitted_ts timestamp")
+    sinks.land_batch(frame, str(tmp_path / "batch"))
+    assert spark.read.schema(frame.schema).json(str(tmp_path / "batch")).first()["submitted_ts"] == at
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_cursor_advance_matches_python(spark, scale):
     folder = data_dir(scale)

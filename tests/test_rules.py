@@ -89,12 +89,13 @@ def test_report_and_breakdown(spark):
 @pytest.mark.parametrize("rejected,total,passed", [(1, 10, True), (2, 10, True), (5, 10, False), (0, 0, True)])
 def test_gate_limits(spark, rejected, total, passed):
     report = spark.createDataFrame([(total, total - rejected, rejected)], "total_input long, clean_count long, rejected_count long")
-    assert q.gate_verdict(report, 0.2).first()["passed"] is passed
+    verdict = q.gate_verdict(report, 0.2).first()
+    assert verdict["passed"] is passed
     if passed:
-        q.enforce_gate(total, rejected, 0.2)
+        q.require_passed(verdict)
     else:
         with pytest.raises(q.DataQualityError):
-            q.enforce_gate(total, rejected, 0.2)
+            q.require_passed(verdict)
 
 
 def test_window_bounds_cut_to_minute(spark):
