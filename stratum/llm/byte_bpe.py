@@ -68,6 +68,7 @@ class Vocabulary:
         self.hash = PerfectHash(list(ranks))
         self.ranks = [ranks[key] for key in self.hash.keys]
         self.entries = {rank: key for key, rank in ranks.items()}
+        self.parts = ranks
 
     def rank(self, piece: bytes) -> int:
         slot = self.hash.find(piece)
@@ -79,9 +80,9 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and then leftmost, until no pair is in the vocabulary."""
-        n = len(piece)
+        n, rank = len(piece), self.parts.get
         after, before = list(range(1, n + 1)), list(range(-1, n))  # a part begins at i and ends at after[i]
-        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := self.rank(piece[i : i + 2])) >= 0]
+        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapify(pairs)
         while pairs:
             _, i, end = heappop(pairs)
@@ -90,13 +91,13 @@ class Vocabulary:
                 continue  # one of the two has been merged since
             after[i], after[middle] = end, -1
             before[end] = i
-            if end < n and (r := self.rank(piece[i : after[end]])) >= 0:
+            if end < n and (r := rank(piece[i : after[end]])) is not None:
                 heappush(pairs, (r, i, after[end]))
-            if i and (r := self.rank(piece[before[i] : end])) >= 0:
+            if i and (r := rank(piece[before[i] : end])) is not None:
                 heappush(pairs, (r, before[i], end))
         out, i = [], 0
         while i < n:
-            out.append(self.rank(piece[i : after[i]]))
+            out.append(rank(piece[i : after[i]]))
             i = after[i]
         return out
 
@@ -112,7 +113,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _encoder(vocabulary) -> PieceEncoder:
     encode = vocabulary.value.encode
-    return PieceEncoder(lambda pieces: [pack_ids(encode(p.encode())) for p in pieces])
+    return PieceEncoder(lambda piece: pack_ids(encode(piece.encode())))
 
 
 def codec(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY):

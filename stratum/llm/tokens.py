@@ -7,7 +7,6 @@ memory is bounded: it starts afresh when it is full.
 
 from __future__ import annotations
 
-import gc
 import os
 import string
 import struct
@@ -33,59 +32,56 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _Memory(dict):
+    """Keeps what ``find`` gives for each key."""
+
+    def __init__(self, find: Callable[[str], bytes | None]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes | None:
+        found = self[key] = self.find(key)
+        return found
+
+
 class PieceEncoder:
-    """encode: the ids of each of some pieces, as little-endian unsigned 32-bit integers."""
+    """encode: the ids of one piece, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_000_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[str], bytes], most: int = 1_000_000):
         self.split = regex.compile(PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}
+        self.pieces, self.words, self.most = _Memory(encode), _Memory(self._word), most
 
-    def _split_word(self, word: str) -> list[str]:
-        """The pieces of a space and a word; most words are letters, then punctuation."""
-        letters = word.rstrip(string.punctuation)
-        if letters.isalpha():
-            return [f" {letters}", word[len(letters) :]] if len(letters) < len(word) else [f" {word}"]
-        return self.split(f" {word}")
+    def _joined(self, pieces: list[str]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
-    def _known(self, pieces: list[list[str]]) -> list[bytes]:
-        known = self.pieces
-        if new := list({p: None for text in pieces for p in text if p not in known}):
-            known.update(zip(new, self.encode(new)))
-        return [b"".join(map(known.__getitem__, text)) for text in pieces]
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a space and a word, or None if another blank beside the space may change its piece."""
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            return self._joined(self.split(f" {word}"))
+        ids = self.pieces[f" {letters}"]  # most words are letters, then punctuation
+        return ids + self.pieces[word[len(letters) :]] if len(letters) < len(word) else ids
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.
+    def ids(self, text: str) -> bytes:
+        """The ids of a text.
 
-        A space between two other characters that are not blank always starts a piece, so texts
-        are cut there first. Texts with other blanks beside a space go through the pattern whole.
+        A space between two other characters that are not blank always starts a piece, so the text
+        is cut there first. A text with other blanks beside a space goes through the pattern whole.
         """
         if len(self.pieces) + len(self.words) > self.most:
             self.pieces.clear()
             self.words.clear()
-        cut = [text.split(" ") for text in texts]
-        new = [w for w in {w: None for words in cut for w in words[1:]} if w not in self.words]
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(plain, self._known(list(map(self._split_word, plain)))))
-        firsts = self._known([self.split(words[0]) for words in cut])
-        out = []
-        for text, words, first in zip(texts, cut, firsts):
-            ids = [first, *map(self.words.__getitem__, words[1:])]
-            whole = None in ids or words[0][-1:].isspace()
-            out.append(self._known([self.split(text)])[0] if whole else b"".join(ids))
-        return out
-
-    def batches(self, texts: pa.Array, size: int = 256) -> Iterator[bytes]:
+        first, *words = text.split(" ")
+        ids = list(map(self.words.__getitem__, words))
+        if first[-1:].isspace() or not all(ids):
+            return self._joined(self.split(text))
+        return self._joined(self.split(first)) + b"".join(ids)
+
+    def batches(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow array; null has none."""
-        for at in range(0, len(texts), size):
-            gc.disable()  # very many small objects and no cycles: a quarter of the time
-            try:
-                found = self.ids([text or "" for text in texts.slice(at, size).to_pylist()])
-            finally:
-                gc.enable()
-            yield from found
+        return (self.ids(text.as_py() or "") for text in texts)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -103,7 +99,13 @@ def library_encoder(vocabulary) -> PieceEncoder:
 
     tokenize = tokenizer.model.tokenize  # the model alone: texts are in pieces already
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [pack_ids([t.id for t in tokenize(p.encode().decode("latin-1").translate(BYTE_CHARACTERS))]) for p in pieces]
+    space = chr(BYTE_CHARACTERS[32])
+
+    def encode(piece: str) -> bytes:
+        if piece.isascii() and piece[1:].isalpha():  # visible after the first character
+            written = piece.replace(" ", space, 1) if piece[0] == " " else piece.translate(BYTE_CHARACTERS)
+        else:
+            written = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return pack_ids([t.id for t in tokenize(written)])
 
     return PieceEncoder(encode)
