@@ -69,6 +69,10 @@ def _record_ok() -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+#: JSON as its standard has it. Each record of an array becomes a VARIANT of its own, since one has a size limit.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Spread whole files over the cluster's cores when the source packs them into fewer splits.
 
@@ -104,7 +108,7 @@ def bronze_units(files: DataFrame) -> DataFrame:
         *extra,
         "content",
         "layout",
-        F.when(is_array, F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')")).alias("_arr"),
+        F.when(is_array, F.from_json(content, "array<variant>", STRICT_JSON)).alias("_arr"),
         F.when(
             ~is_array,
             F.transform(
