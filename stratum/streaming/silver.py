@@ -189,16 +189,28 @@ def _rows_of_units(files: DataFrame, units: DataFrame):
     return silver_rows, quarantine, counts, units
 
 
-def audit_entries(spark: SparkSession, lake: Lake, entries: list[tuple]) -> None:
-    """Write audit rows (key, table, operation, batch_id, rows); a rewrite of a key replaces it."""
-    if not entries:
+def audit_entries(spark: SparkSession, lake: Lake, key: str, entries: list[tuple]) -> None:
+    """Append the audit rows (table, operation, batch_id, rows) of one write.
+
+    ``key`` names the write. The rows of a write that is in the audit already stay as they are.
+    """
+    if not entries or exists(spark, f"{lake.audit}/entry={key}"):
         return
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(table, op, batch_id, int(n), now, key) for key, table, op, batch_id, n in entries]
+    rows = [(table, op, batch_id, int(n), now, key) for table, op, batch_id, n in entries]
     schema = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("entry", T.StringType())])
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(lake.audit)
 
 
+def creating_batch(spark: SparkSession, lake: Lake, batch_id: int) -> int:
+    """The batch that created silver: ``batch_id``, if there was none before."""
+    marker = f"{lake.silver}/_created"
+    if exists(spark, marker):
+        return spark.read.schema("batch_id int").parquet(marker).first()[0]
+    spark.createDataFrame([(batch_id,)], "batch_id int").coalesce(1).write.mode("overwrite").parquet(marker)
+    return batch_id
+
+
 def update_trends(spark: SparkSession, lake: Lake, silver_rows: DataFrame, first_batch: int, epoch: int) -> None:
     """Move counts for the keys of this batch: -1 in their old group, +1 in the new one.
 
@@ -251,20 +263,19 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
         quarantine.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
-        existed = exists(spark, f"{lake.silver}/_created")
         if trends and numbers:
             update_trends(spark, lake, silver_rows, numbers[0], epoch)
         written = dict(silver_rows.groupBy("batch_id").count().collect())
         # Rebalanced on batch_id: few files per batch partition, large batches still split.
         silver_rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
-        entries = []
-        for n in numbers:
-            if not existed and n == numbers[0]:
-                spark.createDataFrame([(n,)], "batch_id int").write.mode("overwrite").parquet(f"{lake.silver}/_created")
-                entries.append((f"silver-{n}", "papers_silver", "create", n, written.get(n, 0)))
-            elif written.get(n, 0):
-                entries.append((f"silver-{n}", "papers_silver", "merge", n, written[n]))
-        audit_entries(spark, lake, entries)
+        if numbers:
+            created = creating_batch(spark, lake, numbers[0])
+            entries = [
+                ("papers_silver", "create" if n == created else "merge", n, written.get(n, 0))
+                for n in numbers
+                if n == created or written.get(n, 0)
+            ]
+            audit_entries(spark, lake, f"silver-{epoch}", entries)
         per_file.coalesce(1).write.mode("overwrite").partitionBy("epoch").parquet(lake.files)
         refresh_catalog(spark, lake, [n for n in numbers if written.get(n, 0)])
         for df in (per_file, silver_rows, units, files):
@@ -412,9 +423,7 @@ def publish_gold(spark: SparkSession, lake: Lake) -> dict[str, int]:
 
     counts = publish(read_silver(spark, lake), lake.gold)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    audit_entries(
-        spark, lake, [(f"gold-{table}-{stamp}", table, "overwrite", None, rows) for table, rows in counts.items()]
-    )
+    audit_entries(spark, lake, f"gold-{stamp}", [(table, "overwrite", None, rows) for table, rows in counts.items()])
     return counts
 
 
