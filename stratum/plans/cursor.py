@@ -18,7 +18,8 @@ from stratum.functions import format_instant, normalize_phrase, parse_instant, v
 from stratum.operators import quality as q
 from stratum.plans import duck_sql as d
 from stratum.schemas import DEFAULT_CURSOR
-from stratum.session import apply_job_conf, fresh_dir, read_table, spread
+from stratum.session import apply_job_conf, fresh_dir, path_exists, read_table, spread
+from stratum.sources import sinks
 
 CURSOR_SCHEMA = "phrase string, last_submitted_date string, updated_at string"
 
@@ -48,11 +49,16 @@ def committed_cursors(log: DataFrame, runs: DataFrame | None = None, default: st
     )
 
 
-def control_log(spark: SparkSession, data_dir: str, appended: str | None = None) -> DataFrame:
-    """The landed control table, plus rows this run appended at ``appended``."""
+def moves_path(root: str) -> str:
+    """Where the loads that land below ``root`` append the cursors they move."""
+    return f"{root}/control/cursor_log"
+
+
+def control_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The landed control table, plus the cursors that earlier loads moved below ``root``."""
     log = read_table(spark, data_dir, "cursor_log").select("phrase", "last_submitted_date", "updated_at")
-    if appended:
-        log = log.unionByName(spark.read.schema(CURSOR_SCHEMA).parquet(appended))
+    if root and path_exists(spark, moves_path(root)):
+        log = log.unionByName(spark.read.schema(CURSOR_SCHEMA).parquet(moves_path(root)))
     return log
 
 
@@ -134,21 +140,24 @@ def cursor_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return singles.unionByName(repeats)
 
 
-def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_advance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Move each phrase's cursor to its clean batch's high-water mark, never backwards.
 
-    Each phrase's batch is the entries matching it, as one batch in seq order. Moved
-    cursors are appended to the control table; nothing is written when none moves.
+    Each phrase's batch is the entries matching it, as one batch in seq order. The clean
+    rows of phrases whose cursor moves land in bronze below ``root`` (default: a new
+    folder); then the moved cursors are appended where the next load on that root reads
+    them. Nothing is written when no cursor moves.
     """
     apply_job_conf(spark)
+    root = root or fresh_dir(spark, "control")
     runs = read_table(spark, data_dir, "ingest_runs")
-    cursors = committed_cursors(control_log(spark, data_dir), runs)
+    cursors = committed_cursors(control_log(spark, data_dir, root), runs)
     entries = spread(read_table(spark, data_dir, "paper_entries"), "seq")
     batches = phrase_batches(entries, [r["phrase"] for r in cursors.select("phrase").collect()])
     tagged = q.tag_rejections(batches, batch_keys=["phrase"], order_cols=["seq"])
+    clean = q.clean_rows(tagged)
     marks = (
-        q.clean_rows(tagged)
-        .groupBy("phrase")
+        clean.groupBy("phrase")
         .agg(F.max(parse_instant("published")).alias("_hw"))
     )
     prev_ts = F.to_timestamp(F.col("cursor"), "yyyy-MM-dd'T'HH:mm:ssX")
@@ -160,7 +169,10 @@ def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("moved", F.col("cursor") != F.col("previous")).persist()
     moved = result.where("moved").select("phrase", "cursor")
     if not moved.isEmpty():
-        append_cursor_moves(spark, moved, f"{fresh_dir(spark, 'control')}/cursor_log")
+        folder = sinks.batch_folder_col(F.col("phrase"), F.lit("advance")).alias("batch")
+        landed = clean.join(moved.select("phrase"), "phrase", "left_semi").select(*entries.columns, folder)
+        sinks.land_batches(landed, f"{root}/bronze")
+        append_cursor_moves(spark, moved, moves_path(root))
     return result
 
 

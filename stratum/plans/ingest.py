@@ -17,7 +17,7 @@ from stratum.operators import extract as ex
 from stratum.operators import quality as q
 from stratum.plans import cursor as cur
 from stratum.schemas import DEFAULT_MAX_REJECTION_RATE
-from stratum.session import apply_job_conf, fresh_dir, read_table, spread
+from stratum.session import apply_job_conf, fresh_dir, path_exists, read_table, spread
 from stratum.sources import sinks
 
 ENTRY_COLUMNS = [
@@ -104,6 +104,9 @@ def ingest_run(
 ) -> DataFrame:
     """One incremental load of ``run`` (a row of the run table) below ``root``.
 
+    The start of a landed run's window is kept beside the cursors. A rerun reads the same
+    window again and replaces its batch, though the cursor has moved on since.
+
     Returns the landed clean rows read back from bronze. Raises DataQualityError when
     the gate fails, after quarantine is written and before bronze or the cursor are.
     """
@@ -111,7 +114,11 @@ def ingest_run(
     folder = sinks.batch_folder(phrase, sinks.batch_label(run["run_id"]))
     cursors = cur.committed_cursors(log).where(F.col("phrase") == phrase).collect()
     cursor_text = cursors[0]["cursor"] if cursors else cur.DEFAULT_CURSOR
-    start = run["start_override"] or cursor_text
+    starts = f"{root}/control/starts/{folder}"
+    if path_exists(spark, f"{starts}/_SUCCESS"):
+        start = spark.read.schema("start string").json(starts).first()["start"]
+    else:
+        start = run["start_override"] or cursor_text
     batch = ex.phrase_filter(ex.date_window_filter(entries, start, run["logical_date"]), phrase)
     if cap := _cap(run["max_results"]):
         batch = ex.oldest_first_limit(batch, cap).drop("rank")
@@ -128,6 +135,7 @@ def ingest_run(
     target = sinks.bronze_path(root, folder)
     if report["clean_count"]:
         sinks.land_batch(clean, target)
+        sinks.land_batch(spark.createDataFrame([(start,)], "start string"), starts)
         mark = clean.agg(F.max(parse_instant("published")).alias("hw")).first()["hw"]
         if mark is not None:
             moved = spark.createDataFrame([(phrase, cursor_text)], "phrase string, previous string").select(
@@ -138,22 +146,29 @@ def ingest_run(
                 "previous",
             ).where(F.col("cursor") != F.col("previous"))
             if not moved.isEmpty():
-                cur.append_cursor_moves(spark, moved, f"{root}/control/cursor_log")
+                cur.append_cursor_moves(spark, moved, cur.moves_path(root))
         tagged.unpersist()
         return spark.read.schema(clean.schema).json(target)
     tagged.unpersist()
     return spark.createDataFrame([], clean.schema)
 
 
-def ingest_to_bronze(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """One incremental load of one run (default: the last scheduled run of the default phrase)."""
+def ingest_to_bronze(
+    spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None
+) -> DataFrame:
+    """One incremental load of one run (default: the last scheduled run of the default phrase).
+
+    Loads on one ``root`` follow each other: each starts at the cursor that the one before
+    left there. Without a root the load lands in a new folder.
+    """
     apply_job_conf(spark)
+    root = root or fresh_dir(spark, "ingest")
     run_id = run_id or default_run_id(spark, data_dir)
     run = run_rows(spark, data_dir, F.col("run_id") == run_id).first()
     if run is None:
         raise ValueError(f"unknown run {run_id!r}")
     entries = read_table(spark, data_dir, "paper_entries")
-    return ingest_run(spark, entries, run.asDict(), cur.control_log(spark, data_dir), fresh_dir(spark, "ingest"))
+    return ingest_run(spark, entries, run.asDict(), cur.control_log(spark, data_dir, root), root)
 
 
 def run_reports(tagged: DataFrame, windows: DataFrame) -> DataFrame:
@@ -231,7 +246,7 @@ def backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("phrase", format_instant("hw").alias("cursor"))
     )
     if not moves.isEmpty():
-        cur.append_cursor_moves(spark, moves, f"{root}/control/cursor_log")
+        cur.append_cursor_moves(spark, moves, cur.moves_path(root))
     return landed
 
 
@@ -239,21 +254,21 @@ def _earliest_run(spark: SparkSession, data_dir: str):
     return run_rows(spark, data_dir).orderBy("logical_date", "run_id").first()
 
 
-def bronze_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the clean entries (one batch) under the earliest run's folder; read them back."""
     apply_job_conf(spark)
     run = _earliest_run(spark, data_dir)
     folder = sinks.batch_folder(run["phrase"], sinks.batch_label(run["run_id"]))
     tagged = q.tag_rejections(read_table(spark, data_dir, "paper_entries"))
     clean = q.clean_rows(tagged).select(*ENTRY_COLUMNS)
-    path = sinks.bronze_path(fresh_dir(spark, "sink"), folder)
+    path = sinks.bronze_path(root or fresh_dir(spark, "sink"), folder)
     if clean.isEmpty():
         return spark.createDataFrame([], clean.schema)
     sinks.land_batch(clean, path)
     return spark.read.schema(clean.schema).json(path)
 
 
-def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the rejected entries with reasons to quarantine; read them back."""
     apply_job_conf(spark)
     run = _earliest_run(spark, data_dir)
@@ -262,6 +277,6 @@ def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = q.rejected_rows(tagged).select(*ENTRY_COLUMNS, q.REASON)
     if rejected.isEmpty():
         return spark.createDataFrame([], rejected.schema)
-    path = sinks.quarantine_path(fresh_dir(spark, "sink"), folder)
+    path = sinks.quarantine_path(root or fresh_dir(spark, "sink"), folder)
     sinks.land_batch(rejected, path)
     return spark.read.schema(rejected.schema).json(path)

@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import format_instant, normalize_phrase, parse_instant
@@ -352,3 +352,47 @@ def late_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30) -> Dat
         "phrase", "seq", "id", "published", "submitted_ts", "lag_days", "last_run_id", "reason",
         (F.col("last_run_id").isNotNull() & F.col("reason").isNull() & F.coalesce("gate_passed", F.lit(False))).alias("landed"),
     )
+
+
+def failure_streaks(result: DataFrame) -> DataFrame:
+    """Unbroken series of failed gates per phrase in a replay, with the reasons common to their runs.
+
+    Only run reports are put in order. Rejected rows are first counted down to one row per run
+    and reason, so a run of any size costs a handful of rows.
+    """
+    order = Window.partitionBy("phrase").orderBy("window_end", "run_id")
+    runs = (
+        result.where(F.col("kind") == "run")
+        .select("phrase", "run_id", "window_end", "gate_passed")
+        .withColumn("_passes", F.count_if("gate_passed").over(order))
+        .withColumn("_last", F.lead("run_id").over(order).isNull())
+    )
+    failed = runs.where(~F.col("gate_passed"))
+    at = F.struct("window_end", "run_id")
+    streaks = failed.groupBy("phrase", "_passes").agg(
+        F.min(at)["run_id"].alias("first_run_id"),
+        F.max(at)["run_id"].alias("last_run_id"),
+        F.count(F.lit(1)).alias("failed_runs"),
+        F.bool_or("_last").alias("ongoing"),
+    )
+    rejected = result.where((F.col("kind") == "row") & F.col("reason").isNotNull()).select("run_id", "reason").distinct()
+    met = (
+        rejected.join(failed.select("run_id", "phrase", "_passes"), "run_id")
+        .groupBy("phrase", "_passes", "reason")
+        .agg(F.count(F.lit(1)).alias("_runs"))
+    )
+    common = (
+        met.join(streaks.select("phrase", "_passes", "failed_runs"), ["phrase", "_passes"])
+        .where(F.col("_runs") == F.col("failed_runs"))
+        .groupBy("phrase", "_passes")
+        .agg(F.sort_array(F.collect_list("reason")).alias("reasons"))
+    )
+    return streaks.join(common, ["phrase", "_passes"], "left").select(
+        "phrase", "first_run_id", "last_run_id", "failed_runs",
+        F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"), "ongoing",
+    )
+
+
+def gate_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a phrase's loads are stuck: a failed gate meets the same rows again on the next run."""
+    return failure_streaks(replay_outputs(spark, data_dir)[2])

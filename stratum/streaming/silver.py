@@ -35,6 +35,7 @@ from stratum.operators import marts
 from stratum.operators import quality as q
 from stratum.operators.normalize import key_dedup, silver_normalize, valid_key, with_version
 from stratum.schemas import RECORD_SCHEMA, SILVER_COLUMNS, TRENDS_COLUMNS
+from stratum.session import path_exists
 from stratum.sources import bronze
 from stratum.sources.tables import AUDIT_SCHEMA, create_database, observed_write, same_location, table_location
 
@@ -52,6 +53,7 @@ SILVER_SCHEMA = T.StructType(
 )
 QUARANTINE_SCHEMA = "file_path string, position int, reason string, id string, raw string, batch_id int"
 FILE_LOG_SCHEMA = "file_path string, modified_at timestamp, records bigint, batch_id int"
+AUDIT_ENTRY_SCHEMA = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("entry", T.StringType())])
 TRENDS_SCHEMA = "year_month string, primary_category string, paper_count bigint, unique_papers bigint, version int"
 
 
@@ -89,11 +91,6 @@ def has_data(spark: SparkSession, path: str, prefix: str = "") -> bool:
     return False
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     return has_data(spark, f"{checkpoint}/commits")
 
@@ -194,18 +191,17 @@ def audit_entries(spark: SparkSession, lake: Lake, key: str, entries: list[tuple
 
     ``key`` names the write. The rows of a write that is in the audit already stay as they are.
     """
-    if not entries or exists(spark, f"{lake.audit}/entry={key}"):
+    if not entries or path_exists(spark, f"{lake.audit}/entry={key}"):
         return
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(table, op, batch_id, int(n), now, key) for table, op, batch_id, n in entries]
-    schema = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("entry", T.StringType())])
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(lake.audit)
+    spark.createDataFrame(rows, AUDIT_ENTRY_SCHEMA).coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(lake.audit)
 
 
 def creating_batch(spark: SparkSession, lake: Lake, batch_id: int) -> int:
     """The batch that created silver: ``batch_id``, if there was none before."""
     marker = f"{lake.silver}/_created"
-    if exists(spark, marker):
+    if path_exists(spark, marker):
         return spark.read.schema("batch_id int").parquet(marker).first()[0]
     spark.createDataFrame([(batch_id,)], "batch_id int").coalesce(1).write.mode("overwrite").parquet(marker)
     return batch_id
@@ -433,11 +429,21 @@ def compact_silver(spark: SparkSession, lake: Lake, target: Lake) -> int:
     Silver keeps every batch's rows, so reads filter superseded versions. Compaction
     writes only the current row per key, still partitioned by the batch that last
     wrote it, to a new location; nothing at the old location is removed, and readers
-    move over when the name is rebound. A stream continuing after compaction should
-    use the new location with its existing checkpoint.
+    move over when the name is rebound. The log of files, the latest trends and the audit
+    move along, so a stream continues at the new location with its existing checkpoint:
+    batch numbers and trends go on where they were.
     """
     current = current_silver(spark, lake)
     rows = observed_write(current, target.silver, mode="overwrite", partition_by=["batch_id"])
-    spark.createDataFrame([(-1,)], "batch_id int").write.mode("overwrite").parquet(f"{target.silver}/_created")
+    created = spark.read.schema("batch_id int").parquet(f"{lake.silver}/_created")
+    created.write.mode("overwrite").parquet(f"{target.silver}/_created")
+    files = spark.read.schema(FILE_LOG_SCHEMA + ", epoch bigint").parquet(lake.files)
+    files.hint("rebalance", "epoch").write.mode("overwrite").partitionBy("epoch").parquet(target.files)
+    audit = spark.read.schema(AUDIT_ENTRY_SCHEMA).parquet(lake.audit)
+    audit.coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(target.audit)
+    if has_data(spark, lake.trends, "version="):
+        versions = spark.read.schema(TRENDS_SCHEMA).parquet(lake.trends)
+        latest = versions.agg(F.max("version").alias("version"))
+        versions.join(latest, "version").coalesce(1).write.mode("overwrite").partitionBy("version").parquet(target.trends)
     refresh_catalog(spark, target)
     return rows

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from stratum.operators import quality as q
-from stratum.plans import feed, ingest, records
+from stratum.plans import cursor, feed, ingest, records
+from stratum.session import read_table
 from tests import brute
 from tests.compare import data_dir, norm
 from tests.test_bronze_and_feed import parse_feeds
@@ -107,3 +108,30 @@ def test_feed_runs_match_brute_force(spark, scale):
            for r in feed.run_quality_summary(spark, folder).collect()}
     assert got == summary
     assert {(r["run_id"], r["seq"]) for r in feed.feed_to_bronze(spark, folder).collect()} == landed
+
+
+def test_loads_on_one_root_follow_each_other(spark, tmp_path):
+    """The second load starts where the first left the cursor; a rerun replaces its batch."""
+    days = [dt.datetime(2024, 5, d, 12) for d in (1, 2, 3)]
+    entries = [(i, day, f"http://x/abs/{i}v1", "some topic", "", ["a"], day.strftime("%Y-%m-%dT%H:%M:%SZ"), "c", ["c"], None)
+               for i, day in enumerate(days)]
+    schema = read_table(spark, data_dir("odd"), "paper_entries").select(*ingest.ENTRY_COLUMNS).schema
+    spark.createDataFrame(entries, schema).write.parquet(f"{tmp_path}/paper_entries.parquet")
+    runs = [("r1", days[1]), ("r2", days[2])]
+    spark.createDataFrame(
+        [(r, "Some topic ", "scheduled", at, None, None, 0.2) for r, at in runs],
+        "run_id string, phrase string, run_type string, logical_date timestamp, start_override string, "
+        "max_results int, max_rejection_rate double",
+    ).write.parquet(f"{tmp_path}/ingest_runs.parquet")
+    spark.createDataFrame([], cursor.CURSOR_SCHEMA).write.parquet(f"{tmp_path}/cursor_log.parquet")
+
+    def load(run_id):
+        return sorted(r["seq"] for r in ingest.ingest_to_bronze(spark, str(tmp_path), run_id, f"{tmp_path}/lake").collect())
+
+    assert load("r1") == [0, 1]
+    assert load("r2") == [1, 2]
+    assert load("r1") == [0, 1]
+    bronze = spark.read.json(f"{tmp_path}/lake/bronze/*").select("seq").collect()
+    assert sorted(r["seq"] for r in bronze) == [0, 1, 1, 2]
+    log = cursor.control_log(spark, str(tmp_path), f"{tmp_path}/lake")
+    assert cursor.committed_cursors(log).first()["cursor"] == "2024-05-03T12:00:00Z"

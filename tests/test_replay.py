@@ -1,6 +1,10 @@
 """The run replay against a brute-force, run-by-run statement of the same rules."""
 
+import datetime as dt
+import itertools
+
 import pytest
+from pyspark.sql import functions as F
 
 from stratum.plans import replay
 from tests import brute
@@ -97,3 +101,30 @@ def test_late_arrivals_match_brute_force(spark):
            for r in replay.late_arrivals(spark, folder).collect()}
     assert got == want
     assert want
+
+
+def test_failure_streaks(both):
+    _, result, want = both
+    by_phrase = {}
+    for run_id in sorted(want, key=lambda k: (want[k]["window_end"], k)):
+        by_phrase.setdefault(want[run_id]["phrase"], []).append(run_id)
+    expected = set()
+    for phrase, ids in by_phrase.items():
+        for passed, group in itertools.groupby(ids, key=lambda k: want[k]["gate_passed"]):
+            group = list(group)
+            if not passed:
+                common = set.intersection(*[{x for _, x in want[k]["rows"] if x} for k in group])
+                expected.add((phrase, group[0], group[-1], len(group), tuple(sorted(common)), group[-1] == ids[-1]))
+    got = {(*r[:4], tuple(r["reasons"]), r["ongoing"]) for r in replay.failure_streaks(result).collect()}
+    assert expected and got == expected
+
+
+def test_failure_streaks_end_with_a_passing_run(spark):
+    at = dt.datetime(2024, 5, 1)
+    runs = [("a", False), ("b", False), ("c", True), ("d", False)]
+    rows = [("run", r, "p", at + dt.timedelta(days=i), ok, None) for i, (r, ok) in enumerate(runs)]
+    rows += [("row", r, "p", None, None, x) for r, x in [("a", "x"), ("a", "y"), ("b", "y"), ("b", "y"), ("c", "x")]]
+    schema = "kind string, run_id string, phrase string, window_end timestamp, gate_passed boolean, reason string"
+    got = {tuple(r) for r in replay.failure_streaks(spark.createDataFrame(rows, schema)).select(
+        "first_run_id", "last_run_id", "failed_runs", F.array_join("reasons", ","), "ongoing").collect()}
+    assert got == {("a", "b", 2, "y", False), ("d", "d", 1, "", True)}
