@@ -12,7 +12,8 @@ Groups of copies would give very many pairs, so the work goes in steps:
 1. Equal sets become one node.
 2. In each index entry, nodes are compared with the one that shares most entries with others.
    In a group of copies that is the text with the fewest edits, which links nearly all of them.
-3. Pairs in an entry that are not yet connected are compared by whole signatures.
+3. Pairs in an entry that are not yet connected are compared by whole signatures, and by parities
+   that rule out pairs of short texts for certain.
 
 All links are confirmed on the full sets before they count.
 """
@@ -40,6 +41,8 @@ SIMILARITY = 75
 VALUES, INDEXED, CHUNK = 256, 40, 4
 #: Pairs at the least similarity differ in 64 of the 256 values on average, with a deviation of 7.
 MOST_DIFFERENT = 90
+#: Buckets whose parity is kept. The mixed hash's upper ten bits name one.
+BUCKETS = 1024
 #: Rows of one index entry that are compared at a time; larger entries are dealt out in blocks.
 ENTRY_BLOCK = 1000
 
@@ -62,6 +65,23 @@ def signature(values: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(48)).astype("<u2")
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """For each of 1024 buckets, whether an odd number of the set's members falls into it, as bits.
+
+    Each bit in which two sets differ takes a member that only one of them has.
+    """
+    return np.packbits(np.bincount((mix(values) >> np.uint64(54)).astype(np.int64), minlength=BUCKETS) & 1)
+
+
+def may_be_similar(parity: np.ndarray, size: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Whether parities leave it open that set ``i`` is similar enough to each of ``others``.
+
+    Similar sets have at most (100 - s) / (100 + s) of their summed sizes in only one of them.
+    """
+    differences = np.bitwise_count(parity[others] ^ parity[i]).sum(1, dtype=np.int64)
+    return (100 + SIMILARITY) * differences <= (100 - SIMILARITY) * (size[others] + size[i])
+
+
 def index_keys(signatures: np.ndarray) -> np.ndarray:
     """The index entries of each signature: one for each chunk and value left out."""
     parts = signatures[:, np.array(_KEPT)].astype(np.uint64)
@@ -69,21 +89,23 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return (entry << np.uint64(48) ^ mix(parts[..., 0] | parts[..., 1] << np.uint64(16) | parts[..., 2] << np.uint64(32))).view(np.int64)
 
 
-_SKETCH = {"n_shingles": T.LongType(), "set_id": T.BinaryType(), "signature": T.BinaryType(), "entries": T.ArrayType(T.LongType())}
+_SKETCH = {"n_shingles": T.LongType(), "set_id": T.BinaryType(), "signature": T.BinaryType(), "parity": T.BinaryType(), "entries": T.ArrayType(T.LongType())}
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in _SKETCH.items()]))
 def _sketch(texts: pa.Array) -> pa.Array:
-    sizes, ids, signatures = [], [], []
+    sizes, ids, signatures, odd = [], [], [], []
     for values in shingle_sets(texts):
         sizes.append(len(values))
         ids.append(xxh3_128_digest(values.tobytes()) if len(values) else None)
         signatures.append(signature(values))
+        odd.append(parities(values).tobytes())
     keys = index_keys(np.stack(signatures)) if signatures else np.zeros((0, len(_KEPT)), np.int64)
     columns = [
         pa.array(sizes, pa.int64()),
         pa.array(ids, pa.binary()),
         pa.array([s.tobytes() for s in signatures], pa.binary()),
+        pa.array(odd, pa.binary()),
         pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(_KEPT), dtype=np.int32), keys.ravel()),
     ]
     return pa.StructArray.from_arrays(columns, list(_SKETCH))
@@ -118,13 +140,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _unconnected(rows: DataFrame) -> DataFrame:
     """Pairs of near signatures that share an index entry but no component, each pair once.
 
-    rows: entry, node, component, n_shingles, signature.
+    rows: entry, node, component, n_shingles, signature, parity.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["entry", "low", "high"]):
             nodes, component, size, slot = (group[c].to_numpy() for c in ("node", "component", "n_shingles", "slot"))
             values = np.frombuffer(b"".join(group["signature"].to_pylist()), "<u2").reshape(-1, VALUES)
+            parity = np.frombuffer(b"".join(group["parity"].to_pylist()), np.uint64).reshape(len(nodes), -1)
             across = group["low"][0].as_py() != group["high"][0].as_py()
             own = int(np.flatnonzero((index_keys(values[:1]) == group["entry"][0].as_py())[0])[0])
             found = []
@@ -140,6 +163,7 @@ def _unconnected(rows: DataFrame) -> DataFrame:
                 first = equal[:, np.array(_KEPT)].all(2).argmax(1) == own
                 near = near[first]
                 near = near[(values[near] != values[i]).sum(1) <= MOST_DIFFERENT]
+                near = near[may_be_similar(parity, size, i, near)]
                 found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near]]
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -162,12 +186,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = docs.select(F.col("doc_id").cast("long"), _sketch(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
     sketches = saved(sketches, "sketches")
     sets = sketches.where("set_id is not null and doc_id is not null").groupBy("set_id")
-    nodes = sets.agg(F.min_by(F.struct("doc_id", "n_shingles", "signature", "entries"), "doc_id").alias("s")).select("set_id", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.signature", "s.entries")
+    nodes = sets.agg(F.min_by(F.struct("doc_id", "n_shingles", "signature", "parity", "entries"), "doc_id").alias("s")).select("set_id", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.signature", "s.parity", "s.entries")
 
     entries = nodes.select("node", F.explode("entries").alias("entry"))
     crowded = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
     entries = saved(entries.join(crowded, "entry"), "index-entries")
-    known = nodes.select("node", "n_shingles", "signature").join(entries.select("node").distinct(), "node", "left_semi")
+    known = nodes.select("node", "n_shingles", "signature", "parity").join(entries.select("node").distinct(), "node", "left_semi")
     known = saved(known.dropDuplicates(["node"]), "indexed-sets")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(known.select("node"), "node", "left_semi")
     texts = saved(texts.select("node", F.col("text").cast("binary").alias("text")).dropDuplicates(["node"]), "indexed-texts")

@@ -204,3 +204,18 @@ def test_pipeline_stages(spark, docs, tmp_path):
             frame_before, frame = frame, stage(spark, frame, str(tmp_path))
             assert frame.columns == frame_before.columns
         assert corpus_pipeline.STAGES[-1][1](spark, frame, str(tmp_path)).count() >= 0
+
+
+def test_parities_never_rule_out_similar_sets():
+    rng = np.random.default_rng(5)
+    for n in (1, 4, 40, 700, 9000):
+        for share in (0.0, 0.1, 0.14, 0.3):
+            members = rng.integers(0, 2**63, 2 * n, dtype=np.uint64)
+            a, b = members[:n], members[int(n * share) : int(n * share) + n]
+            common = len(np.intersect1d(a, b))
+            odd = np.stack([near_duplicates.parities(x).view(np.uint64) for x in (a, b)])
+            possible = near_duplicates.may_be_similar(odd, np.array([n, n]), 0, np.array([1]))[0]
+            if 100 * common >= 75 * (2 * n - common):
+                assert possible
+            elif n == 700 and share == 0.3:
+                assert not possible
