@@ -1,7 +1,8 @@
-"""Secret scan: long random-looking strings, sifted by a random forest.
+"""Secret scan: random-looking strings and values of credentials, sifted by a random forest.
 
-A candidate is an unbroken run of 16 or more letters, digits and ``_+/=-`` with a digit in it.
-Most are harmless: numbers, identifiers, file names. A forest trained on labelled findings looks
+A candidate is what is assigned to a name such as ``password`` or ``API_KEY``, of any length, or
+an unbroken run of 16 or more letters, digits and ``_+/-`` with a digit in it. A name ends at its
+``=``, so the value alone is the candidate. Most long runs are harmless: numbers, identifiers, file names. A forest trained on labelled findings looks
 at the candidate's length, its changes between letters and digits, how much of it known words
 cover, whether it is part of a path, and the words around it.
 
@@ -22,9 +23,22 @@ from stratum.llm.tables import documents, saved
 
 #: At most so many labelled findings are used for training, taken by a hash of their content.
 MAX_LABELLED = 20_000
-CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
 #: Words that name what follows as a credential.
-KEY_WORDS = "token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+KEY_WORDS = "token|secret|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+#: A key word with what may still belong to the name, as in SECRET_KEY_BASE or password2.
+KEY_NAME = f"(?:{KEY_WORDS})" + 2 * "(?:[_-]?(?:key|id|value|base|prod|dev|[0-9]{1,3}))?"
+_ASSIGNED = r"(?:\\?[\"'])?[ \t]{0,4}(?:[:=]{1,2}>?|>)[ \t]{0,4}"
+_VALUE_CHARS = r"\s\"'`&<>\\"
+#: A value after a key name: up to the closing quote, or without quotes up to a blank or &, less closing punctuation.
+NAMED_VALUE = (
+    rf"(?<=[:=>\"' \t])(?<=[:=>][ \t]{{0,4}}\\?[\"']?)(?:"
+    rf"(?<=(?i:{KEY_NAME}){_ASSIGNED}\\?\")[^\"\r\n]{{1,200}}?(?=\\?\")"
+    rf"|(?<=(?i:{KEY_NAME}){_ASSIGNED}\\?')[^'\r\n]{{1,200}}?(?=\\?')"
+    rf"|(?<=(?i:{KEY_NAME}){_ASSIGNED})(?![=:$({{\[])[^{_VALUE_CHARS}]*[^{_VALUE_CHARS},;:.()\[\]{{}}])"
+)
+#: A long run; one or two = at its end are padding unless a value follows them.
+LONG_RUN = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![=\w+/$-]|[\"'][\w+/$-])|(?!=))"
+CANDIDATE = f"{NAMED_VALUE}|{LONG_RUN}"
 #: Words that are common in identifiers, file names and placeholders.
 KNOWN_WORDS = "example|sample|test|dummy|placeholder|your|file|image|index|user|name|page|item|version|data|http|www|com|org|net|html|json|the|and|for|with"
 #: What replaces a secret in a text.
@@ -37,7 +51,7 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "digits": lambda c: F.regexp_count(c["text"], F.lit("[0-9]")) / F.length(c["text"]),
     "known_words": lambda c: 1 - F.length(F.regexp_replace(c["text"], f"(?i){KNOWN_WORDS}", "")) / F.length(c["text"]),
     "path": lambda c: F.regexp_count(c["text"], F.lit("/")) + F.regexp_count(F.concat(F.right(c["before"], F.lit(2)), F.left(c["after"], F.lit(2))), F.lit("[/.:@?&]")),
-    "key_word_before": lambda c: c["before"].rlike(f"(?i)({KEY_WORDS})\\W*$").cast("int"),
+    "key_word_before": lambda c: c["before"].rlike(f"(?i){KEY_NAME}\\W*$").cast("int"),
     "assigned": lambda c: c["before"].rlike("[=:]\\s*[\"']?$").cast("int"),
     "quoted": lambda c: (c["before"].rlike("[\"']$") & c["after"].rlike("^[\"']")).cast("int"),
 }

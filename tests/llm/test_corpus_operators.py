@@ -177,6 +177,28 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_scan.redact(frame, forest).count() == 122
 
 
+def test_values_of_credentials_are_candidates_without_their_names(spark):
+    # All credentials here are made up for the test.
+    value = "3f9a" * 8
+    cases = {
+        'password = "hunter2"': ["hunter2"],
+        "password: swordfish\n": ["swordfish"],
+        '{"password": "it\'s me", "n": 1}': ["it's me"],
+        f"export API_KEY={value}\n": [value],
+        f"MY_SERVICE_2_API_KEY='{value}'": [value],
+        f"https://example.com/a?access_token={value}&page=2": [value],
+        "https://example.com/a?token=abc&page=2": ["abc"],
+        f"LONG_SETTING_NAME_2={value}": [value],
+        "see QWxhZGRpbjpvcGVuIHNlc2FtZQ== there": ["QWxhZGRpbjpvcGVuIHNlc2FtZQ=="],
+        "The author: Ann. The secretary: Bo. No password here": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    found = frame.select("doc_id", secret_scan.candidates(frame.text)["text"].alias("c")).orderBy("doc_id").collect()
+    assert [r["c"] for r in found] == list(cases.values())
+    redacted = secret_scan.redact(frame, secret_scan.train(secret_scan.labelled_findings(frame))).orderBy("doc_id").collect()
+    assert redacted[0]["text"] == 'password = "[REDACTED]"' and redacted[5]["text"].endswith("?access_token=[REDACTED]&page=2")
+
+
 def test_licenses(spark):
     mit = ". ".join(licenses.SENTENCES["mit-grant"] + licenses.SENTENCES["mit-notice"])
     rows = ["Some text.\nReleased under the MIT License.\nMore", mit, "licensed under CC BY-NC 4.0", "no licence", "", None]
