@@ -4,7 +4,8 @@ A candidate is what is assigned to a name such as ``password`` or ``API_KEY``, o
 an unbroken run of 16 or more letters, digits and ``_+/-`` with a digit in it. A name ends at its
 ``=``, so the value alone is the candidate. Most long runs are harmless: numbers, identifiers, file names. A forest trained on labelled findings looks
 at the candidate's length, its changes between letters and digits, how much of it known words
-cover, whether it is part of a path, and the words around it.
+cover, whether it is part of a path, and the words around it. Keys of a known form, such as PEM
+private keys, are candidates of any make-up and always secrets.
 
 The trained trees become one Spark expression over each document's list of candidates, so a scan
 is a single pass over the texts without joins or shuffles.
@@ -38,7 +39,25 @@ NAMED_VALUE = (
 )
 #: A long run; one or two = at its end are padding unless a value follows them.
 LONG_RUN = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![=\w+/$-]|[\"'][\w+/$-])|(?!=))"
-CANDIDATE = f"{NAMED_VALUE}|{LONG_RUN}"
+_BREAK = r"(?:\s|\\[nr])"
+#: A PEM private key with its body, to its end line or as far as lines of base64 go.
+PEM_KEY = (
+    rf"-----BEGIN (?:[A-Z0-9]+ ){{0,3}}PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}*[A-Z][\w-]+: [^\r\n\\]*){{0,8}}"
+    rf"(?={_BREAK}*[A-Za-z0-9+/=]{{16}})(?:[^-]*+-----END [A-Z0-9 ]+-----|(?:{_BREAK}*[A-Za-z0-9+/=]{{16,}}+){{1,400}})"
+)
+#: Keys that their first characters give away.
+PREFIXED_KEY = (
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsru]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[\w-]{10,}"
+    r"|[rs]k_(?:live|test)_\w{16,}|sk-(?=[\w-]*[0-9])[\w-]{20,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36}|SG\.[\w-]{16,}\.[\w-]{16,}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]*)"
+)
+KNOWN_KEY = f"{PEM_KEY}|{PREFIXED_KEY}"
+CANDIDATE = f"{KNOWN_KEY}|{NAMED_VALUE}|{LONG_RUN}"
+#: Words before digests and revisions, which look as random as keys.
+DIGEST_WORDS = "sha-?[0-9]{0,3}|md5|checksum|digest|integrity|etag|commit|revision|uuid|guid"
+#: Numbers, dates and times.
+NUMBER = "^[0-9][0-9TZ_+/-]*$"
+#: What code has in place of a value.
+NO_VALUE = "(?i)^(?:none|null|nil|true|false|undefined|str|string|required|optional)$"
 #: Words that are common in identifiers, file names and placeholders.
 KNOWN_WORDS = "example|sample|test|dummy|placeholder|your|file|image|index|user|name|page|item|version|data|http|www|com|org|net|html|json|the|and|for|with"
 #: What replaces a secret in a text.
@@ -53,6 +72,8 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "path": lambda c: F.regexp_count(c["text"], F.lit("/")) + F.regexp_count(F.concat(F.right(c["before"], F.lit(2)), F.left(c["after"], F.lit(2))), F.lit("[/.:@?&]")),
     "key_word_before": lambda c: c["before"].rlike(f"(?i){KEY_NAME}\\W*$").cast("int"),
     "assigned": lambda c: c["before"].rlike("[=:]\\s*[\"']?$").cast("int"),
+    "digest_word_before": lambda c: c["before"].rlike(f"(?i)\\b(?:{DIGEST_WORDS})\\W*$").cast("int"),
+    "no_value": lambda c: (c["text"].rlike(NO_VALUE) | c["after"].rlike("^[(\\[]")).cast("int"),
     "quoted": lambda c: (c["before"].rlike("[\"']$") & c["after"].rlike("^[\"']")).cast("int"),
 }
 
@@ -70,19 +91,28 @@ def candidates(text: Column) -> Column:
     return F.when(text.rlike(CANDIDATE), around)
 
 
+def is_known_key(finding: Column) -> Column:
+    return finding["text"].rlike(f"^(?:{KNOWN_KEY})")
+
+
 def weak_labels(finding: Column) -> Column:
-    """Label a finding where its surroundings leave no doubt: 1 secret, 0 harmless, else null."""
-    named, assigned = FEATURES["key_word_before"](finding) == 1, FEATURES["assigned"](finding) == 1
-    plain = FEATURES["digits"](finding) == 1
-    placeholder = FEATURES["known_words"](finding) > 0.5
-    return F.when(plain | placeholder | ~(named | assigned), 0).when(named & assigned, 1)
+    """Label a finding where there is evidence of its kind: 1 secret, 0 harmless, else null.
+
+    Keys of a known form and values assigned to a credential's name are secrets. Numbers, dates,
+    file names, digests and placeholders are harmless. A random string that just stands there is
+    neither: what the others look like decides about it.
+    """
+    named = (FEATURES["key_word_before"](finding) == 1) & (FEATURES["assigned"](finding) == 1)
+    file_name = finding["after"].rlike(r"^\.[A-Za-z][A-Za-z0-9]{1,4}\b")
+    harmless = finding["text"].rlike(NUMBER) | file_name | (FEATURES["digest_word_before"](finding) == 1) | (FEATURES["known_words"](finding) > 0.5)
+    return F.when(is_known_key(finding), 1).when(named & (FEATURES["no_value"](finding) == 1), 0).when(named, 1).when(harmless, 0)
 
 
 def train(findings: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 15, depth: int = 4) -> Forest:
     """Train on ``findings`` (finding: struct of text, before, after; label: 1 secret, 0 harmless, else ignored).
 
     Gives a function from a finding to the mean share of secrets in its leaves. With labels of
-    one kind only, or none, every finding gets that label, or 1: nothing is dismissed unlearned.
+    one kind only, or none, findings get their weak label, or 1: nothing is dismissed unlearned.
     """
     labelled = findings.where("label is not null").select("finding", F.col("label").cast("double").alias("label"))
     sample = labelled.orderBy(F.xxhash64("finding"), "finding", "label").limit(max_labelled)
@@ -90,7 +120,7 @@ def train(findings: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 15
     sample = saved(sample.select("label", values.alias("values")), "labelled-findings")
     kinds = [r[0] for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
-        return lambda finding: F.lit(kinds[0] if kinds else 1.0)
+        return lambda finding: F.coalesce(weak_labels(finding), F.lit(1)).cast("double")
     learner = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
     return _as_expression(learner.fit(sample.select("label", array_to_vector("values").alias("features"))))
 
@@ -115,9 +145,16 @@ def _as_expression(model: RandomForestClassificationModel) -> Forest:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """All candidates of ``docs`` with a weak label, as input for ``train``."""
-    found = docs.select(F.explode(candidates(F.col("text"))).alias("finding"))
-    return found.withColumn("label", weak_labels(F.col("finding")))
+    """All candidates of ``docs`` with a weak label, as input for ``train``.
+
+    Labelled long runs come a second time without what stands around them. The label then depends
+    on their make-up alone, which is all there is to see of a key in a list or in prose.
+    """
+    found = docs.select(F.explode(candidates(F.col("text"))).alias("finding")).withColumn("label", weak_labels(F.col("finding")))
+    alone = F.struct(F.col("finding.text").alias("text"), F.lit("").alias("before"), F.lit("").alias("after"))
+    has_make_up = F.col("label").isNotNull() & F.col("finding.text").rlike(f"^{LONG_RUN}$") & (FEATURES["digest_word_before"](F.col("finding")) == 0)
+    both = F.when(has_make_up, F.array("finding", alone)).otherwise(F.array("finding"))
+    return found.select(F.explode(both).alias("finding"), "label")
 
 
 def scan(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFrame:
@@ -125,7 +162,7 @@ def scan(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFrame:
 
     An existing column of that name is replaced. It is null for null texts and for texts without candidates.
     """
-    judged = F.transform(F.col("_candidates"), lambda c: c.withField("chance", forest(c)))
+    judged = F.transform(F.col("_candidates"), lambda c: c.withField("chance", F.when(is_known_key(c), 1.0).otherwise(forest(c))))
     judged = F.transform(judged, lambda c: c.withField("is_secret", c["chance"] >= least))
     return docs.withColumn("_candidates", candidates(F.col("text"))).withColumn("findings", judged).drop("_candidates")
 

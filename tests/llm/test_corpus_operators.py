@@ -199,6 +199,21 @@ def test_values_of_credentials_are_candidates_without_their_names(spark):
     assert redacted[0]["text"] == 'password = "[REDACTED]"' and redacted[5]["text"].endswith("?access_token=[REDACTED]&page=2")
 
 
+def test_keys_that_stand_alone_are_secrets(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(11)
+    key = lambda n, of="0123456789abcdef": "".join(rng.choice(of) for _ in range(n))
+    pem = "-----BEGIN RSA PRIVATE KEY-----\n" + "".join(key(64) + "\n" for _ in range(5)) + "-----END RSA PRIVATE KEY-----"
+    rows = [f"token = {key(40)} and" for _ in range(40)] + [f"card {rng.randrange(10**15, 10**16)} and" for _ in range(40)]
+    rows += [f"commit {key(40)} and" for _ in range(20)] + [f"see {key(40)} there" for _ in range(60)]
+    frame = spark.createDataFrame([(t,) for t in rows], "text string")
+    forest = secret_scan.train(secret_scan.labelled_findings(frame))
+    digest, number = f"commit {key(40)}", "on 2024-01-01/2024-02-01"
+    texts = [f"keys:\n- {key(40)}\n", f"Use AKIA{key(16, 'ABCDEFGH')} for it", f"a\n{pem}\nb", digest, number]
+    cleaned = secret_scan.redact(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), forest).orderBy("n").collect()
+    assert [r["text"] for r in cleaned] == ["keys:\n- [REDACTED]\n", "Use [REDACTED] for it", "a\n[REDACTED]\nb", digest, number]
+
+
 def test_licenses(spark):
     mit = ". ".join(licenses.SENTENCES["mit-grant"] + licenses.SENTENCES["mit-notice"])
     rows = ["Some text.\nReleased under the MIT License.\nMore", mit, "licensed under CC BY-NC 4.0", "no licence", "", None]
