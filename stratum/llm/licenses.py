@@ -1,63 +1,74 @@
 """Licence scan: known licence sentences, matched in sequence.
 
 A text is cut into sentences, and each is normalised: lower case, blanks and punctuation as one
-space. A table maps the hash of each known sentence to its identifier. A licence is a sequence of
-identifiers; rules are tried in order, so that a text with all sentences of a longer licence is
-not taken for a shorter one that shares some. All of it is built-in Spark expressions.
+space, without openings such as "released under the". A table maps each known sentence to its
+identifier. A licence is a sequence of identifiers; rules are tried in order, and the first that
+is met decides. All of it is built-in Spark expressions.
+
+Sentences and rules are in ``licenses.json``. It covers MIT, ISC, BSD with two or three clauses,
+Apache 2.0, MPL 2.0, GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, Creative Commons 3.0 and 4.0, CC0, the
+Unlicense, and notices that all rights are reserved.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import documents
 
-#: Known sentences by identifier. Forms that say the same share an identifier.
-SENTENCES = {
-    "mit-name": ("Released under the MIT License", "Licensed under the MIT License", "The MIT License", "MIT License"),
-    "mit-grant": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ),
-    "mit-notice": ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",),
-    "apache-2-name": ("Licensed under the Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")", "Released under the Apache License, Version 2.0"),
-    "gpl-3-name": ("This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3"),
-    "gpl-any-name": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",),
-    "cc-by-nc-4-name": ("Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"),
-    "cc-by-4-name": ("Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"),
-}
-#: Licence and the identifiers that must follow each other, other sentences between them aside.
-RULES = (
-    ("MIT", ("mit-grant", "mit-notice")),
-    ("GPL-3.0-or-later", ("gpl-any-name",)),
-    ("GPL-3.0-only", ("gpl-3-name",)),
-    ("Apache-2.0", ("apache-2-name",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-name",)),
-    ("CC-BY-4.0", ("cc-by-4-name",)),
-    ("MIT", ("mit-name",)),
-)
-#: A sentence ends at a line break, or at a full stop, ! or ? before a blank or the end of the text.
-SENTENCE_END = r"[.!?]+(?=\s|$)|\n"
+_KNOWN = json.loads(files("stratum.llm").joinpath("licenses.json").read_text("utf-8"))
+#: Known sentences by identifier. Forms that say the same share an identifier; <...> stands for any name.
+SENTENCES: dict[str, list[str]] = _KNOWN["sentences"]
+#: Licence and the identifiers that must follow each other, other sentences between them aside. The one after ! must not come next.
+RULES: list[tuple[str, list[str]]] = [(name, sequence) for name, sequence in _KNOWN["rules"]]
+#: Each known sentence has one of these. Texts without any are not looked at further.
+SIGNS = r"(?i)(?<![a-z0-9])(?:licen[sc]|permission|redistribut|all\W+rights\W+reserved|unlicense|unencumbered|(?:under|identifier)\W+(?:the\W+)?(?:mit|isc|bsd|apache|mpl)|[al]?gpl|mpl\W+2|(?:mit|isc|bsd|apache|expat|mozilla|simplified|new)\W+(?:[23]\W+clause|2\W+0|bsd|public|licen[sc])|[23]\W+clause|cc0|cc\W+by|gnu\W|creative\W+commons)"
+#: What a normalised sentence may have before and after the name of a licence.
+OPENING = r"^(?:(?:this|the) (?:[a-z]+ ){1,3}(?:is|are) )?(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?|^spdx license identifier |^the (?=[a-z0-9 ]{1,20}licen[sc]e$)"
+CLOSING = r"(?<=[0-9]) the license$"
+#: A sentence ends at a line break, or at a full stop, ! or ? before a blank or the end of the text, but not at "v.".
+SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)|\n"
 
 
 def normalised(sentence: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    later = F.regexp_replace(F.lower(sentence), r"(?<=[0-9])\+", " or later")
+    plain = F.btrim(F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(F.regexp_replace(plain, OPENING, ""), CLOSING, "")
+
 
+def _identifier(sentence: Column, sentences: dict[str, list[str]]) -> Column:
+    """The identifier of a normalised sentence, else null."""
+    forms = [(form, name) for name, forms in sentences.items() for form in forms]
+    table = F.map_from_entries(F.array_distinct(F.array(*[F.struct(normalised(F.lit(form)), F.lit(name)) for form, name in forms if "<" not in form])))
+    named = F.lit(None).cast("string")
+    for form, name in forms:
+        if "<" in form:
+            parts = [" ".join(re.findall(r"[^\W_]+", part.lower())) for part in re.split("<.*?>", form)]
+            named = F.when(sentence.rlike("^" + " ?.{1,200} ".join(parts) + "$"), F.lit(name)).otherwise(named)
+    return F.coalesce(F.try_element_at(table, sentence), named)
 
-def sentence_ids(text: Column, sentences: dict[str, tuple[str, ...]] = SENTENCES) -> Column:
+
+def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> Column:
     """The identifiers of the known sentences of a text, in order; null for a null text."""
-    known = [(normalised(F.lit(form)), F.lit(name)) for name, forms in sentences.items() for form in forms]
-    table = F.map_from_arrays(F.array(*[k for k, _ in known]), F.array(*[v for _, v in known]))
-    # Sentences without a word of any known sentence's beginning are not worth normalising.
-    first_words = sorted({form.split()[0].lower() for forms in sentences.values() for form in forms})
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(rf"(?i)^\W*(?:{'|'.join(first_words)})\b"))
-    return F.filter(F.transform(likely, lambda s: F.try_element_at(table, normalised(s))), lambda s: s.isNotNull())
+    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(SIGNS))
+    # As a lambda's argument, a normalised sentence is computed once for all comparisons.
+    return F.array_compact(F.transform(F.transform(likely, normalised), lambda s: _identifier(s, sentences)))
 
 
-def matching_licenses(ids: Column, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> Column:
+def matching_licenses(ids: Column, rules: list[tuple[str, list[str]]] = RULES) -> Column:
     """The licences whose rules the identifiers meet, in the order of the rules, each once."""
     joined = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-    met = [F.when(joined.rlike(" (?:.* )?".join(["", *sequence]) + " "), F.lit(name)) for name, sequence in rules]
+
+    def pattern(sequence: list[str]) -> str:
+        following = [i for i in sequence if not i.startswith("!")]
+        return " (?:.* )?".join(["", *following]) + " " + "".join(f"(?!{i[1:]} )" for i in sequence if i.startswith("!"))
+
+    met = [F.when(joined.rlike(pattern(sequence)), F.lit(name)) for name, sequence in rules]
     return F.array_distinct(F.array_compact(F.array(*met)))
 
 

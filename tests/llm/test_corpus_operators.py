@@ -221,6 +221,13 @@ def test_licenses(spark):
     assert [r["licenses"] for r in licenses.scan(frame).orderBy("doc_id").collect()] == [["MIT"], ["MIT"], ["CC-BY-NC-4.0"], [], [], []]
 
 
+def test_every_known_license_sentence_is_recognised(spark):
+    forms = [(name, re.sub("<.*?>", "Some Name", form)) for name, forms in licenses.SENTENCES.items() for form in forms]
+    forms = [(name, f"SPDX-License-Identifier: {form}" if " " not in form else form) for name, form in forms]
+    found = licenses.scan(spark.createDataFrame(forms, "name string, text string")).collect()
+    assert [(r["text"], r["license_sentences"]) for r in found if r["license_sentences"] != [r["name"]]] == []
+
+
 def test_fingerprints_add_up_and_compare(spark):
     a, b = "One here. Two there.", "Three more.\nFour."
     rows = [(a, b, f"{a}\n{b}", "Two there.\nOne here."), (None, "", "", "")]
