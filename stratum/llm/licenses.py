@@ -33,6 +33,12 @@ OPENING = r"^(?:(?:this|the) (?:[a-z]+ ){1,3}(?:is|are) )?(?:licen[sc]ed|release
 CLOSING = r"(?<=[0-9]) the license$"
 #: A sentence ends at a line break, or at a full stop, ! or ? before a blank or the end of the text, but not at "v.".
 SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)|\n"
+#: In wrapped text it goes on over line breaks, but not over a colon at a line's end or before a numbered list.
+WRAPPED_END = r"(?<!\bv)[.!?]+(?=\s|$)|:(?=[ \t\r]*(?:\n|$)|\s+[0-9]+\.)"
+#: Lines without letters and digits part paragraphs, also between comment marks.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+#: Titles and copyright lines, which end without a full stop.
+LINE_OF_ITS_OWN = r"(?im)^([^\p{L}\p{N}\n]*(?:copyright (?:\(c\)|©|[0-9])|(?:the )?(?:mit|isc) license|all rights reserved)[^\n]*)$"
 
 
 def normalised(sentence: Column) -> Column:
@@ -54,10 +60,20 @@ def _identifier(sentence: Column, sentences: dict[str, list[str]]) -> Column:
 
 
 def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> Column:
-    """The identifiers of the known sentences of a text, in order; null for a null text."""
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(SIGNS))
-    # As a lambda's argument, a normalised sentence is computed once for all comparisons.
-    return F.array_compact(F.transform(F.transform(likely, normalised), lambda s: _identifier(s, sentences)))
+    """The identifiers of the known sentences of a text, in order; null for a null text.
+
+    Each paragraph is read twice: with its lines joined, for wrapped sentences, and line by line,
+    for statements that end without a full stop. What both readings find counts once.
+    """
+
+    def known(paragraph: Column) -> Column:
+        wrapped = F.split(F.regexp_replace(paragraph, LINE_OF_ITS_OWN, "$1."), WRAPPED_END)
+        likely = F.filter(F.array_union(wrapped, F.split(paragraph, SENTENCE_END)), lambda s: s.rlike(SIGNS))
+        # As a lambda's argument, a normalised sentence is computed once for all comparisons.
+        return F.array_distinct(F.array_compact(F.transform(F.transform(likely, normalised), lambda s: _identifier(s, sentences))))
+
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(SIGNS))
+    return F.when(text.rlike(SIGNS), F.flatten(F.transform(paragraphs, known))).when(text.isNotNull(), F.array().cast("array<string>"))
 
 
 def matching_licenses(ids: Column, rules: list[tuple[str, list[str]]] = RULES) -> Column:

@@ -6,6 +6,7 @@ All texts, URLs and credentials here are made up for the tests.
 import base64
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -221,6 +222,31 @@ def test_licenses(spark):
     assert [r["licenses"] for r in licenses.scan(frame).orderBy("doc_id").collect()] == [["MIT"], ["MIT"], ["CC-BY-NC-4.0"], [], [], []]
 
 
+def test_common_licenses_wrapped_and_in_comments(spark):
+    wrap = lambda text, mark="": textwrap.fill(text, 74, initial_indent=mark, subsequent_indent=mark)
+    sentence = lambda name: licenses.SENTENCES[name][0].replace("<program>", "This program").replace("<holder>", "the University")
+    mit = f"MIT License\n\nCopyright (c) 2020 A. Body\n{wrap(sentence('mit-grant'))}\n\n{wrap(sentence('mit-notice') + '.')}\n"
+    clauses = [f"{i}. {sentence(name)}." for i, name in enumerate(("bsd-source", "bsd-binary", "bsd-endorse"), 1)]
+    bsd = lambda n: "\n".join(map(wrap, [sentence("bsd-grant"), *clauses[:n]]))
+    cases = {
+        mit: ["MIT"],
+        "/*\n" + "\n".join(f" * {line}".rstrip() for line in mit.splitlines()) + "\n */": ["MIT"],
+        wrap(sentence("gpl-any-name") + ".", "# "): ["GPL-3.0-or-later"],
+        wrap(sentence("gpl-2-any-name") + ".", "// "): ["GPL-2.0-or-later"],
+        wrap(sentence("lgpl-2.1-any-name") + "."): ["LGPL-2.1-or-later"],
+        wrap(sentence("isc-grant") + "."): ["ISC"],
+        bsd(3): ["BSD-3-Clause"],
+        bsd(2): ["BSD-2-Clause"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "// SPDX-License-Identifier: AGPL-3.0-only\nint x;": ["AGPL-3.0-only"],
+        "This work is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Words.\nAll rights reserved.\nMore": ["all-rights-reserved"],
+        "He drove under the bridge with permission.": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    assert [r["licenses"] for r in licenses.scan(frame).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_every_known_license_sentence_is_recognised(spark):
     forms = [(name, re.sub("<.*?>", "Some Name", form)) for name, forms in licenses.SENTENCES.items() for form in forms]
     forms = [(name, f"SPDX-License-Identifier: {form}" if " " not in form else form) for name, form in forms]
