@@ -4,8 +4,8 @@ A text is the set of its runs of five words. 256 hash functions give a signature
 values; two sets differ in a share of the values that estimates their distance. The first 40
 values are split into 10 chunks of 4. Two signatures that differ in at most 19 of these agree in
 a chunk but for one value at most, so an index of each chunk with each value left out finds all of
-them. At a similarity of 0.75 a pair differs in 10 of the 40 on average, in 20 or more once in
-some thousands.
+them, and many that differ in more. At a similarity of 0.75 a pair differs in 10 of the 40 on
+average, in 20 or more once in some thousands.
 
 Groups of copies would give very many pairs, so the work goes in steps:
 
@@ -156,13 +156,11 @@ def _unconnected(rows: DataFrame) -> DataFrame:
                 if across:
                     near = near[slot[near] != slot[i]]
                 near = near[100 * np.minimum(size[near], size[i]) >= SIMILARITY * np.maximum(size[near], size[i])]
-                equal = values[near, :INDEXED] == values[i, :INDEXED]
-                close = equal.sum(1) > INDEXED // 2
+                equal = values[near] == values[i]
+                close = np.count_nonzero(equal, axis=1) >= VALUES - MOST_DIFFERENT
                 near, equal = near[close], equal[close]
                 # Of the entries that a pair shares, only the first reports it.
-                first = equal[:, np.array(_KEPT)].all(2).argmax(1) == own
-                near = near[first]
-                near = near[(values[near] != values[i]).sum(1) <= MOST_DIFFERENT]
+                near = near[equal[:, np.array(_KEPT)].all(2).argmax(1) == own]
                 near = near[may_be_similar(parity, size, i, near)]
                 found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near]]
             a, b = zip(*found) if found else ((), ())

@@ -103,6 +103,16 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), g, i == g) for i, g in enumerate(group)}
 
 
+def test_pairs_of_an_index_entry_count_by_all_values(spark):
+    a = np.arange(near_duplicates.VALUES, dtype="<u2")
+    b = a.copy()
+    b[4:28] += 1000
+    keys = [near_duplicates.index_keys(v[None])[0] for v in (a, b)]
+    rows = [(int(k), i, i, 100, v.tobytes(), bytes(128)) for i, v in enumerate((a, b)) for k in np.intersect1d(*keys)]
+    frame = spark.createDataFrame(rows, "entry long, node long, component long, n_shingles long, signature binary, parity binary")
+    assert [tuple(r) for r in near_duplicates._unconnected(frame).collect()] == [(0, 1)]
+
+
 def test_shared_passages_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
