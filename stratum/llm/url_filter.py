@@ -3,7 +3,8 @@
 Two variable-order Markov models learn which characters follow which in accepted and in rejected
 URLs. Each order leans on the next shorter one by how many different characters it has seen
 (Witten-Bell smoothing). A URL's score is the mean log-likelihood difference of its characters;
-it is blocked above a cut that nearly all held-back accepted URLs stay below.
+it is blocked above a cut that nearly all held-back accepted URLs stay below. The model reads all
+that follows ://, with query and fragment; rules look at host and path.
 
 Everything is joins and sums of Spark. The characters of a URL are counted once per distinct
 address, and model tables have one row per distinct character sequence.
@@ -37,6 +38,11 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def after_host(url: Column) -> Column:
+    """Path, query and fragment."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+
+
 def matching_rule(rules: dict[str, str]) -> Column:
     """The longest rule that fits the columns host and path, else null."""
     out = F.lit(None).cast("string")
@@ -93,7 +99,7 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, rejected_words: tuple
     Without examples of rejected URLs the model blocks nothing.
     """
     pages = pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))}).withColumn("rule", matching_rule(rules))
-    address = F.concat("host", "path")
+    address = F.concat("host", after_host(F.col("url")))
     rejected = F.col("host").rlike("|".join(rejected_words))
     held = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     known = pages.select(address.alias("address"), "rule", rejected.alias("is_rejected")).groupBy("address", "is_rejected")

@@ -175,6 +175,13 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_url_model_reads_queries(spark):
+    urls = [f"https://casino{i}.test/?jackpot=win{i}" for i in range(40)] + [f"https://news{i}.test/?page={i}" for i in range(40)]
+    urls += ["https://plain.test/a?page=2", "https://plain.test/a?jackpot=win2"]
+    scores = {r["url"]: r["score"] for r in url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), {}).collect()}
+    assert scores[urls[-1]] > 0 > scores[urls[-2]]
+
+
 def test_secrets_are_found_and_redacted(spark):
     rng = random.Random(7)
     rows = []
