@@ -1,8 +1,8 @@
 """Session settings and a shared scratch area for jobs that write.
 
 Jobs that land files (bronze, quarantine, silver, gold, checkpoints) write below one
-root. On a cluster that root is the shared folder named by ``spark.checkpoint.dir``;
-only when the session leaves it unset (local runs and tests) do we make one.
+root. On a cluster that root is the shared folder named by ``spark.checkpoint.dir``, or, where
+that is unset, a folder of the warehouse. A local session without the setting gets a temporary one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+#: Where this module remembers the shared root of a session that names none.
+ROOT_SETTING = "stratum.shared.root"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stratum") -> SparkSession:
     """A session for local runs: UI off, UTC, adaptive execution.
@@ -53,12 +56,14 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; set to a fresh local folder only when unset.
+    ``spark.checkpoint.dir`` cannot be set in a running session, so where it is unset the
+    folder that was chosen is kept under ``ROOT_SETTING``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(ROOT_SETTING, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="stratum-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+        root = tempfile.mkdtemp(prefix="stratum-") if local else f"{spark.conf.get('spark.sql.warehouse.dir')}/_stratum"
+        spark.conf.set(ROOT_SETTING, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

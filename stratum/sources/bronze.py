@@ -90,6 +90,20 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
 
 
+def whole_json(text: Column, kind: str) -> Column:
+    """``text`` parsed as one JSON value of type ``kind``; null when it is not exactly that.
+
+    Spark's JSON reader stops after the first value. A closing value that the text cannot
+    hold, its own hash, is put after it here: where that is not found in second place, the
+    text ended early, went on, or held several values.
+    """
+    mark = F.xxhash64(text)
+    inner, last = ("variant", mark.cast("string")) if kind == "variant" else (kind, F.concat(F.lit("["), mark.cast("string"), F.lit("]")))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), last, F.lit("]")), f"array<{inner}>", STRICT_JSON)
+    end = F.get(both, F.lit(1)) if kind == "variant" else F.get(F.get(both, F.lit(1)), F.lit(0))
+    return F.when(F.try_variant_get(end, "$", "bigint") == mark, F.get(both, F.lit(0)))
+
+
 def bronze_units(files: DataFrame) -> DataFrame:
     """One row per record or quarantined unit.
 
@@ -108,7 +122,7 @@ def bronze_units(files: DataFrame) -> DataFrame:
         *extra,
         "content",
         "layout",
-        F.when(is_array, F.from_json(content, "array<variant>", STRICT_JSON)).alias("_arr"),
+        F.when(is_array, whole_json(content, "array<variant>")).alias("_arr"),
         F.when(
             ~is_array,
             F.transform(
@@ -121,7 +135,7 @@ def bronze_units(files: DataFrame) -> DataFrame:
         "content",
         "layout",
         "_arr",
-        F.transform("_lines", lambda line: F.struct(line.alias("line"), F.call_function("try_parse_json", line).alias("v"))).alias("_parsed"),
+        F.transform("_lines", lambda line: F.struct(line.alias("line"), whole_json(line, "variant").alias("v"))).alias("_parsed"),
     )
     array_units = F.transform(
         "_arr",

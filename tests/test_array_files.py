@@ -18,3 +18,15 @@ def test_only_standard_json_is_read(spark):
     files = spark.createDataFrame([(str(i), "array", t) for i, t in enumerate(texts)], "file_path string, layout string, content string")
     kinds = dict(bronze.bronze_units(files).select("file_path", "kind").collect())
     assert kinds == {"0": "unparseable_file", "1": "unparseable_file", "2": "unparseable_file", "3": "record"}
+
+
+def test_nothing_after_the_first_value_is_lost(spark):
+    whole, broken = '[{"id":"a"}]', ['[{"id":"a"}][{"id":"b"}]', '[{"id":"a"}] junk', '[{"id":"a"}]]', '[{"id":"a"}],[{"id":"b"}]', '{"id":"a"}']
+    lines = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', '{"id":"a"}}', '{"id":"a"},{"id":"b"}', '{"id":"a"}']
+    rows = [(str(i), "array", t) for i, t in enumerate([whole, *broken])] + [("lines", "lines", "\n".join(lines))]
+    files = spark.createDataFrame(rows, "file_path string, layout string, content string")
+    units = {(r["file_path"], r["position"]): (r["kind"], r["raw"]) for r in bronze.bronze_units(files).collect()}
+    assert units.pop(("0", 1)) == ("record", None) and units.pop(("lines", 5)) == ("record", None)
+    assert units == {(str(i), None): ("unparseable_file", t) for i, t in enumerate(broken, 1)} | {
+        ("lines", i): ("unparseable_line", t) for i, t in enumerate(lines[:4], 1)
+    }
