@@ -8,11 +8,10 @@ and each micro-batch is handled in ``foreachBatch``:
 3. keep one row per paper key (highest version, then latest position in the file);
 4. write the rows as partition ``batch_id=<n>`` of the silver table.
 
-Silver is an append-only Parquet table partitioned by ``batch_id``; its *current* view
-keeps each key's row from the highest batch. Because an upsert replaces whole rows and
-never deletes, that view equals merging the batches one after another, while a write
-costs one batch instead of a rewrite of the table. Every write replaces only its own
-partition (dynamic partition overwrite), so a replayed micro-batch leaves silver as it
+Silver keeps every batch's rows in an append-only Parquet table partitioned by ``batch_id``.
+Each key's row from the highest batch is also kept in a bucketed table of current rows, which
+readers and trends use, with the history of earlier states beside it (see ``current``). Every
+write replaces only its own partition or version, so a replayed micro-batch leaves silver as it
 was. The checkpoint records which files were read; a restart reads only new files.
 
 The source hands over files oldest first. Each file is its own batch: its number
@@ -34,10 +33,11 @@ from pyspark.sql import types as T
 from stratum.operators import marts
 from stratum.operators import quality as q
 from stratum.operators.normalize import key_dedup, silver_normalize, valid_key, with_version
-from stratum.schemas import RECORD_SCHEMA, SILVER_COLUMNS, TRENDS_COLUMNS
+from stratum.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS, TRENDS_COLUMNS
 from stratum.session import path_exists
 from stratum.sources import bronze
 from stratum.sources.tables import AUDIT_SCHEMA, create_database, observed_write, same_location, table_location
+from stratum.streaming.current import CurrentRows
 
 SILVER_SCHEMA = T.StructType(
     list(RECORD_SCHEMA.fields)
@@ -64,6 +64,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.silver = f"{self.root}/silver/papers_silver"
         self.quarantine = f"{self.root}/rejected/silver"
+        self.current = f"{self.root}/silver/current"
         self.files = f"{self.root}/silver/_files"
         self.audit = f"{self.root}/audit"
         self.trends = f"{self.root}/gold/category_trends_versions"
@@ -118,22 +119,8 @@ def bronze_file_stream(spark: SparkSession, landing: str, files_per_trigger: int
     )
 
 
-def current_silver(
-    spark: SparkSession, lake: Lake, before_batch: int | None = None, keys: DataFrame | None = None
-) -> DataFrame:
-    """Silver's current rows: each key's row from its highest batch (optionally before a batch).
-
-    The top-1 window lets Spark keep one row per key and partition before the shuffle.
-    With ``keys``, rows are first cut to those keys (a semi join, broadcast when the
-    key set is small), so only matching rows reach the shuffle.
-    """
-    rows = spark.read.schema(SILVER_SCHEMA).parquet(lake.silver)
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < before_batch)
-    if keys is not None:
-        rows = rows.join(keys, "paper_id", "left_semi")
-    w = Window.partitionBy("paper_id").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").select(*SILVER_COLUMNS)
+def current_rows(spark: SparkSession, lake: Lake) -> CurrentRows:
+    return CurrentRows(spark, lake.current, SILVER_SCHEMA)
 
 
 # ---- one micro-batch ----------------------------------------------------------------------
@@ -207,26 +194,14 @@ def creating_batch(spark: SparkSession, lake: Lake, batch_id: int) -> int:
     return batch_id
 
 
-def update_trends(spark: SparkSession, lake: Lake, silver_rows: DataFrame, first_batch: int, epoch: int) -> None:
-    """Move counts for the keys of this batch: -1 in their old group, +1 in the new one.
+def update_trends(spark: SparkSession, lake: Lake, changes: DataFrame, epoch: int) -> None:
+    """Move counts for the rows that a micro-batch changed: -1 in their old group, +1 in the new one.
 
-    Old rows come from silver as it stood before this batch, so a replay computes the
-    same delta. The trends table is small (one row per month and category) and each
+    The changes are taken against silver as it stood before the micro-batch, so a replay gives the
+    same ones. The trends table is small (one row per month and category) and each
     batch writes a new version of it.
     """
-    w = Window.partitionBy("paper_id").orderBy(F.col("batch_id").desc())
-    latest = silver_rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-    keys = latest.select("paper_id")
-    if has_data(spark, lake.silver, "batch_id="):
-        old = current_silver(spark, lake, before_batch=first_batch, keys=keys)
-    else:
-        old = spark.createDataFrame([], SILVER_SCHEMA)
-    delta = (
-        marts.category_not_null(old).select("year_month", "primary_category", F.lit(-1).alias("d"))
-        .unionByName(marts.category_not_null(latest).select("year_month", "primary_category", F.lit(1).alias("d")))
-        .groupBy("year_month", "primary_category")
-        .agg(F.sum("d").alias("d"))
-    )
+    delta = marts.category_not_null(changes).groupBy("year_month", "primary_category").agg(F.sum("step").alias("d"))
     if has_data(spark, lake.trends, "version="):
         previous = spark.read.schema(TRENDS_SCHEMA).parquet(lake.trends).where(F.col("version") < epoch)
     else:
@@ -250,6 +225,7 @@ def update_trends(spark: SparkSession, lake: Lake, silver_rows: DataFrame, first
 
 def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
     """The foreachBatch function: number files, quarantine, dedup, write partitions, audit, refresh."""
+    current = current_rows(spark, lake)
 
     def write(batch: DataFrame, epoch: int) -> None:
         files = bronze.spread_files(number_files(spark, lake, batch, epoch)).persist()
@@ -259,8 +235,9 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
         quarantine.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
+        changes, states = current.upsert(silver_rows, epoch)
         if trends and numbers:
-            update_trends(spark, lake, silver_rows, numbers[0], epoch)
+            update_trends(spark, lake, changes, epoch)
         written = dict(silver_rows.groupBy("batch_id").count().collect())
         # Rebalanced on batch_id: few files per batch partition, large batches still split.
         silver_rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(lake.silver)
@@ -274,7 +251,7 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
             audit_entries(spark, lake, f"silver-{epoch}", entries)
         per_file.coalesce(1).write.mode("overwrite").partitionBy("epoch").parquet(lake.files)
         refresh_catalog(spark, lake, [n for n in numbers if written.get(n, 0)])
-        for df in (per_file, silver_rows, units, files):
+        for df in (states, per_file, silver_rows, units, files):
             df.unpersist()
 
     return write
@@ -335,7 +312,19 @@ def run_bronze_to_silver(
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    return current_silver(spark, lake)
+    """One current row for each paper."""
+    return current_rows(spark, lake).read()
+
+
+def read_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every state that a paper has had in silver, from the batch that brought it to the one that ended it."""
+    return current_rows(spark, lake).history()
+
+
+def silver_at(spark: SparkSession, lake: Lake, batch_id: int) -> DataFrame:
+    """The papers and record columns of silver as it stood after a batch."""
+    held = (F.col("valid_from") <= batch_id) & (F.col("valid_to").isNull() | (F.col("valid_to") > batch_id))
+    return read_history(spark, lake).where(held).select("paper_id", *RECORD_COLUMNS)
 
 
 def read_trends(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -426,15 +415,15 @@ def publish_gold(spark: SparkSession, lake: Lake) -> dict[str, int]:
 def compact_silver(spark: SparkSession, lake: Lake, target: Lake) -> int:
     """Write silver's current rows to ``target`` and bind the silver name there.
 
-    Silver keeps every batch's rows, so reads filter superseded versions. Compaction
+    Silver keeps every batch's rows, also superseded ones. Compaction
     writes only the current row per key, still partitioned by the batch that last
     wrote it, to a new location; nothing at the old location is removed, and readers
     move over when the name is rebound. The log of files, the latest trends and the audit
     move along, so a stream continues at the new location with its existing checkpoint:
     batch numbers and trends go on where they were.
     """
-    current = current_silver(spark, lake)
-    rows = observed_write(current, target.silver, mode="overwrite", partition_by=["batch_id"])
+    rows = observed_write(read_silver(spark, lake), target.silver, mode="overwrite", partition_by=["batch_id"])
+    current_rows(spark, lake).copy_to(current_rows(spark, target))
     created = spark.read.schema("batch_id int").parquet(f"{lake.silver}/_created")
     created.write.mode("overwrite").parquet(f"{target.silver}/_created")
     files = spark.read.schema(FILE_LOG_SCHEMA + ", epoch bigint").parquet(lake.files)
