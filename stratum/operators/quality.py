@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import list_blank, string_blank, valid_date
 from stratum.schemas import DEFAULT_MAX_REJECTION_RATE, REQUIRED_FIELDS
+from stratum.session import fresh_dir
 
 REASON = "_rejection_reason"
 MISSING_PREFIX = "missing_fields:"
@@ -69,21 +70,39 @@ def first_seen(
     )
 
 
+def repeated_ids(df: DataFrame, batch_keys: Sequence[str] = (), order_cols: Sequence[str] = ("seq",), id_col: str = "id") -> DataFrame:
+    """First order keys of the ids that a batch has more than once, written to the shared folder.
+
+    Only narrow rows are grouped. Since the result is a table of known size, Spark sends it to the
+    full rows where it is small, and these stay where they are.
+    """
+    order = _order_key(order_cols)
+    valid = df.where(field_and_date_reason().isNull())
+    firsts = valid.groupBy(*batch_keys, id_col).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    path = fresh_dir(df.sparkSession, "repeated")
+    repeated = firsts.where(F.col("_rows") > 1).drop("_rows")
+    repeated.write.parquet(path)
+    return df.sparkSession.read.schema(repeated.schema).parquet(path)
+
+
 def tag_rejections(
     df: DataFrame,
     batch_keys: Sequence[str] = (),
     order_cols: Sequence[str] = ("seq",),
     id_col: str = "id",
     pre: Column | None = None,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_rejection_reason`` (null when clean) and ``is_clean``; all columns kept.
 
     Rules, first failure wins: blank required fields, invalid date, and an id already
     claimed earlier in the batch by a row that passed the first two rules. ``pre`` may
-    give the first two rules' outcome when it was computed earlier.
+    give the first two rules' outcome when it was computed earlier, and ``firsts`` the first
+    order keys of at least all repeated ids (see ``repeated_ids``).
     """
     pre = pre if pre is not None else field_and_date_reason()
-    firsts = first_seen(df, batch_keys, order_cols, id_col, pre)
+    if firsts is None:
+        firsts = first_seen(df, batch_keys, order_cols, id_col, pre)
     order = _order_key(order_cols)
     joined = df.withColumn("_pre", pre).join(firsts, on=[*batch_keys, id_col], how="left")
     reason = F.coalesce(F.col("_pre"), F.when(order > F.col("_first"), F.lit(DUPLICATE)))

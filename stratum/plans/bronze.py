@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import extract_id, strip_version
+from stratum.schemas import RECORD_COLUMNS
 from stratum.session import apply_job_conf, fresh_dir, read_table
 from stratum.sources import bronze
 from stratum.sources.tables import observed_write
@@ -48,6 +49,41 @@ def silver_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_quarantine(spark, invalid_key_rows(records), "invalid_id")
 
 
+#: What each JSON type of a field is called in the profile, by the start of its Spark name.
+FIELD_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
+
+def field_profile(files: DataFrame) -> DataFrame:
+    """The fields and types that records carry, counted before wrongly typed records are set aside.
+
+    ``files``: file_path, modified_at, layout, content. A record without one of the seven record
+    columns counts as 'absent' there. Counts and first and last files are combined before the
+    shuffle, so it holds a few rows per task.
+    """
+    records = bronze.parsed_units(files).where(F.schema_of_variant("rec").startswith("OBJECT"))
+    fields = records.select("file_path", "modified_at", F.variant_get("rec", "$", "map<string, variant>").alias("fields"))
+    kind = F.schema_of_variant("value")
+    named = F.coalesce(*[F.when(kind.startswith(k), F.lit(v)) for k, v in FIELD_TYPES.items()], F.lit("number"))
+    present = fields.select("file_path", "modified_at", F.explode("fields").alias("field", "value")).withColumn("type", named)
+    lacking = F.array_except(F.array(*map(F.lit, RECORD_COLUMNS)), F.map_keys("fields"))
+    absent = fields.select("file_path", "modified_at", F.explode(lacking).alias("field"), F.lit("absent").alias("type"))
+    landed = F.struct("modified_at", "file_path")
+    return (
+        present.drop("value").unionByName(absent)
+        .groupBy("field", "type")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min(landed)["file_path"].alias("first_file"),
+            F.max(landed)["file_path"].alias("last_file"),
+        )
+    )
+
+
+def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields landed records really carry, and in which files each type was first and last seen."""
+    return field_profile(landed_files(spark, data_dir).select("file_path", "modified_at", "layout", "content"))
+
+
 def bronze_repeat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that landed in two or more files, with their first and last file by landing time."""
     files = landed_files(spark, data_dir).select("file_path", "layout", "content", "modified_at")

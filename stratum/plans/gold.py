@@ -148,8 +148,11 @@ def merge_into_silver(spark: SparkSession, data_dir: str, batch_id: int = 1000)
     source = key_dedup(clean_normalized(spark, data_dir), arrival_cols=["seq"]).withColumn(
         "batch_id", F.lit(batch_id).cast("int")
     )
-    merged = merge_ops.merge_upsert(target, source.select(*SILVER_COLUMNS), key="paper_id")
-    path = f"{fresh_dir(spark, 'silver')}/papers_silver"
+    root = fresh_dir(spark, "silver")
+    source.select(*SILVER_COLUMNS).write.parquet(f"{root}/source")  # the merge needs its keys and its rows
+    source = spark.read.schema(target.select(*SILVER_COLUMNS).schema).parquet(f"{root}/source")
+    merged = merge_ops.merge_upsert(target, source, key="paper_id")
+    path = f"{root}/papers_silver"
     tables.observed_write(merged, path, partition_by=["batch_id"])
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 

@@ -109,8 +109,12 @@ def rejection_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry once, unchanged, with its rejection reason and a clean flag."""
-    return tagged_entries(spark, data_dir)
+    """Every entry once, unchanged, with its rejection reason and a clean flag.
+
+    Full rows meet only the ids that occur more than once.
+    """
+    rows = entries(spark, data_dir)
+    return q.tag_rejections(rows, firsts=q.repeated_ids(rows))
 
 
 def first_seen_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def whole_json(text: Column, kind: str) -> Column:
     return F.when(F.try_variant_get(end, "$", "bigint") == mark, F.get(both, F.lit(0)))
 
 
-def bronze_units(files: DataFrame) -> DataFrame:
-    """One row per record or quarantined unit.
+def parsed_units(files: DataFrame) -> DataFrame:
+    """One row per record or unparseable unit, before the records' fields are checked.
 
     Columns: the file's own columns except ``content`` and ``layout``, then
     ``position``, ``kind`` ('record' or a quarantine reason), ``raw`` and ``rec`` (the
@@ -169,7 +169,13 @@ def bronze_units(files: DataFrame) -> DataFrame:
         .otherwise(line_units)
         .cast(f"array<{unit_type}>")
     )
-    exploded = staged.select(*extra, F.explode(units).alias("_u")).select(*extra, "_u.*")
+    return staged.select(*extra, F.explode(units).alias("_u")).select(*extra, "_u.*")
+
+
+def bronze_units(files: DataFrame) -> DataFrame:
+    """One row per record or quarantined unit: ``parsed_units`` with wrongly typed records set aside."""
+    exploded = parsed_units(files)
+    extra = [c for c in exploded.columns if c not in ("position", "kind", "raw", "rec")]
     checked = exploded.withColumn("_ok", F.when(F.col("kind") == "record", _record_ok()))
     wrong = F.col("_ok") == F.lit(False)
     return checked.select(

@@ -30,3 +30,8 @@ def test_trends_combine_map_side(spark):
 def test_quality_tagging_uses_hash_aggregation(spark):
     plan = _plan(records.rejection_reason(spark, data_dir("sf0.01")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_splitting_a_batch_leaves_full_rows_where_they_are(spark):
+    plan = _plan(records.quality_split(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
