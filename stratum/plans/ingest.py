@@ -25,41 +25,63 @@ ENTRY_COLUMNS = [
 ]
 BATCH_ORDER = ["submitted_ts", "seq"]
 
-# Largest number of runs one job turns into broadcast window rows.
-MAX_RUNS = 100_000
-
 
 def _cap(max_results) -> int | None:
     return int(max_results) if max_results else None
 
 
+def cut_windows(matched: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each run's minutes: ``low`` to before ``high``, where a capped run ends with the minute that fills it.
+
+    Found by counts per phrase and minute, before any row is joined. Runs look up the rows before
+    their window among the running totals, and then the minute in which the total reaches their cap.
+    """
+    lo, hi = ex.window_bounds(F.col("window_start"), F.col("window_end"))
+    runs = windows.withColumn("low", lo).withColumn("high", hi).where(F.col("low") < F.col("high"))
+    by_minute = Window.partitionBy("phrase").orderBy("minute")
+    totals = (
+        matched.groupBy("phrase", F.date_trunc("minute", "submitted_ts").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("phrase", "minute", F.sum("_rows").over(by_minute).alias("total"))
+    )
+    capped = runs.where(F.col("cap").isNotNull()).select("phrase", "run_id", "cap", F.col("low").alias("minute"))
+    before = Window.partitionBy("phrase").orderBy("minute", F.col("run_id").isNull())  # runs first within a minute
+    reached = (
+        totals.unionByName(capped, allowMissingColumns=True)
+        .withColumn("_before", F.last("total", ignorenulls=True).over(before))
+        .withColumn("total", F.coalesce("total", F.coalesce("_before", F.lit(0)) + F.col("cap")))
+    )
+    after = Window.partitionBy("phrase").orderBy("total", F.col("run_id").isNull()).rowsBetween(0, Window.unboundedFollowing)
+    full = F.first(F.when(F.col("run_id").isNull(), F.col("minute")), ignorenulls=True).over(after)
+    ends = reached.withColumn("_full", full).where(F.col("run_id").isNotNull()).select("run_id", "_full")
+    last = F.coalesce(F.col("_full") + F.expr("INTERVAL 1 MINUTE"), F.col("high"))
+    return runs.join(ends, "run_id", "left").withColumn("high", F.least("high", last)).select("run_id", "phrase", "cap", "low", "high")
+
+
 def select_matched_batches(matched: DataFrame, windows: DataFrame) -> DataFrame:
     """Each run's batch from rows already tagged with the phrase they match.
 
-    ``windows`` has run_id, phrase (normalized), window_start, window_end, cap. It comes
-    from the fixed-size run table, is size-checked and broadcast; rows join the runs of
-    their phrase inside the runs' windows. A cap keeps the top rows per run by
-    (submitted_ts, seq); the literal largest cap lets Spark cut each partition before
-    the shuffle.
+    ``windows`` has run_id, phrase (normalized), window_start, window_end, cap. Rows join the runs
+    of their phrase and day, so few are joined that a run does not take. A cap keeps the top rows
+    per run by (submitted_ts, seq); the literal largest cap lets Spark cut each partition before
+    the shuffle. A window that starts in a later minute than it ends selects nothing.
     """
-    caps = [r["cap"] for r in windows.select("cap").collect() if r["cap"]]
-    if windows.count() > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs")
-    lo, hi = ex.window_bounds(F.col("w.window_start"), F.col("w.window_end"))
-    joined = matched.alias("e").join(
-        F.broadcast(windows.alias("w")),
-        (F.col("e.phrase") == F.col("w.phrase"))
-        & (F.col("e.submitted_ts") >= lo)
-        & (F.col("e.submitted_ts") < hi),
-    ).select("w.run_id", "w.cap", "e.*")
+    most = windows.agg(F.max("cap")).first()[0]
+    days = F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("_day")
+    cut = cut_windows(matched, windows).select("run_id", F.col("phrase").alias("_phrase"), "cap", "low", "high", days)
+    joined = matched.withColumn("_on", F.to_date("submitted_ts")).join(
+        cut,
+        (F.col("phrase") == F.col("_phrase")) & (F.col("_on") == F.col("_day"))
+        & (F.col("submitted_ts") >= F.col("low")) & (F.col("submitted_ts") < F.col("high")),
+    ).select("run_id", "cap", *matched.columns)
     uncapped = joined.where(F.col("cap").isNull())
-    if not caps:
+    if not most:
         return uncapped.drop("cap")
     w = Window.partitionBy("run_id").orderBy(*BATCH_ORDER)
     capped = (
         joined.where(F.col("cap").isNotNull())
         .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= max(caps))
+        .where(F.col("_rank") <= most)
         .where(F.col("_rank") <= F.col("cap"))
         .drop("_rank")
     )

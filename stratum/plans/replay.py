@@ -1,23 +1,15 @@
 """Replaying every load of the run table in order, one cursor per search phrase.
 
-A run without an explicit start reads from its phrase's cursor, and the cursor it
-leaves depends on what that batch held, so the runs of one phrase form a chain that
-cannot be cut into independent pieces. Runs with an explicit start (backfills) do not
-depend on the cursor; they only push it forward.
-
-The job therefore has two parts:
-
-1. Runs with an explicit start are selected, checked and gated as ordinary Spark work
-   (a broadcast window join plus per-run aggregates), all at once.
-2. The chained runs of each phrase are cut into segments of consecutive runs, walked
-   in parallel (one task per segment) over that segment's time range of the phrase's
-   entries, sorted by (submitted_ts, seq) and reduced beforehand to the few columns
-   the walk needs (all rules are evaluated by Spark first). A segment starts a few runs
-   early from a guessed cursor; it is accepted once its cursor meets the exact cursor
-   of the previous segment, and re-walked from the exact cursor otherwise (spans of
-   re-walked segments double, so backlogs cost few passes). A task keeps only rows from
-   the cursor's minute onward; since the cursor never moves back, memory holds at most
-   one load window, and a phrase holding most entries still spreads over many tasks.
+A run without an explicit start reads from its phrase's cursor, and the cursor it leaves depends
+on what that batch held, so the runs of one phrase form a chain. Only the cursor has to go through
+it one run after the other; rows do not:
+
+1. Spark finds, for every row, the minute in which its id was valid before. A row is a repeat in
+   each window that reaches back to that minute.
+2. Per phrase and minute the first rows are kept, as many as the largest capped load takes, and
+   all rows are summed up by that earlier minute. A hot minute or id thus costs a few rows.
+3. The cursor is carried over these few rows (``replay_walk``), which gives each run's window.
+4. With all windows known, ordinary Spark joins select each run's rows and check them.
 
 Every selected row comes out with its run and reason, so quarantine, bronze, the
 cursor log and the reports below are all ordinary Spark jobs over that output.
@@ -35,12 +27,12 @@ from stratum.functions import format_instant, normalize_phrase, parse_instant
 from stratum.operators import quality as q
 from stratum.plans import cursor as cur
 from stratum.plans import ingest, replay_walk
-from stratum.plans.replay_walk import OUTPUT_SCHEMA, micros, walk_runs
+from stratum.plans.replay_walk import NEVER, OUTPUT_SCHEMA, carry_cursors, micros
 from stratum.schemas import DEFAULT_CURSOR, DEFAULT_MAX_REJECTION_RATE
 from stratum.session import apply_job_conf, fresh_dir, read_table, spread
 from stratum.sources import sinks
 
-# The walk travels to Python workers by value.
+# The carrying function travels to Python workers by value.
 cloudpickle.register_pickle_by_value(replay_walk)
 RUN_COLUMNS = [
     "run_id", "phrase", "window_start", "window_end", "selected", "clean_count", "rejected_count", "gate_passed",
@@ -84,8 +76,6 @@ def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
     fixed_rows = tagged.select("run_id", "phrase", "seq", F.col(q.REASON).alias("reason"))
 
     rows = plan.withColumn("end", F.unix_micros("logical_date")).orderBy("logical_date", "run_id").collect()
-    if len(rows) > ingest.MAX_RUNS:
-        raise ValueError(f"{len(rows)} runs exceed the limit of {ingest.MAX_RUNS}")
     by_phrase: dict[str, list[dict]] = {}
     for r in rows:
         item = {
@@ -95,165 +85,76 @@ def run_plan(spark: SparkSession, runs: DataFrame, compact: DataFrame):
         if item["fixed"]:
             v = verdicts[r["run_id"]]
             item.update(
-                start=micros(r["start"]), selected=v["total_input"], clean=v["clean_count"],
-                rejected=v["rejected_count"], passed=v["passed"],
-                high_water=micros(v["high_water"]) if v["high_water"] is not None else None,
+                selected=v["total_input"], clean=v["clean_count"], passed=v["passed"],
+                high_water=micros(v["high_water"]) if v["high_water"] is not None else NEVER,
             )
         by_phrase.setdefault(r["phrase"], []).append(item)
     return by_phrase, fixed_rows
 
 
-# Entries a walked segment should hold, the fewest runs a segment may hold, and the
-# runs walked ahead of a segment to meet the previous segment's exact cursor.
-SEGMENT_ROWS = 2_000_000
-SEGMENT_RUNS = 64
-WARMUP_RUNS = 24
-
-_ROW_FIELDS = [
-    ("window_start", "timestamp"), ("window_end", "timestamp"), ("selected", "bigint"),
-    ("clean_count", "bigint"), ("rejected_count", "bigint"), ("gate_passed", "boolean"),
-    ("cursor_before", "timestamp"), ("cursor_after", "timestamp"),
-]
-
-
-def first_segments(by_phrase: dict, default_micros: int, rows_by_phrase: dict | None = None) -> dict:
-    """Cut each phrase's ordered runs into segments walked in parallel.
+def minute_rows(compact: DataFrame, most: int) -> DataFrame:
+    """What a cursor needs to know of each phrase's rows, by minute.
 
-    A phrase gets one segment per SEGMENT_ROWS of its entries (at least one, and no
-    segment under SEGMENT_RUNS runs), so small phrases are walked exactly in one go.
-    A segment owns runs [first, last) and starts walking WARMUP_RUNS earlier from a
-    guessed cursor (the previous window's end minute); the first segment starts
-    exactly, from the default cursor.
+    ``place`` 1 to ``most``: the first rows of the minute, one by one. Place 0: sums over all rows of
+    the minute that share ``before``, the minute in which their id was valid before. Rows that no
+    load takes have their own minute there. Times are microseconds.
     """
-    segments = {}
-    for phrase, runs in by_phrase.items():
-        rows = (rows_by_phrase or {}).get(phrase, 0)
-        count = max(1, min(-(-rows // SEGMENT_ROWS), -(-len(runs) // SEGMENT_RUNS)))
-        size = max(1, -(-len(runs) // count))
-        for j, first in enumerate(range(0, len(runs), size)):
-            last = min(len(runs), first + size)
-            warm = max(0, first - WARMUP_RUNS)
-            start = default_micros if warm == 0 else (runs[warm - 1]["end"] // replay_walk.MINUTE) * replay_walk.MINUTE
-            segments[f"{phrase}\u0001{j}\u00010"] = {
-                "phrase": phrase, "index": j, "runs": runs[warm:last], "owned": first - warm,
-                "start": start, "exact": warm == 0,
-            }
-    return segments
-
-
-def walk_pass(spark: SparkSession, walk_input: DataFrame, segments: dict) -> DataFrame:
-    """Walk the given segments, each over the rows of its own time range."""
-    bounds = []
-    for key, seg in segments.items():
-        lo = (seg["start"] // replay_walk.MINUTE) * replay_walk.MINUTE
-        ends = [r["end"] for r in seg["runs"]] or [seg["start"]]
-        hi = (max(ends) // replay_walk.MINUTE) * replay_walk.MINUTE + replay_walk.MINUTE
-        bounds.append((key, seg["phrase"], lo, hi))
-    table = spark.createDataFrame(bounds, "segment string, s_phrase string, lo bigint, hi bigint")
-    rows = walk_input.join(
-        F.broadcast(table),
-        (F.col("phrase") == F.col("s_phrase")) & (F.col("ts") >= F.col("lo")) & (F.col("ts") < F.col("hi")),
-    ).drop("s_phrase", "lo", "hi")
-    markers = table.select(
-        "segment", F.col("s_phrase").alias("phrase"), F.lit(-(2**62)).cast("bigint").alias("ts"),
-        F.lit(-1).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("string").alias("pre"), F.lit(0).cast("bigint").alias("pub"),
-        F.lit(False).alias("pub_ok"), F.lit(True).alias("sentinel"),
+    rows = compact.withColumn("minute", F.unix_micros(F.date_trunc("minute", "submitted_ts")))
+    order = F.struct("submitted_ts", "seq", "published_ts")
+    firsts = rows.where(F.col("pre").isNull()).groupBy("phrase", "id", "minute").agg(F.min(order).alias("_first"))
+    earlier = F.lag("minute", 1, NEVER).over(Window.partitionBy("phrase", "id").orderBy("minute"))
+    firsts = firsts.select("phrase", F.col("_first.seq").alias("seq"), earlier.alias("before"), F.unix_micros("_first.published_ts").alias("published"))
+    each = rows.select("phrase", "seq", "minute", "submitted_ts").join(firsts, ["phrase", "seq"], "left").select(
+        "phrase", "minute", "submitted_ts", "seq",
+        F.coalesce("before", "minute").alias("before"), F.coalesce("published", F.lit(NEVER)).alias("published"),
     )
-    stream = (
-        rows.unionByName(markers)
-        .repartition(max(1, min(len(segments), 512)), "segment")
-        .sortWithinPartitions("segment", "ts", "seq")
+    place = F.row_number().over(Window.partitionBy("phrase", "minute").orderBy("submitted_ts", "seq"))
+    single = each.withColumn("place", place).where(F.col("place") <= most).select(
+        "phrase", "minute", "place", F.lit(1).cast("bigint").alias("rows"), "before", "published"
     )
-    return stream.mapInPandas(walk_runs(segments), OUTPUT_SCHEMA)
+    sums = each.groupBy("phrase", "minute", "before").agg(F.count(F.lit(1)).alias("rows"), F.max("published").alias("published"))
+    return single.unionByName(sums.withColumn("place", F.lit(0)))
 
 
-def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, default: str = DEFAULT_CURSOR) -> DataFrame:
+def replay(spark: SparkSession, entries: DataFrame, runs: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
     """Run reports (kind 'run') and selected rows with reasons (kind 'row') of a full replay.
 
-    Segments of each phrase's chain are walked in parallel from guessed cursors. A
-    segment is accepted when, in its warm-up runs, its cursor meets the exact cursor
-    of the previous segment at some run: from there the walk is the same as the exact
-    one, since its state is fully set by the cursor. A segment that never meets it is
-    walked again from the exact cursor, so the result is exact in every case.
+    ``cursors``: where each phrase starts (see ``committed_cursors``); by default all start at the
+    default cursor.
     """
     phrases = sorted(
         {r["phrase"] for r in runs.select(normalize_phrase("phrase").alias("phrase")).distinct().collect() if r["phrase"]}
     )
     compact = compact_matches(spread(entries, "seq"), phrases).persist()
     by_phrase, fixed_rows = run_plan(spark, runs, compact)
-    walk_input = compact.select(
-        "phrase",
-        F.unix_micros("submitted_ts").alias("ts"),
-        "seq",
-        "id",
-        "pre",
-        F.coalesce(F.unix_micros("published_ts"), F.lit(0)).alias("pub"),
-        F.col("published_ts").isNotNull().alias("pub_ok"),
-        F.lit(False).alias("sentinel"),
+    default = micros(dt.datetime.strptime(DEFAULT_CURSOR, "%Y-%m-%dT%H:%M:%SZ"))
+    starts = dict.fromkeys(by_phrase, default)
+    if cursors is not None:
+        starts |= dict(cursors.select("phrase", F.unix_micros(parse_instant("cursor"))).collect())
+    caps = [r["cap"] for plan in by_phrase.values() for r in plan if r["cap"] and not r["fixed"]]
+    marks = spark.createDataFrame([(p, NEVER, 0, 0, 0, NEVER) for p in by_phrase], "phrase string, minute bigint, place int, rows bigint, before bigint, published bigint")
+    ahead = minute_rows(compact, max(caps, default=0)).unionByName(marks)  # a phrase without entries has loads too
+    carried = (
+        ahead.repartition("phrase")
+        .sortWithinPartitions("phrase", "minute", "place")
+        .mapInPandas(carry_cursors(by_phrase, starts), OUTPUT_SCHEMA)
     )
-    default_micros = micros(dt.datetime.strptime(default, "%Y-%m-%dT%H:%M:%SZ"))
-    rows_by_phrase = dict(compact.groupBy("phrase").count().collect())
-    pending = first_segments(by_phrase, default_micros, rows_by_phrase)
-    computed: dict[str, dict] = {}
-    passes: list[DataFrame] = []
-    accepted: list[tuple[str, str]] = []
-    order = {p: [k for k, v in sorted(pending.items(), key=lambda kv: kv[1]["index"]) if v["phrase"] == p] for p in by_phrase}
-    done = {p: 0 for p in by_phrase}
-    fails = {p: 0 for p in by_phrase}
-    exact: dict[str, int] = {}
-    last_exact = {p: default_micros for p in by_phrase}
-    round_no = 0
-    while pending:
-        result = walk_pass(spark, walk_input, pending).persist()
-        passes.append(result)
-        cursors = result.where(F.col("kind") == "run").select(
-            "segment", "run_id", F.unix_micros("cursor_after").alias("after")
-        ).collect()
-        for key, seg in pending.items():
-            seg["after"] = {}
-            computed[key] = seg
-        for r in cursors:
-            computed[r["segment"]]["after"][r["run_id"]] = r["after"]
-        pending = {}
-        round_no += 1
-        for phrase, keys in order.items():
-            while done[phrase] < len(keys):
-                key = keys[done[phrase]]
-                seg = computed[key]
-                warm = seg["runs"][: seg["owned"]]
-                ok = (
-                    seg["exact"]
-                    or (not warm and seg["start"] == last_exact[phrase])
-                    or any(seg["after"][r["run_id"]] == exact[r["run_id"]] for r in warm)
-                )
-                if not ok:
-                    # Walk this and the next segments exactly in one go; the span doubles
-                    # with each failure of the phrase, so a long backlog costs few passes.
-                    span = keys[done[phrase]: done[phrase] + 2 ** fails[phrase]]
-                    fails[phrase] += 1
-                    owned = [r for k in span for r in computed[k]["runs"][computed[k]["owned"]:]]
-                    start = last_exact[phrase]
-                    redo = f"{phrase}\u0001{seg['index']}\u0001{round_no}"
-                    pending[redo] = {**seg, "runs": owned, "owned": 0, "start": start, "exact": True}
-                    keys[done[phrase]: done[phrase] + len(span)] = [redo]
-                    break
-                for r in seg["runs"][seg["owned"]:]:
-                    exact[r["run_id"]] = seg["after"][r["run_id"]]
-                    last_exact[phrase] = exact[r["run_id"]]
-                    accepted.append((key, r["run_id"]))
-                done[phrase] += 1
-    owners = spark.createDataFrame(accepted, "segment string, run_id string")
-    walked = passes[0]
-    for more in passes[1:]:
-        walked = walked.unionByName(more)
-    walked = walked.join(F.broadcast(owners), ["segment", "run_id"], "left_semi").drop("segment")
-    fixed = fixed_rows.select(
-        F.lit("row").alias("kind"), "run_id", "phrase",
-        *[F.lit(None).cast(t).alias(c) for c, t in _ROW_FIELDS],
-        "seq", "reason",
+    plan = runs.select(
+        "run_id", normalize_phrase("phrase").alias("phrase"), F.col("logical_date").alias("window_end"),
+        parse_instant("start_override").alias("_start"), F.when(F.col("max_results") > 0, F.col("max_results")).alias("cap"),
     )
-    return walked.unionByName(fixed)
+    reports = plan.join(carried, "run_id").select(
+        F.lit("run").alias("kind"), "run_id", "phrase",
+        F.coalesce("_start", F.timestamp_micros("cursor_before")).alias("window_start"), "window_end",
+        "selected", "clean_count", (F.col("selected") - F.col("clean_count")).alias("rejected_count"), "gate_passed",
+        F.timestamp_micros("cursor_before").alias("cursor_before"), F.timestamp_micros("cursor_after").alias("cursor_after"),
+        "cap", F.col("_start").isNull().alias("_chained"),
+    ).persist()
+    windows = reports.where("_chained").select("run_id", "phrase", "window_start", "window_end", "cap")
+    batches = ingest.select_matched_batches(compact, windows)
+    tagged = q.tag_rejections(batches, batch_keys=["run_id"], order_cols=ingest.BATCH_ORDER, pre=F.col("pre"))
+    rows = tagged.select("run_id", "phrase", "seq", F.col(q.REASON).alias("reason")).unionByName(fixed_rows)
+    return reports.drop("cap", "_chained").unionByName(rows.withColumn("kind", F.lit("row")), allowMissingColumns=True)
 
 
 def replay_outputs(spark: SparkSession, data_dir: str):

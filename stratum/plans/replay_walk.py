@@ -1,24 +1,23 @@
-"""The per-phrase walk of chained loads, run inside Spark tasks.
+"""Carrying one cursor per phrase through its loads, inside Spark tasks.
 
-This module depends on numpy and pandas only, so it can travel to Python workers by
-value (the package need not be installed on the cluster for the replay to run).
+Rows have been counted before: what is left per phrase are the first rows of each minute and sums
+over the others, each with the minute in which its id was valid before. This module depends on numpy
+and pandas only, so it can travel to Python workers by value.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 
 MINUTE = 60_000_000
-DUPLICATE = "duplicate_in_batch"
-OUTPUT_SCHEMA = (
-    "kind string, run_id string, phrase string, window_start timestamp, window_end timestamp, "
-    "selected bigint, clean_count bigint, rejected_count bigint, gate_passed boolean, "
-    "cursor_before timestamp, cursor_after timestamp, seq bigint, reason string, segment string"
-)
+#: ``published`` of rows that cannot move a cursor.
+NEVER = -(2**62)
+COLUMNS = ["minute", "rows", "before", "published"]
+OUTPUT_SCHEMA = "run_id string, selected bigint, clean_count bigint, gate_passed boolean, cursor_before bigint, cursor_after bigint"
 
 
 def micros(value: dt.datetime) -> int:
@@ -27,160 +26,76 @@ def micros(value: dt.datetime) -> int:
     return int(value.timestamp()) * 1_000_000 + value.microsecond
 
 
-def _ts(micros: int) -> pd.Timestamp:
-    return pd.Timestamp(micros * 1000)
+class Ahead:
+    """What lies ahead of a phrase's cursor, read as far as a load needs it."""
 
+    def __init__(self, pieces: Iterator[pd.DataFrame]):
+        self.pieces, self.read_to = pieces, NEVER
+        self.parts = {True: np.empty((0, 4), np.int64), False: np.empty((0, 4), np.int64)}
 
-def _phrase_chunks(batches: Iterator[pd.DataFrame], key: str = "segment"):
-    """(key, rows) pieces in stream order; a key's rows may span several pieces."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ph = pdf[key].to_numpy()
-        starts = np.flatnonzero(np.r_[True, ph[1:] != ph[:-1]])
-        ends = np.r_[starts[1:], len(pdf)]
-        for s, e in zip(starts, ends):
-            yield ph[s], pdf.iloc[s:e]
-
-
-class _PhraseReader:
-    """Splits a phrase-sorted stream of pieces into one lazy piece stream per phrase."""
-
-    def __init__(self, pieces):
-        self._it = iter(pieces)
-        self._pending = next(self._it, None)
-
-    def phrases(self):
-        while self._pending is not None:
-            phrase = self._pending[0]
-            yield phrase, self._pieces(phrase)
-            while self._pending is not None and self._pending[0] == phrase:
-                self._pending = next(self._it, None)
-
-    def _pieces(self, phrase):
-        while self._pending is not None and self._pending[0] == phrase:
-            piece = self._pending[1]
-            self._pending = next(self._it, None)
-            yield piece
+    def window(self, low: int, high: int, cap: int | None) -> np.ndarray:
+        """Rows of the minutes from ``low`` to ``high``: the first ``cap`` single rows, or all as sums."""
+        for single, part in self.parts.items():
+            self.parts[single] = part[np.searchsorted(part[:, 0], low) :]
+        while self.read_to <= high and not (cap and len(self.parts[True]) >= cap):
+            piece = next(self.pieces, None)
+            if piece is None:
+                self.read_to = 2**62
+                break
+            values, single = piece[COLUMNS].to_numpy(np.int64), (piece["place"] > 0).to_numpy()
+            self.read_to = int(values[-1, 0])
+            kept = values[:, 0] >= low
+            for kind in (True, False):
+                self.parts[kind] = np.concatenate([self.parts[kind], values[kept & (single == kind)]])
+        part = self.parts[bool(cap)]
+        return part[: np.searchsorted(part[:, 0], high, side="right")][:cap]
 
 
-class _Window:
-    """Rows of one phrase, sorted by (ts, seq), from the cursor's minute onward."""
+def _by_phrase(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame]]:
+    for batch in batches:
+        for phrase, piece in batch.groupby("phrase", sort=False):
+            yield phrase, piece
 
-    def __init__(self, pieces):
-        self._pieces = pieces
-        self.rows = pd.DataFrame()
-        self._done = False
 
-    def drop_before(self, lo: int) -> None:
-        if len(self.rows):
-            cut = int(np.searchsorted(self.rows["ts"].to_numpy(), lo, side="left"))
-            if cut:
-                self.rows = self.rows.iloc[cut:]
+def carry_cursors(plans: dict[str, list[dict]], starts: dict[str, int]) -> Callable:
+    """The function for each partition, whose rows are sorted by phrase, minute and place.
 
-    def fill_to(self, hi: int) -> None:
-        while not self._done and (len(self.rows) == 0 or self.rows["ts"].iloc[-1] < hi):
-            piece = next(self._pieces, None)
-            if piece is None:
-                self._done = True
-                break
-            piece = piece[~piece["sentinel"]]
-            if len(piece):
-                self.rows = piece if len(self.rows) == 0 else pd.concat([self.rows, piece], ignore_index=True)
-
-    def head_before(self, hi: int, cap: int | None) -> pd.DataFrame:
-        if not len(self.rows):
-            return self.rows
-        k = int(np.searchsorted(self.rows["ts"].to_numpy(), hi, side="left"))
-        if cap:
-            k = min(k, cap)
-        return self.rows.iloc[:k]
-
-
-def _check_batch(batch: pd.DataFrame) -> list:
-    """Rejection reason per row of a batch in order; the first valid row claims its id."""
-    seen: set = set()
-    reasons = []
-    for pre, ident in zip(batch["pre"].tolist(), batch["id"].tolist()):
-        if pre is not None:
-            reasons.append(pre)
-        elif ident in seen:
-            reasons.append(DUPLICATE)
-        else:
-            seen.add(ident)
-            reasons.append(None)
-    return reasons
-
-
-def walk_runs(segments: dict):
-    """The per-partition walk, closed over the (small, fixed-size) segment plan.
-
-    ``segments`` maps a segment id to its phrase, start cursor and ordered runs; the
-    input rows carry the segment id and arrive sorted by (segment, ts, seq).
+    ``plans`` has each phrase's loads in order. A load with an explicit start comes with its outcome
+    and only moves the cursor on. A row is a repeat if its id was valid before in a minute of the
+    load's window, so comparing minutes gives the clean rows of any window.
     """
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[dict] = []
-        for key, pieces in _PhraseReader(_phrase_chunks(batches)).phrases():
-            window = _Window(pieces)
-            plan = segments[key]
-            phrase = plan["phrase"]
-            cursor = plan["start"]
-            for run in plan["runs"]:
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = _by_phrase(batches)
+        waiting = next(pieces, None)
+
+        def of_phrase(phrase: str) -> Iterator[pd.DataFrame]:
+            nonlocal waiting
+            while waiting is not None and waiting[0] == phrase:
+                piece = waiting[1]
+                waiting = next(pieces, None)
+                yield piece
+
+        while waiting is not None:
+            phrase = waiting[0]
+            own = of_phrase(phrase)
+            ahead, cursor, out = Ahead(own), starts[phrase], []
+            for run in plans[phrase]:
                 before = cursor
                 if run["fixed"]:
-                    passed = run["passed"]
-                    if passed and run["high_water"] is not None:
-                        cursor = max(cursor, run["high_water"])
-                    out.append(_run_row(run, phrase, run["start"], before, cursor, run["selected"],
-                                        run["clean"], run["rejected"], passed, key))
-                    continue
-                lo = (cursor // MINUTE) * MINUTE
-                hi = (run["end"] // MINUTE) * MINUTE + MINUTE
-                window.drop_before(lo)
-                window.fill_to(hi)
-                batch = window.head_before(hi, run["cap"])
-                reasons = _check_batch(batch) if len(batch) else []
-                rejected = sum(r is not None for r in reasons)
-                total = len(reasons)
-                passed = total == 0 or not (rejected / total > run["limit"])
-                if passed and total > rejected:
-                    clean_mask = np.array([r is None for r in reasons])
-                    marks = batch["pub"].to_numpy()[clean_mask & batch["pub_ok"].to_numpy()]
-                    if len(marks):
-                        cursor = max(cursor, int(marks.max()))
-                out.append(_run_row(run, phrase, before, before, cursor, total, total - rejected, rejected, passed, key))
-                seqs = batch["seq"].tolist() if len(batch) else []
-                for seq, reason in zip(seqs, reasons):
-                    out.append({"kind": "row", "run_id": run["run_id"], "phrase": phrase, "seq": seq, "reason": reason,
-                                "segment": key})
-                if len(out) >= 10_000:
-                    yield _frame(out)
-                    out = []
-        if out:
-            yield _frame(out)
-
-    return walk
-
-
-def _run_row(run, phrase, start, before, after, selected, clean, rejected, passed, segment) -> dict:
-    return {
-        "kind": "run", "run_id": run["run_id"], "phrase": phrase, "segment": segment,
-        "window_start": _ts(start), "window_end": _ts(run["end"]),
-        "selected": selected, "clean_count": clean, "rejected_count": rejected, "gate_passed": bool(passed),
-        "cursor_before": _ts(before), "cursor_after": _ts(after),
-    }
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    cols = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-    pdf = pd.DataFrame(rows, columns=cols)
-    for c in ("selected", "clean_count", "rejected_count", "seq"):
-        pdf[c] = pdf[c].astype("Int64")
-    pdf["gate_passed"] = pdf["gate_passed"].astype("boolean")
-    for c in ("kind", "run_id", "phrase", "reason", "segment"):
-        # A text column that is null throughout would otherwise be typed as float.
-        pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
-    for c in ("window_start", "window_end", "cursor_before", "cursor_after"):
-        pdf[c] = pd.to_datetime(pdf[c])
-    return pdf
+                    selected, clean, passed, latest = run["selected"], run["clean"], run["passed"], run["high_water"]
+                else:
+                    low = cursor // MINUTE * MINUTE
+                    _, rows, earlier, published = ahead.window(low, run["end"] // MINUTE * MINUTE, run["cap"]).T
+                    new = earlier < low
+                    selected, clean = int(rows.sum()), int(rows[new].sum())
+                    passed = not selected or not (selected - clean) / selected > run["limit"]
+                    latest = int(published[new].max(initial=NEVER))
+                if passed:
+                    cursor = max(cursor, latest)
+                out.append((run["run_id"], selected, clean, passed, before, cursor))
+            for _ in own:
+                pass  # rows after the last load's window
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+    return carry

@@ -57,24 +57,6 @@ def test_stranded_and_stalls(both, spark):
     assert {tuple(r) for r in replay.cursor_stall_report(spark, folder).collect()} == stalls
 
 
-@pytest.mark.parametrize("warmup", [0, 1])
-def test_small_segments_stay_exact(spark, monkeypatch, warmup):
-    # Tiny segments and a short warm-up force many unmet guesses and exact re-walks.
-    monkeypatch.setattr(replay, "SEGMENT_ROWS", 50)
-    monkeypatch.setattr(replay, "SEGMENT_RUNS", 9)
-    monkeypatch.setattr(replay, "WARMUP_RUNS", warmup)
-    folder = data_dir("sf0.01")
-    entries, runs, result = replay.replay_outputs(spark, folder)
-    want = brute.replay(folder)
-    got = {r["run_id"]: r.asDict() for r in replay.run_report(result).collect()}
-    bad = [(k, f) for k in want for f in FIELDS if got[k][f] != want[k][f]]
-    assert not bad, bad[:5]
-    rows = {}
-    for r in result.where("kind = 'row'").collect():
-        rows.setdefault(r["run_id"], []).append((r["seq"], r["reason"]))
-    assert all(sorted(rows.get(k, [])) == sorted(v["rows"]) for k, v in want.items())
-
-
 def test_late_arrivals_match_brute_force(spark):
     folder = data_dir("sf0.01")
     want_runs = brute.replay(folder)
