@@ -7,8 +7,6 @@ cursor moves only after bronze has landed, and only forward.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -211,10 +209,10 @@ def run_reports(tagged: DataFrame, windows: DataFrame) -> DataFrame:
     return q.gate_verdict(full, limit)
 
 
-def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_windows(spark: SparkSession, data_dir: str, log: DataFrame) -> DataFrame:
     """Backfill runs' windows: the explicit start, else (when missing) the phrase's cursor."""
     runs = run_rows(spark, data_dir, F.col("run_type") == "backfill")
-    cursors = cur.committed_cursors(cur.control_log(spark, data_dir), runs)
+    cursors = cur.committed_cursors(log, runs)
     start = F.coalesce(parse_instant("start_override"), F.to_timestamp("cursor", "yyyy-MM-dd'T'HH:mm:ssX"))
     return runs.withColumn("phrase", normalize_phrase("phrase")).join(cursors, "phrase", "left").select(
         "run_id",
@@ -227,37 +225,45 @@ def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def land_runs(
-    spark: SparkSession, tagged: DataFrame, verdicts: DataFrame, root: str, extra: Sequence[str] = ("run_id",)
-) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
+    """The clean rows that jobs over many runs have landed below ``root``, of the given runs."""
+    columns = "run_id string, seq bigint, submitted_ts timestamp, id string, title string, summary string, authors array<string>, published string, primary_category string, categories array<string>, comment string"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/bronze/batch=*")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder):
+        return spark.createDataFrame([], columns)
+    landed = spark.read.schema(columns).json(f"{root}/bronze/batch=*")
+    return landed.join(runs.select("run_id"), "run_id", "left_semi").select("run_id", *ENTRY_COLUMNS)
+
+
+def land_runs(spark: SparkSession, tagged: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
     """Quarantine every run's rejected rows; land passing runs' clean rows; read bronze back."""
     folder = sinks.batch_folder_col(F.col("phrase"), F.col("run_id")).alias("batch")
     rows = tagged.drop("phrase")
     rejected = q.rejected_rows(rows).join(verdicts.select("run_id", "phrase"), "run_id")
-    sinks.land_batches(rejected.select(*extra, *ENTRY_COLUMNS, q.REASON, folder), f"{root}/rejected")
+    sinks.land_batches(rejected.select("run_id", *ENTRY_COLUMNS, q.REASON, folder), f"{root}/rejected")
     passing = verdicts.where("passed").select("run_id", "phrase")
     clean = q.clean_rows(rows).join(passing, "run_id")
-    landed = clean.select(*extra, *ENTRY_COLUMNS, folder)
-    sinks.land_batches(landed, f"{root}/bronze")
-    return spark.read.schema(landed.schema).json(f"{root}/bronze").select(*extra, *ENTRY_COLUMNS)
+    sinks.land_batches(clean.select("run_id", *ENTRY_COLUMNS, folder), f"{root}/bronze")
+    return read_landed(spark, root, passing)
 
 
-def backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every backfill run as its own batch over its explicit window, landed when it passes.
 
     Cursors move to the later of their value and each passing run's high-water mark,
-    so a backfill of old dates leaves them unchanged.
+    so a backfill of old dates leaves them unchanged. Batches and cursors are written below
+    ``root`` (default: a new folder), where other loads on that root go on from them.
     """
     apply_job_conf(spark)
-    root = fresh_dir(spark, "backfill")
+    root = root or fresh_dir(spark, "backfill")
+    log = cur.control_log(spark, data_dir, root)
     entries = spread(read_table(spark, data_dir, "paper_entries"), "seq")
-    windows = backfill_windows(spark, data_dir).persist()
+    windows = backfill_windows(spark, data_dir, log).persist()
     batches = select_run_batches(entries, windows.select("run_id", "phrase", "window_start", "window_end", "cap"))
     tagged = q.tag_rejections(batches, batch_keys=["run_id"], order_cols=BATCH_ORDER).persist()
     verdicts = run_reports(tagged, windows).persist()
     landed = land_runs(spark, tagged, verdicts, root)
 
-    log = cur.control_log(spark, data_dir)
     cursors = cur.committed_cursors(log)
     marks = verdicts.where("passed").groupBy("phrase").agg(F.max("high_water").alias("hw"))
     prev = F.to_timestamp(F.col("cursor"), "yyyy-MM-dd'T'HH:mm:ssX")

@@ -165,8 +165,8 @@ def replay_outputs(spark: SparkSession, data_dir: str):
     return entries, runs, result
 
 
-def land_replay(spark: SparkSession, entries: DataFrame, result: DataFrame, root: str) -> None:
-    """Quarantine every run's rejected rows, land passing runs, log every cursor move."""
+def land_rows(entries: DataFrame, result: DataFrame, root: str) -> None:
+    """Quarantine every run's rejected rows, then land the clean rows of passing runs."""
     reports = result.where(F.col("kind") == "run")
     rows = result.where(F.col("kind") == "row").select("run_id", "phrase", "seq", "reason")
     folder = sinks.batch_folder_col(F.col("phrase"), F.col("run_id")).alias("batch")
@@ -178,12 +178,22 @@ def land_replay(spark: SparkSession, entries: DataFrame, result: DataFrame, root
     passing = reports.where("gate_passed").select("run_id")
     clean = full.where(F.col("reason").isNull()).join(passing, "run_id", "left_semi")
     sinks.land_batches(clean.select("run_id", *ingest.ENTRY_COLUMNS, folder), f"{root}/bronze")
-    moves = reports.where(F.col("cursor_after") > F.col("cursor_before")).select(
+
+
+def cursor_rows(reports: DataFrame) -> DataFrame:
+    """Rows of the control table: the cursor that each run left, written at the run's logical time."""
+    return reports.select(
         "phrase",
         format_instant("cursor_after").alias("last_submitted_date"),
         F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("updated_at"),
     )
-    moves.write.mode("append").parquet(f"{root}/control/cursor_log")
+
+
+def land_replay(entries: DataFrame, result: DataFrame, root: str) -> None:
+    """Land a whole replay below ``root`` and log every cursor move."""
+    land_rows(entries, result, root)
+    moved = result.where((F.col("kind") == "run") & (F.col("cursor_after") > F.col("cursor_before")))
+    cursor_rows(moved).write.mode("append").parquet(cur.moves_path(root))
 
 
 def run_report(result: DataFrame) -> DataFrame:
@@ -196,7 +206,7 @@ def run_report(result: DataFrame) -> DataFrame:
 def ingest_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's window, counts, verdict and cursor after a full in-order replay."""
     entries, _, result = replay_outputs(spark, data_dir)
-    land_replay(spark, entries, result, fresh_dir(spark, "replay"))
+    land_replay(entries, result, fresh_dir(spark, "replay"))
     return run_report(result)
 
 

@@ -70,14 +70,17 @@ def minute(ts):
     return ts.replace(second=0, microsecond=0)
 
 
-def replay(folder: str) -> dict:
+def replay(folder: str, only: set | None = None, cursors: dict | None = None) -> dict:
+    """All runs in order (or ``only`` some); ``cursors`` are where phrases start, and are moved."""
     entries = rows(folder, "paper_entries")
     for e in entries:
         e["submitted_ts"] = naive(e["submitted_ts"])
     runs = sorted(rows(folder, "ingest_runs"), key=lambda r: (naive(r["logical_date"]), r["run_id"]))
-    cursors: dict = {}
+    cursors = {} if cursors is None else cursors
     out = {}
     for run in runs:
+        if only is not None and run["run_id"] not in only:
+            continue
         phrase = run["phrase"].strip().lower()
         before = cursors.get(phrase, dt.datetime(2024, 1, 1))
         start = instant(run["start_override"]) if run["start_override"] else before
