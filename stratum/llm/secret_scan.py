@@ -2,10 +2,12 @@
 
 A candidate is what is assigned to a name such as ``password`` or ``API_KEY``, of any length, or
 an unbroken run of 16 or more letters, digits and ``_+/-`` with a digit in it. A name ends at its
-``=``, so the value alone is the candidate. Most long runs are harmless: numbers, identifiers, file names. A forest trained on labelled findings looks
+``=``, so the value alone is the candidate. Most long runs are harmless: numbers, identifiers, file
+names. A forest trained on labelled findings looks
 at the candidate's length, its changes between letters and digits, how much of it known words
-cover, whether it is part of a path, and the words around it. Keys of a known form, such as PEM
-private keys, are candidates of any make-up and always secrets.
+cover, whether it is part of a path, and the words around it. It learns from labelled examples in
+``findings.json`` and from the corpus's own clear cases. Clear cases do not need it: keys of a known
+form, such as PEM private keys, and values of credentials are secrets, digests and revisions are not.
 
 The trained trees become one Spark expression over each document's list of candidates, so a scan
 is a single pass over the texts without joins or shuffles.
@@ -13,7 +15,9 @@ is a single pass over the texts without joins or shuffles.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -53,7 +57,9 @@ PREFIXED_KEY = (
 KNOWN_KEY = f"{PEM_KEY}|{PREFIXED_KEY}"
 CANDIDATE = f"{KNOWN_KEY}|{NAMED_VALUE}|{LONG_RUN}"
 #: Words before digests and revisions, which look as random as keys.
-DIGEST_WORDS = "sha-?[0-9]{0,3}|md5|checksum|digest|integrity|etag|commit|revision|uuid|guid"
+DIGEST_WORDS = "sha-?[0-9]{0,3}|md5(?:sum)?|checksum|digest|fingerprint|hash|integrity|etag|commit|revision|merge|checkout|parent|tree|blob|build|trace|uuid|guid"
+#: Words that stand near credentials in lists and in prose.
+NEAR_WORDS = f"{KEY_WORDS}|keys?|log ?in|logs? in|sign(?:s|ing|ature)?|admin|rotate|webhook|hooks"
 #: Numbers, dates and times.
 NUMBER = "^[0-9][0-9TZ_+/-]*$"
 #: What code has in place of a value.
@@ -68,9 +74,11 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "length": lambda c: F.length(c["text"]),
     "transitions": lambda c: F.regexp_count(c["text"], F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / F.length(c["text"]),
     "digits": lambda c: F.regexp_count(c["text"], F.lit("[0-9]")) / F.length(c["text"]),
+    "joints": lambda c: F.regexp_count(c["text"], F.lit("[-_]")) / F.length(c["text"]),
     "known_words": lambda c: 1 - F.length(F.regexp_replace(c["text"], f"(?i){KNOWN_WORDS}", "")) / F.length(c["text"]),
     "path": lambda c: F.regexp_count(c["text"], F.lit("/")) + F.regexp_count(F.concat(F.right(c["before"], F.lit(2)), F.left(c["after"], F.lit(2))), F.lit("[/.:@?&]")),
     "key_word_before": lambda c: c["before"].rlike(f"(?i){KEY_NAME}\\W*$").cast("int"),
+    "key_word_near": lambda c: F.concat_ws(" ", c["before"], c["after"]).rlike(f"(?i)(?<![a-z])(?:{NEAR_WORDS})(?![a-z])").cast("int"),
     "assigned": lambda c: c["before"].rlike("[=:]\\s*[\"']?$").cast("int"),
     "digest_word_before": lambda c: c["before"].rlike(f"(?i)\\b(?:{DIGEST_WORDS})\\W*$").cast("int"),
     "no_value": lambda c: (c["text"].rlike(NO_VALUE) | c["after"].rlike("^[(\\[]")).cast("int"),
@@ -108,21 +116,54 @@ def weak_labels(finding: Column) -> Column:
     return F.when(is_known_key(finding), 1).when(named & (FEATURES["no_value"](finding) == 1), 0).when(named, 1).when(harmless, 0)
 
 
-def train(findings: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 15, depth: int = 4) -> Forest:
+def clear_verdict(finding: Column) -> Column:
+    """1 for known keys and values assigned to a credential's name, 0 for digests and revisions that are named so, else null."""
+    named = (FEATURES["key_word_before"](finding) == 1) & (FEATURES["assigned"](finding) == 1) & (FEATURES["no_value"](finding) == 0)
+    return F.when(is_known_key(finding) | named, 1).when(FEATURES["digest_word_before"](finding) == 1, 0)
+
+
+#: What stands for a new random string in the labelled examples. ``seed`` is a text of 64 hexadecimal digits.
+FILLINGS: dict[str, Callable[[Column], Column]] = {
+    "hex32": lambda seed: F.left(seed, F.lit(32)),
+    "hex40": lambda seed: F.left(seed, F.lit(40)),
+    "hex64": lambda seed: seed,
+    "uuid": lambda seed: F.regexp_replace(F.left(seed, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"),
+    "base64": lambda seed: F.base64(F.unhex(seed)),
+    "mixed": lambda seed: F.concat(F.lit("k7"), F.left(F.regexp_replace(F.base64(F.unhex(seed)), "[+/=]", ""), F.lit(26))),
+    "digits": lambda seed: F.left(F.translate(seed, "abcdef", "123456"), F.lit(16)),
+}
+
+
+def example_findings(spark: SparkSession, copies: range = range(40)) -> DataFrame:
+    """The labelled examples, each with new random strings for every copy. Columns finding and label.
+
+    Clear cases are left out: the forest is not asked about them.
+    """
+    known = json.loads(files("stratum.llm").joinpath("findings.json").read_text("utf-8"))
+    forms = F.array(*[F.struct(F.lit(text).alias("text"), F.lit(label).alias("label")) for label, kind in enumerate(("harmless", "secret")) for text in known[kind]])
+    rows = spark.range(copies.start, copies.stop).select("id", F.posexplode(forms).alias("form", "e")).select("id", "form", "e.*")
+    text = F.col("text")
+    for name, filling in FILLINGS.items():
+        text = F.replace(text, F.lit(f"{{{name}}}"), filling(F.sha2(F.concat_ws(" ", F.lit(name), "id", "form"), 256)))
+    return rows.select(F.explode(candidates(text)).alias("finding"), "label").where(clear_verdict(F.col("finding")).isNull())
+
+
+def train(findings: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 15, depth: int = 6) -> Forest:
     """Train on ``findings`` (finding: struct of text, before, after; label: 1 secret, 0 harmless, else ignored).
 
-    Gives a function from a finding to the mean share of secrets in its leaves. With labels of
-    one kind only, or none, findings get their weak label, or 1: nothing is dismissed unlearned.
+    The labelled examples are added, and weigh as much as all of ``findings``: a corpus in which
+    one kind of string prevails does not decide about the others. Gives a function from a
+    finding to the mean share of secrets in its leaves.
     """
     labelled = findings.where("label is not null").select("finding", F.col("label").cast("double").alias("label"))
-    sample = labelled.orderBy(F.xxhash64("finding"), "finding", "label").limit(max_labelled)
+    sample = labelled.orderBy(F.xxhash64("finding"), "finding", "label").limit(max_labelled).withColumn("example", F.lit(False))
+    examples = example_findings(findings.sparkSession).withColumn("example", F.lit(True))
     values = F.array(*[f(F.col("finding")).cast("double") for f in FEATURES.values()])
-    sample = saved(sample.select("label", values.alias("values")), "labelled-findings")
-    kinds = [r[0] for r in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return lambda finding: F.coalesce(weak_labels(finding), F.lit(1)).cast("double")
-    learner = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
-    return _as_expression(learner.fit(sample.select("label", array_to_vector("values").alias("features"))))
+    sample = saved(sample.unionByName(examples).select("label", "example", values.alias("values")), "labelled-findings")
+    count = dict(sample.groupBy("example").count().collect())
+    weight = F.when(F.col("example"), max(1.0, count.get(False, 0) / count[True])).otherwise(1.0)
+    learner = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7)
+    return _as_expression(learner.fit(sample.select("label", weight.alias("weight"), array_to_vector("values").alias("features"))))
 
 
 def _as_expression(model: RandomForestClassificationModel) -> Forest:
@@ -162,7 +203,7 @@ def scan(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFrame:
 
     An existing column of that name is replaced. It is null for null texts and for texts without candidates.
     """
-    judged = F.transform(F.col("_candidates"), lambda c: c.withField("chance", F.when(is_known_key(c), 1.0).otherwise(forest(c))))
+    judged = F.transform(F.col("_candidates"), lambda c: c.withField("chance", F.coalesce(clear_verdict(c).cast("double"), forest(c))))
     judged = F.transform(judged, lambda c: c.withField("is_secret", c["chance"] >= least))
     return docs.withColumn("_candidates", candidates(F.col("text"))).withColumn("findings", judged).drop("_candidates")
 

@@ -232,6 +232,24 @@ def test_keys_that_stand_alone_are_secrets(spark):
     assert [r["text"] for r in cleaned] == ["keys:\n- [REDACTED]\n", "Use [REDACTED] for it", "a\n[REDACTED]\nb", digest, number]
 
 
+def test_ordinary_texts_with_a_forest_of_a_one_sided_corpus(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(3)
+    hexa = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    corpus = [f"token = {hexa(40)} and" for _ in range(300)] + [f"card {rng.randrange(10**15, 10**16)} and" for _ in range(300)]
+    forest = secret_scan.train(secret_scan.labelled_findings(spark.createDataFrame([(t,) for t in corpus], "text string")))
+    kept = [f"commit {hexa(40)}", "uuid 3f2504e0-4f89-11d3-9a0c-0305e82c3301", f"sha256: {hexa(64)}", f"build {hexa(40)} passed", "a 3f2504e0-4f89-11d3-9a0c-0305e82c3301 b"]
+    cut = {"DB_PASSWORD=swordfish": "DB_PASSWORD=[REDACTED]", 'password = "correct-horse-7"': 'password = "[REDACTED]"', f"token: {hexa(40)}": "token: [REDACTED]"}
+    frame = spark.createDataFrame(list(enumerate([*kept, *cut])), "n int, text string")
+    assert [r["text"] for r in secret_scan.redact(frame, forest).orderBy("n").collect()] == [*kept, *cut.values()]
+
+    held_back = secret_scan.example_findings(spark, range(1000, 1010))
+    judged = held_back.select("label", (forest(held_back.finding) >= 0.5).cast("int").alias("found")).collect()
+    right = sum(r["label"] and r["found"] for r in judged)
+    precision, recall = right / sum(r["found"] for r in judged), right / sum(r["label"] for r in judged)
+    assert precision > 0.9 and recall > 0.85, (precision, recall)
+
+
 def test_licenses(spark):
     mit = ". ".join(licenses.SENTENCES["mit-grant"] + licenses.SENTENCES["mit-notice"])
     rows = ["Some text.\nReleased under the MIT License.\nMore", mit, "licensed under CC BY-NC 4.0", "no licence", "", None]
@@ -293,6 +311,20 @@ def test_pipeline_stages(spark, docs, tmp_path):
         assert corpus_pipeline.STAGES[-1][1](spark, frame, str(tmp_path)).count() >= 0
 
 
+def test_pipeline_keeps_extra_columns(spark, tmp_path):
+    rng = random.Random(9)
+    own = ["n_words", "kept", "rule", "spans", "findings", "a.b", "n`c"]
+    rows = [(i, prose(rng, 80), 0, *[f"{c}{i}" for c in own]) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars", *own])
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "n_chars", *own]
+    found = sorted(tuple(r) for r in docs.collect())
+    assert [(r[0], *r[3:]) for r in found] == [(r[0], *r[3:]) for r in rows]
+    assert all(len(r[1]) == r[2] for r in found)
+
+
 def test_parities_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
     for n in (1, 4, 40, 700, 9000):
