@@ -18,33 +18,44 @@ from stratum.session import read_table
 END_ID = 0
 
 
-def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with n_chars counted anew where it exists."""
+def _narrow(docs: DataFrame) -> DataFrame:
+    """Id and text for an operator, which may add columns of any name; the row goes along as a whole."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(_quoted(c)) for c in docs.columns]).alias("_row"))
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _rows(narrow: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows that went along, with the text as it is now and n_chars, where it exists, counted anew."""
+    now = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        now["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return narrow.select(*[now.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, or that a learned quality rule rejects."""
-    return quality_rules.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(*docs.columns)
+    judged = quality_rules.judge(_narrow(docs), read_table(spark, data_dir, "labels"))
+    return judged.where("kept").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
+    copies = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has."""
-    return _like(shared_passages.remove_shared_passages(docs), docs)
+    return _rows(shared_passages.remove_shared_passages(_narrow(docs)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
-    forest = secret_scan.train(secret_scan.labelled_findings(docs))
-    return _like(secret_scan.redact(docs, forest), docs)
+    forest = secret_scan.train(secret_scan.labelled_findings(docs.select("text")))
+    return _rows(secret_scan.redact(_narrow(docs), forest), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
