@@ -6,7 +6,7 @@ identifier. A licence is a sequence of identifiers; rules are tried in order, an
 is met decides. All of it is built-in Spark expressions.
 
 Sentences and rules are in ``licenses.json``. It covers MIT, ISC, BSD with two or three clauses,
-Apache 2.0, MPL 2.0, GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, Creative Commons 3.0 and 4.0, CC0, the
+Apache 2.0, MPL 2.0, EPL 2.0, GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, Creative Commons 3.0 and 4.0, CC0, the
 Unlicense, and notices that all rights are reserved.
 """
 
@@ -27,10 +27,13 @@ SENTENCES: dict[str, list[str]] = _KNOWN["sentences"]
 #: Licence and the identifiers that must follow each other, other sentences between them aside. The one after ! must not come next.
 RULES: list[tuple[str, list[str]]] = [(name, sequence) for name, sequence in _KNOWN["rules"]]
 #: Each known sentence has one of these. Texts without any are not looked at further.
-SIGNS = r"(?i)(?<![a-z0-9])(?:licen[sc]|permission|redistribut|all\W+rights\W+reserved|unlicense|unencumbered|(?:under|identifier)\W+(?:the\W+)?(?:mit|isc|bsd|apache|mpl)|[al]?gpl|mpl\W+2|(?:mit|isc|bsd|apache|expat|mozilla|simplified|new)\W+(?:[23]\W+clause|2\W+0|bsd|public|licen[sc])|[23]\W+clause|cc0|cc\W+by|gnu\W|creative\W+commons)"
+SIGNS = r"(?i)(?<![a-z0-9])(?:licen[sc]|permission|redistribut|all\W+rights\W+reserved|unlicense|unencumbered|(?:under|identifier)\W+(?:the\W+)?(?:mit|isc|bsd|apache|mpl)|[al]?gpl|epl\W+2|mpl\W+2|(?:mit|isc|bsd|apache|expat|mozilla|simplified|new)\W+(?:[23]\W+clause|2\W+0|bsd|public|licen[sc])|[23]\W+clause|cc0|cc\W+by|gnu\W|creative\W+commons)"
 #: What a normalised sentence may have before and after the name of a licence.
-OPENING = r"^(?:(?:this|the) (?:[a-z]+ ){1,3}(?:is|are) )?(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?|^spdx license identifier |^the (?=[a-z0-9 ]{1,20}licen[sc]e$)"
-CLOSING = r"(?<=[0-9]) the license$"
+OPENING = r"^(?:(?:this|the) (?:[a-z]+ ){1,3}(?:is|are) )?(?:dual )?(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?|^spdx license identifier |^the (?=[a-z0-9 ]{1,20}licen[sc]e$)|^licen[sc]e (?=[a-z0-9 ]{1,40}$)"
+CLOSING = r"(?<=[0-9]) the license$| see (?:the )?(?:file )?(?:licen[sc]e|copying)\b.{0,60}$"
+#: A short statement that may name several licences, and what stands between their names.
+STATEMENT = r"(?i)^.{0,60}\b(?:licen[sc]ed|released|distributed|published|available|provided) under .{1,100}$|^\W*(?:spdx-)?licen[sc]e(?:s|-identifier)?\s*:.{1,100}$"
+BETWEEN = r" (?:or|and) (?!(?:any |at your option )*(?:later|newer))(?:the )?"
 #: A sentence ends at a line break, or at a full stop, ! or ? before a blank or the end of the text, but not at "v.".
 SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)|\n"
 #: In wrapped text it goes on over line breaks, but not over a colon at a line's end or before a numbered list.
@@ -69,8 +72,13 @@ def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> C
     def known(paragraph: Column) -> Column:
         wrapped = F.split(F.regexp_replace(paragraph, LINE_OF_ITS_OWN, "$1."), WRAPPED_END)
         likely = F.filter(F.array_union(wrapped, F.split(paragraph, SENTENCE_END)), lambda s: s.rlike(SIGNS))
+
+        def readings(sentence: Column) -> Column:
+            whole = normalised(sentence)
+            return F.when(sentence.rlike(STATEMENT), F.array_union(F.array(whole), F.split(whole, BETWEEN))).otherwise(F.array(whole))
+
         # As a lambda's argument, a normalised sentence is computed once for all comparisons.
-        return F.array_distinct(F.array_compact(F.transform(F.transform(likely, normalised), lambda s: _identifier(s, sentences))))
+        return F.array_distinct(F.array_compact(F.transform(F.flatten(F.transform(likely, readings)), lambda s: _identifier(s, sentences))))
 
     paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(SIGNS))
     return F.when(text.rlike(SIGNS), F.flatten(F.transform(paragraphs, known))).when(text.isNotNull(), F.array().cast("array<string>"))

@@ -275,6 +275,12 @@ def test_common_licenses_wrapped_and_in_comments(spark):
         "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
         "// SPDX-License-Identifier: AGPL-3.0-only\nint x;": ["AGPL-3.0-only"],
         "This work is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This project is licensed under the MIT license - see the LICENSE file for details.": ["MIT"],
+        "License: BSD": ["BSD"],
+        "Dual licensed under MIT or Apache-2.0": ["Apache-2.0", "MIT"],
+        "Licensed under GPL-2.0-or-later or the MIT License.": ["GPL-2.0-or-later", "MIT"],
+        "Eclipse Public License 2.0": ["EPL-2.0"],
+        "He left the licence office at MIT or Harvard.": [],
         "Words.\nAll rights reserved.\nMore": ["all-rights-reserved"],
         "He drove under the bridge with permission.": [],
     }
