@@ -49,8 +49,10 @@ def cut_windows(matched: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("_before", F.last("total", ignorenulls=True).over(before))
         .withColumn("total", F.coalesce("total", F.coalesce("_before", F.lit(0)) + F.col("cap")))
     )
-    after = Window.partitionBy("phrase").orderBy("total", F.col("run_id").isNull()).rowsBetween(0, Window.unboundedFollowing)
-    full = F.first(F.when(F.col("run_id").isNull(), F.col("minute")), ignorenulls=True).over(after)
+    # From the largest total down, the last minute met is the first that fills the run. A frame that looked
+    # ahead instead would be read anew for every row.
+    down = Window.partitionBy("phrase").orderBy(F.desc("total"), F.col("run_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    full = F.last(F.when(F.col("run_id").isNull(), F.col("minute")), ignorenulls=True).over(down)
     ends = reached.withColumn("_full", full).where(F.col("run_id").isNotNull()).select("run_id", "_full")
     last = F.coalesce(F.col("_full") + F.expr("INTERVAL 1 MINUTE"), F.col("high"))
     return runs.join(ends, "run_id", "left").withColumn("high", F.least("high", last)).select("run_id", "phrase", "cap", "low", "high")
@@ -66,7 +68,7 @@ def select_matched_batches(matched: DataFrame, windows: DataFrame) -> DataFrame:
     """
     most = windows.agg(F.max("cap")).first()[0]
     days = F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("_day")
-    cut = cut_windows(matched, windows).select("run_id", F.col("phrase").alias("_phrase"), "cap", "low", "high", days)
+    cut = cut_windows(matched, windows).persist().select("run_id", F.col("phrase").alias("_phrase"), "cap", "low", "high", days)
     joined = matched.withColumn("_on", F.to_date("submitted_ts")).join(
         cut,
         (F.col("phrase") == F.col("_phrase")) & (F.col("_on") == F.col("_day"))
