@@ -41,10 +41,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return judged.where("kept").select("_row.*")
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One of the rows that share both id and text. Texts without words are not compared.
+
+    Repeated ids are found on the ids alone; only their rows are then grouped by text.
+    """
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and of repeated rows one."""
     copies = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return _without_repeats(docs).join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
