@@ -331,6 +331,16 @@ def test_pipeline_keeps_extra_columns(spark, tmp_path):
     assert all(len(r[1]) == r[2] for r in found)
 
 
+def test_repeated_rows_leave_one(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "x"), (2, a, "x"), (3, b, "x"), (None, c, "x"), (None, c, "x"), (4, " ", "x"), (4, " ", "x"), (None, None, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string").repartition(3)
+    kept = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == {rows[0]: 1, rows[4]: 1, rows[5]: 1, rows[7]: 2, rows[9]: 2}
+
+
 def test_parities_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
     for n in (1, 4, 40, 700, 9000):
