@@ -131,10 +131,41 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 start = first + row["before"] + row["before_part"]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(start), pa.array(lengths), texts], ["doc_id", "start", "n_tokens", "ids"])
 
-    # A segment knows the ids before it in its part. There are as many parts as shuffle partitions.
+    return _placed(files).mapInArrow(unpack, TOKENS)
+
+
+def tokens_at(positions: DataFrame, path: str) -> DataFrame:
+    """The ids at given places of a file set: columns position and token.
+
+    ``positions`` has a column position, counted from 0 over all documents in order. Each place
+    has one row, also if it is asked for repeatedly; null and places outside the set have none.
+    Segments are found on their sizes alone, and ids are read from the codes without decoding others.
+    """
+    files = _placed(positions.sparkSession.read.schema(SEGMENTS).parquet(path))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes = Codes.read(row["chunks"], row["marks"], row["ranks"])
+                tokens = [codes.token(at - row["start"]) for at in row["positions"]]
+                yield pa.RecordBatch.from_arrays([pa.array(row["positions"], pa.int64()), pa.array(tokens, pa.int64())], ["position", "token"])
+
+    # Places and segments meet in stretches of equal length, of which a segment covers few.
+    stretch = lambda at: F.call_function("div", at, F.lit(SEGMENT_TOKENS))
+    start = (F.col("before_part") + F.col("before")).alias("start")
+    sizes = files.where("n_tokens > 0").select("part", "before", start, (start + F.col("n_tokens")).alias("end"))
+    sizes = sizes.withColumn("stretch", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end") - 1))))
+    asked = positions.select(F.col("position").cast("long")).withColumn("stretch", stretch(F.col("position")))
+    asked = asked.join(sizes, "stretch").where("position >= start and position < end")
+    asked = asked.groupBy("part", "before", "start").agg(F.collect_set("position").alias("positions"))  # at most a segment's size
+    return files.join(asked, ["part", "before"]).select("chunks", "marks", "ranks", "start", "positions").mapInArrow(look_up, "position long, token long")
+
+
+def _placed(files: DataFrame) -> DataFrame:
+    """Add before_part: a segment knows the ids before it in its part. There are as many parts as shuffle partitions."""
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before_part = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part"))
-    return files.join(F.broadcast(before_part), "part").mapInArrow(unpack, TOKENS)
+    return files.join(F.broadcast(before_part), "part")
 
 
 def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

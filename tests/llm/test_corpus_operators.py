@@ -148,6 +148,18 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_any_token_of_written_files(spark, docs, texts, tmp_path, monkeypatch):
+    path = str(tmp_path / "tokens")
+    token_files.write_tokens(docs.repartition(3), path, end_id=2)
+    ids = [i for text in texts for i in (*library_ids(text), 2)]
+    asked = [*range(0, len(ids), 13), len(ids) - 1, 0, 0, -1, len(ids), 10**12, None]
+    positions = spark.createDataFrame([(p, "clash") for p in asked], "position long, start string")
+    want = sorted((p, ids[p]) for p in {p for p in asked if p is not None and 0 <= p < len(ids)})
+    for stretch in token_files.SEGMENT_TOKENS, 700:  # segments within one stretch, and over many
+        monkeypatch.setattr(token_files, "SEGMENT_TOKENS", stretch)
+        assert sorted(map(tuple, token_files.tokens_at(positions, path).collect())) == want
+
+
 def test_packing_places_every_token_once(docs, texts):
     pieces = packing.pack_documents(docs, end_id=0, length=64).collect()
     ids, sequences = {}, {}
