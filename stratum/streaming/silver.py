@@ -53,6 +53,7 @@ SILVER_SCHEMA = T.StructType(
 )
 QUARANTINE_SCHEMA = "file_path string, position int, reason string, id string, raw string, batch_id int"
 FILE_LOG_SCHEMA = "file_path string, modified_at timestamp, records bigint, batch_id int"
+RETRACTED_SCHEMA = "file_path string, batch_id int"
 AUDIT_ENTRY_SCHEMA = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("entry", T.StringType())])
 TRENDS_SCHEMA = "year_month string, primary_category string, paper_count bigint, unique_papers bigint, version int"
 
@@ -66,6 +67,7 @@ class Lake:
         self.quarantine = f"{self.root}/rejected/silver"
         self.current = f"{self.root}/silver/current"
         self.files = f"{self.root}/silver/_files"
+        self.retracted = f"{self.root}/silver/_retracted"
         self.audit = f"{self.root}/audit"
         self.trends = f"{self.root}/gold/category_trends_versions"
         self.gold = f"{self.root}/gold"
@@ -223,6 +225,21 @@ def update_trends(spark: SparkSession, lake: Lake, changes: DataFrame, epoch: in
     out.coalesce(1).write.mode("overwrite").partitionBy("version").parquet(lake.trends)
 
 
+def read_retracted(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The files whose rows were taken out of silver, with their batch numbers."""
+    if not path_exists(spark, lake.retracted):
+        return spark.createDataFrame([], RETRACTED_SCHEMA)
+    return spark.read.schema(RETRACTED_SCHEMA).parquet(lake.retracted)
+
+
+def without_retracted(spark: SparkSession, lake: Lake, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """A micro-batch's silver rows less those of retracted files, should these be read again."""
+    if not path_exists(spark, lake.retracted):
+        return rows
+    again = files.select("file_path", "batch_id").join(read_retracted(spark, lake), "file_path", "left_semi")
+    return rows.join(F.broadcast(again.select("batch_id")), "batch_id", "left_anti")  # at most a trigger's files
+
+
 def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
     """The foreachBatch function: number files, quarantine, dedup, write partitions, audit, refresh."""
     current = current_rows(spark, lake)
@@ -231,7 +248,7 @@ def silver_writer(spark: SparkSession, lake: Lake, trends: bool = False):
         files = bronze.spread_files(number_files(spark, lake, batch, epoch)).persist()
         silver_rows, quarantine, counts, units = micro_batch_rows(files)
         units.persist()
-        silver_rows = silver_rows.persist()
+        silver_rows = without_retracted(spark, lake, silver_rows, files).persist()
         quarantine.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").json(lake.quarantine)
         per_file = counts.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
         numbers = sorted(r["batch_id"] for r in per_file.select("batch_id").collect())
@@ -412,6 +429,20 @@ def publish_gold(spark: SparkSession, lake: Lake) -> dict[str, int]:
     return counts
 
 
+def file_log(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every file that the stream has read, with its batch number and the micro-batch (``epoch``) it came in."""
+    return spark.read.schema(FILE_LOG_SCHEMA + ", epoch bigint").parquet(lake.files)
+
+
+def copy_logs(spark: SparkSession, lake: Lake, target: Lake) -> None:
+    """Take the log of files and the audit along to ``target``, where the stream goes on."""
+    created = spark.read.schema("batch_id int").parquet(f"{lake.silver}/_created")
+    created.write.mode("overwrite").parquet(f"{target.silver}/_created")
+    file_log(spark, lake).hint("rebalance", "epoch").write.mode("overwrite").partitionBy("epoch").parquet(target.files)
+    audit = spark.read.schema(AUDIT_ENTRY_SCHEMA).parquet(lake.audit)
+    audit.coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(target.audit)
+
+
 def compact_silver(spark: SparkSession, lake: Lake, target: Lake) -> int:
     """Write silver's current rows to ``target`` and bind the silver name there.
 
@@ -424,12 +455,10 @@ def compact_silver(spark: SparkSession, lake: Lake, target: Lake) -> int:
     """
     rows = observed_write(read_silver(spark, lake), target.silver, mode="overwrite", partition_by=["batch_id"])
     current_rows(spark, lake).copy_to(current_rows(spark, target))
-    created = spark.read.schema("batch_id int").parquet(f"{lake.silver}/_created")
-    created.write.mode("overwrite").parquet(f"{target.silver}/_created")
-    files = spark.read.schema(FILE_LOG_SCHEMA + ", epoch bigint").parquet(lake.files)
-    files.hint("rebalance", "epoch").write.mode("overwrite").partitionBy("epoch").parquet(target.files)
-    audit = spark.read.schema(AUDIT_ENTRY_SCHEMA).parquet(lake.audit)
-    audit.coalesce(1).write.mode("overwrite").partitionBy("entry").parquet(target.audit)
+    copy_logs(spark, lake, target)
+    read_retracted(spark, lake).coalesce(1).write.mode("overwrite").parquet(target.retracted)
+    last = file_log(spark, lake).agg(F.max("batch_id").alias("batch_id"))
+    last.write.mode("overwrite").parquet(f"{target.silver}/_compacted")
     if has_data(spark, lake.trends, "version="):
         versions = spark.read.schema(TRENDS_SCHEMA).parquet(lake.trends)
         latest = versions.agg(F.max("version").alias("version"))
