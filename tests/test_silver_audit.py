@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+from pyspark.sql import functions as F
 
 from stratum.session import apply_job_conf
 from stratum.streaming import silver as st
@@ -31,3 +34,16 @@ def test_replayed_writes_leave_the_audit_as_it_is(spark, tmp_path):
     assert sorted((r["batch_id"], r["operation"], r["rows_written"]) for r in audit) == [(0, "create", 1), (1, "merge", 1), (2, "merge", 1)]
     write(first, 0)
     assert sorted(st.read_audit(spark, lake).collect()) == sorted(audit)
+
+
+def test_quarantine_names_each_rows_batch(spark, tmp_path):
+    apply_job_conf(spark)
+    lake = st.Lake(str(tmp_path / "lake"))
+    # Made-up broken files; the last row lies as older lakes kept it, in a folder named for its batch.
+    broken = _files(spark, 0, 1).withColumn("content", F.lit("[{"))
+    st.silver_writer(spark, lake)(broken, 0)
+    assert len([p for p in os.listdir(lake.quarantine) if "=" in p]) == 1
+    old = spark.createDataFrame([("bronze/old.json", "unparseable_file", 7)], "file_path string, reason string, batch_id int")
+    old.write.mode("append").partitionBy("batch_id").json(lake.quarantine)
+    rows = [(r["file_path"], r["batch_id"]) for r in st.read_quarantine(spark, lake).collect()]
+    assert sorted(rows) == [("bronze/old.json", 7), ("bronze/papers/0.json", 0), ("bronze/papers/1.json", 1)]
