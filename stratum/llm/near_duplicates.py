@@ -89,7 +89,7 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return (entry << np.uint64(48) ^ mix(parts[..., 0] | parts[..., 1] << np.uint64(16) | parts[..., 2] << np.uint64(32))).view(np.int64)
 
 
-_SKETCH = {"n_shingles": T.LongType(), "set_id": T.BinaryType(), "signature": T.BinaryType(), "parity": T.BinaryType(), "entries": T.ArrayType(T.LongType())}
+_SKETCH = {"n_shingles": T.LongType(), "set_id": T.BinaryType(), "signature": T.BinaryType(), "parity": T.BinaryType()}
 
 
 @F.arrow_udf(T.StructType([T.StructField(name, kind) for name, kind in _SKETCH.items()]))
@@ -100,17 +100,22 @@ def _sketch(texts: pa.Array) -> pa.Array:
         ids.append(xxh3_128_digest(values.tobytes()) if len(values) else None)
         signatures.append(signature(values))
         odd.append(parities(values).tobytes())
-    keys = index_keys(np.stack(signatures)) if signatures else np.zeros((0, len(_KEPT)), np.int64)
     columns = [
         pa.array(sizes, pa.int64()),
         pa.array(ids, pa.binary()),
         pa.array([s.tobytes() for s in signatures], pa.binary()),
         pa.array(odd, pa.binary()),
-        pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(_KEPT), dtype=np.int32), keys.ravel()),
     ]
     return pa.StructArray.from_arrays(columns, list(_SKETCH))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _entries(signatures: pa.Array) -> pa.Array:
+    """Each signature's index entries, made where they are used: stored, they would take half as much as the signature."""
+    keys = index_keys(np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, VALUES))
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(_KEPT), dtype=np.int32), keys.ravel())
+
+
 @F.arrow_udf(T.IntegerType())
 def _different(a: pa.Array, b: pa.Array) -> pa.Array:
     x, y = (np.frombuffer(b"".join(v.to_pylist()), "<u2").reshape(-1, VALUES) for v in (a, b))
@@ -184,9 +189,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = docs.select(F.col("doc_id").cast("long"), _sketch(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
     sketches = saved(sketches, "sketches")
     sets = sketches.where("set_id is not null and doc_id is not null").groupBy("set_id")
-    nodes = sets.agg(F.min_by(F.struct("doc_id", "n_shingles", "signature", "parity", "entries"), "doc_id").alias("s")).select("set_id", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.signature", "s.parity", "s.entries")
+    nodes = sets.agg(F.min_by(F.struct("doc_id", "n_shingles", "signature", "parity"), "doc_id").alias("s")).select("set_id", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.signature", "s.parity")
 
-    entries = nodes.select("node", F.explode("entries").alias("entry"))
+    entries = nodes.select("node", F.explode(_entries("signature")).alias("entry"))
     crowded = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
     entries = saved(entries.join(crowded, "entry"), "index-entries")
     known = nodes.select("node", "n_shingles", "signature", "parity").join(entries.select("node").distinct(), "node", "left_semi")
