@@ -47,3 +47,15 @@ def test_quarantine_names_each_rows_batch(spark, tmp_path):
     old.write.mode("append").partitionBy("batch_id").json(lake.quarantine)
     rows = [(r["file_path"], r["batch_id"]) for r in st.read_quarantine(spark, lake).collect()]
     assert sorted(rows) == [("bronze/old.json", 7), ("bronze/papers/0.json", 0), ("bronze/papers/1.json", 1)]
+
+
+def test_a_backlog_of_thousands_of_files_is_one_micro_batch(spark, tmp_path):
+    """A micro-batch's fixed work is paid once for a backlog, not again for every few thousand files."""
+    apply_job_conf(spark)
+    landing, lake = tmp_path / "landing", st.Lake(str(tmp_path / "lake"))
+    landing.mkdir()
+    for n in range(8200):
+        (landing / f"{n}.json").write_text("[]")
+    st.run_bronze_to_silver(spark, str(landing), lake, str(tmp_path / "checkpoint"))
+    log = st.file_log(spark, lake).agg(F.countDistinct("epoch"), F.countDistinct("batch_id"), F.max("batch_id"))
+    assert tuple(log.first()) == (1, 8200, 8199)
