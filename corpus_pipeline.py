@@ -41,20 +41,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return judged.where("kept").select("_row.*")
 
 
-def _without_repeats(docs: DataFrame) -> DataFrame:
-    """One of the rows that share both id and text. Texts without words are not compared.
+def _first_ones(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Leave out the ids in ``copies``, and all but one of the rows that share both id and text.
 
-    Repeated ids are found on the ids alone; only their rows are then grouped by text.
+    Texts without words are not compared. Repeated ids are found on the ids alone; only their rows
+    are then grouped by text. All marks of an id join at once, so the texts are shuffled only once.
     """
-    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
+    marks = repeated.withColumn("_copy", F.lit(False)).union(copies.where("doc_id is not null").select("doc_id", F.lit(False), F.lit(True)))
+    marks = marks.groupBy("_id").agg(F.max("_repeated").alias("_repeated"), F.max("_copy").alias("_copy"))
+    rows = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where(~F.coalesce("_copy", F.lit(False)))
+    compared = F.coalesce(F.when(F.col("_repeated"), F.col("text").rlike(r"[^\x20\x09-\x0D]")), F.lit(False))
+    return rows.where(~compared).union(rows.where(compared).dropDuplicates(["doc_id", "text"])).drop("_id", "_repeated", "_copy")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and of repeated rows one."""
-    copies = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return _without_repeats(docs).join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return _first_ones(docs, near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).where("not kept"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -142,10 +142,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return beside(members, references, most=200).mapInArrow(compare, "a long, b long")
 
 
-def _unconnected(rows: DataFrame) -> DataFrame:
+def _unconnected(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Pairs of near signatures that share an index entry but no component, each pair once.
 
-    rows: entry, node, component, n_shingles, signature, parity.
+    rows: entry, node, component, n_shingles, signature, parity. The last three may come from ``known``
+    by node: they are large, and then only rows of entries with several components get them.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +174,8 @@ def _unconnected(rows: DataFrame) -> DataFrame:
 
     entries = rows.groupBy("entry").agg(F.ceil(F.count("*") / ENTRY_BLOCK).cast("int").alias("slots"), F.min("component").alias("x"), F.max("component").alias("y"))
     dealt = rows.join(entries.where("x < y").drop("x", "y"), "entry").withColumn("slot", F.pmod(F.xxhash64("node"), F.col("slots")).cast("int"))
+    if known is not None:
+        dealt = dealt.join(known, "node")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
     dealt = dealt.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")}).drop("slots", "other")
     return dealt.repartition("entry", "low", "high").sortWithinPartitions("entry", "low", "high").mapInArrow(compare, "a long, b long")
@@ -208,11 +211,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     star = star.withColumn("different", _different("signature_a", "signature_b")).where(F.col("different") <= MOST_DIFFERENT)
     links = saved(_confirmed(star.select("a", "b"), texts), "near-links")
 
-    members = entries.select("entry", "node").join(known, "node").join(components(links), "node", "left")
-    rest = _unconnected(members.withColumn("component", F.coalesce("component", "node")))
+    members = entries.select("entry", "node").join(components(links), "node", "left")
+    rest = _unconnected(members.withColumn("component", F.coalesce("component", "node")), known)
     links = links.unionByName(_confirmed(saved(rest, "near-pairs"), texts))
 
-    groups = nodes.select("set_id", "node").join(components(links), "node", "left").select("set_id", F.coalesce("component", "node").alias("group"))
+    groups = sets.agg(F.min("doc_id").alias("node")).join(components(links), "node", "left").select("set_id", F.coalesce("component", "node").alias("group"))
     own = F.coalesce("group", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id").eqNullSafe(own)).alias("kept"))
 
