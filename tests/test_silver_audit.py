@@ -36,6 +36,19 @@ def test_replayed_writes_leave_the_audit_as_it_is(spark, tmp_path):
     assert sorted(st.read_audit(spark, lake).collect()) == sorted(audit)
 
 
+def test_each_batch_folder_has_one_file(spark, tmp_path):
+    """Making small files takes most of a large backlog's time, so none is made that isn't needed."""
+    apply_job_conf(spark)
+    lake = st.Lake(str(tmp_path / "lake"))
+    write = st.silver_writer(spark, lake)
+    files = _files(spark, 0, 1, 2).withColumn("content", F.when(F.col("file_path").endswith("/1.json"), " ").otherwise(F.col("content")))
+    for _ in range(2):  # the same when replayed
+        write(files, 0)
+        assert {f: len(os.listdir(f"{lake.silver}/{f}")) for f in os.listdir(lake.silver) if "=" in f} == {"batch_id=0": 1, "batch_id=2": 1}
+    log = st.file_log(spark, lake).select("file_path", "records", "batch_id").collect()
+    assert sorted(map(tuple, log)) == [("bronze/papers/0.json", 1, 0), ("bronze/papers/1.json", 0, 1), ("bronze/papers/2.json", 1, 2)]
+
+
 def test_quarantine_names_each_rows_batch(spark, tmp_path):
     apply_job_conf(spark)
     lake = st.Lake(str(tmp_path / "lake"))
