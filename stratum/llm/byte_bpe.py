@@ -67,8 +67,11 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.hash = PerfectHash(list(ranks))
         self.ranks = [ranks[key] for key in self.hash.keys]
-        self.entries = {rank: key for key, rank in ranks.items()}
+        self.entries: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+        for key, rank in ranks.items():
+            self.entries[rank] = key
         self.parts = ranks
+        self.pairs = {key: rank for key, rank in ranks.items() if len(key) == 2}  # few, so quick to look up
 
     def rank(self, piece: bytes) -> int:
         slot = self.hash.find(piece)
@@ -80,9 +83,9 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and then leftmost, until no pair is in the vocabulary."""
-        n, rank = len(piece), self.parts.get
+        n, rank, pair = len(piece), self.parts.get, self.pairs.get
         after, before = list(range(1, n + 1)), list(range(-1, n))  # a part begins at i and ends at after[i]
-        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        pairs = [(r, i, i + 2) for i in range(n - 1) if (r := pair(piece[i : i + 2])) is not None]
         heapify(pairs)
         while pairs:
             _, i, end = heappop(pairs)

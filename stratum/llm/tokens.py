@@ -61,8 +61,10 @@ class PieceEncoder:
         letters = word.rstrip(string.punctuation)
         if not letters.isalpha():
             return self._joined(self.split(f" {word}"))
-        ids = self.pieces[f" {letters}"]  # most words are letters, then punctuation
-        return ids + self.pieces[word[len(letters) :]] if len(letters) < len(word) else ids
+        if len(letters) < len(word):  # most words are letters, then punctuation
+            return self.words[letters] + self.pieces[word[len(letters) :]]
+        piece = f" {word}"  # kept as a word only, not as a piece too
+        return self.pieces.get(piece) or self.pieces.find(piece)
 
     def ids(self, text: str) -> bytes:
         """The ids of a text.

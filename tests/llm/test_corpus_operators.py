@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stratum.llm import byte_bpe, fingerprints, licenses, near_duplicates, packing, quality_rules, secret_scan, shared_passages, token_files, url_filter
-from stratum.llm.tokens import vocabulary_file
+from stratum.llm.tokens import PieceEncoder, pack_ids, vocabulary_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, ids string"
@@ -75,6 +75,13 @@ def test_rules_hold_on_unseen_rows():
     assert quality_rules.learn_rules({s: v[:0] for s, v in shares.items()}, low[:0]) == []
 
 
+def test_each_words_ids_are_kept_once():
+    """Most words are rare, so keeping them twice fills the memory early and they are encoded again."""
+    encoder = PieceEncoder(lambda piece: pack_ids([len(piece)]))
+    assert encoder.ids("one two, two three") == pack_ids([3, 4, 1, 4, 6])
+    assert set(encoder.words) == {"two", "two,", "three"} and set(encoder.pieces) == {"one", ","}
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(spark, docs, texts):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary_file(byte_bpe.VOCABULARY).splitlines())}
     expected = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
