@@ -11,7 +11,7 @@ import os
 import string
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from weakref import WeakKeyDictionary, finalize
 
 import pyarrow as pa
 import regex
@@ -51,6 +51,10 @@ class PieceEncoder:
         self.split = regex.compile(PATTERN).findall
         self.pieces, self.words, self.most = _Memory(encode), _Memory(self._word), most
 
+    def forget(self) -> None:
+        self.pieces.clear()
+        self.words.clear()
+
     def _joined(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
@@ -73,8 +77,7 @@ class PieceEncoder:
         is cut there first. A text with other blanks beside a space goes through the pattern whole.
         """
         if len(self.pieces) + len(self.words) > self.most:
-            self.pieces.clear()
-            self.words.clear()
+            self.forget()
         first, *words = text.split(" ")
         ids = list(map(self.words.__getitem__, words))
         if first[-1:].isspace() or not all(ids):
@@ -92,12 +95,25 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=1)
+_encoders: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def library_encoder(vocabulary) -> PieceEncoder:
-    """An encoder by the tokenizers library. vocabulary: a broadcast of the content of its JSON file."""
+    """An encoder by the tokenizers library. vocabulary: a broadcast of the content of its JSON file.
+
+    A worker keeps the encoder as long as the broadcast. Spark drops that when the worker turns to
+    tasks that do not use it, and what the encoder remembers, often 200 MB, goes with it.
+    """
+    if vocabulary not in _encoders:
+        _encoders[vocabulary] = encoder = _library_encoder(vocabulary.value)
+        finalize(vocabulary, encoder.forget)
+    return _encoders[vocabulary]
+
+
+def _library_encoder(content: bytes) -> PieceEncoder:
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary.value.decode())
+    tokenizer = Tokenizer.from_str(content.decode())
 
     tokenize = tokenizer.model.tokenize  # the model alone: texts are in pieces already
 

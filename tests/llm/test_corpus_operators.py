@@ -10,6 +10,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -373,3 +374,18 @@ def test_parities_never_rule_out_similar_sets():
                 assert possible
             elif n == 700 and share == 0.3:
                 assert not possible
+
+
+def test_a_worker_forgets_encoded_words_when_it_does_other_work(spark):
+    docs = spark.createDataFrame([(1, "made up words"), (2, "for a test")], "doc_id long, text string").coalesce(1)
+
+    def encoders_with_words(batches):
+        import gc
+
+        from stratum.llm import tokens
+
+        found = sum(isinstance(o, tokens.PieceEncoder) and bool(o.words) for o in gc.get_objects())
+        yield pa.RecordBatch.from_pydict({"n": [found for _ in batches][:1]})
+
+    assert packing.pack_documents(docs, end_id=0).count() == 2
+    assert [r["n"] for r in docs.mapInArrow(encoders_with_words, "n long").collect()] == [0]
