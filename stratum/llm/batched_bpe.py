@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import documents
-from stratum.llm.tokens import BYTE_CHARACTERS, PieceEncoder, pack_ids, vocabulary_file
+from stratum.llm.tokens import BYTE_CHARACTERS, PATTERN, pack_ids, vocabulary_file
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -29,6 +29,8 @@ NO_MERGE = np.int32(2**31 - 1)
 MOST_SYMBOLS = 1 << 20
 #: Characters of the texts whose new words are looked for together.
 MOST_CHARACTERS = 1 << 20
+#: Spaces with no other blank beside them.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 class MergeTable:
@@ -50,6 +52,7 @@ class MergeTable:
         self.order = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.order]
         self.merged = np.array([ids[a + b] for a, b in merges] or [0], np.int32)
+        self.byte_ranks = self.ranks(np.repeat(self.first, 256), np.tile(self.first, 256)).reshape(256, 256)
         byte = {character: value for value, character in BYTE_CHARACTERS.items()}
         self.special = {t["content"]: t["id"] for t in file.get("added_tokens") or []}
         self.entries = {i: bytes(byte.get(ord(c), ord(c)) for c in entry) for entry, i in ids.items() if entry not in self.special}
@@ -60,23 +63,26 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], NO_MERGE)
 
-    def encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of each word, as little-endian unsigned 32-bit integers."""
-        start = 0
+    def encode(self, words: list[bytes]) -> tuple[bytes, np.ndarray]:
+        """The ids of all words, as little-endian unsigned 32-bit integers, and the byte at which each word's begin; last, their end."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        before = np.cumsum(sizes) - sizes
+        packed, counts, start = [], [np.zeros(1, np.int64)], 0
         while start < len(words):
-            end, size = start + 1, len(words[start])
-            while end < len(words) and size + len(words[end]) <= MOST_SYMBOLS:
-                size += len(words[end])
-                end += 1
-            yield from self._merge(words[start:end])
+            end = max(start + 1, int(np.searchsorted(before + sizes, before[start] + MOST_SYMBOLS, "right")))
+            ids, count = self._merge(b"".join(words[start:end]), sizes[start:end])
+            packed.append(ids)
+            counts.append(count)
             start = end
+        return b"".join(packed), 4 * np.cumsum(np.concatenate(counts))
 
-    def _merge(self, words: list[bytes]) -> Iterator[bytes]:
-        symbols = self.first[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+    def _merge(self, text: bytes, sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The ids of words that follow each other in ``text``, and how many each has."""
+        values = np.frombuffer(text, np.uint8)
+        symbols = self.first[values]
+        word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         ranks = np.full(len(symbols), NO_MERGE)
-        inside = np.flatnonzero(word[1:] == word[:-1])
-        ranks[inside] = self.ranks(symbols[inside], symbols[inside + 1])
+        ranks[:-1] = np.where(word[1:] == word[:-1], self.byte_ranks[values[:-1], values[1:]], NO_MERGE)
         done = []
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
@@ -106,42 +112,66 @@ class MergeTable:
             ranks[pairs] = self.ranks(symbols[pairs], symbols[pairs + 1])
         owner, ids = (np.concatenate(x) for x in zip(*done)) if done else (word, symbols)
         order = np.argsort(owner, kind="stable")
-        ends = np.cumsum(np.bincount(owner, minlength=len(words))) * 4
-        packed = ids[order].astype("<u4").tobytes()
-        return (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
+        return ids[order].astype("<u4").tobytes(), np.bincount(owner, minlength=len(sizes))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are not UTF-8 become the replacement character."""
         return b"".join(map(self.entries.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-class BatchEncoder(PieceEncoder):
-    """Merges the new words of many texts together, then puts each text's ids together from memory."""
+class BatchEncoder:
+    """Merges the new words of many texts together, then puts each text's ids together from memory.
+
+    A space between two other characters that are not blank always starts a piece, so texts are cut
+    there. The memory has the ids of a space and each word, or None for a word that only appears where
+    another blank is beside the space. most: words that are remembered; then the memory starts afresh.
+    """
 
     def __init__(self, table: MergeTable, most: int = 1_000_000):
-        super().__init__(lambda piece: next(table.encode([piece.encode()])), most=sys.maxsize)
-        self.table, self.most_pieces, self.odd = table, most, set()
+        self.table, self.most = table, most
+        self.words: dict[str, bytes | None] = {}
+        self.split = regex.compile(PATTERN).findall
         special = sorted(map(re.escape, table.special), key=len, reverse=True)
         self.cut = re.compile(f"({'|'.join(special)})" if special else "(?!)")
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode all pieces of the texts that are not in memory, which starts afresh when it is full."""
-        if len(self.pieces) + len(self.words) > self.most_pieces:
-            for memory in (self.pieces, self.words, self.odd):
-                memory.clear()
-        fresh: set[str] = set()
-        pieces: set[str] = set()
-        for text in texts:
-            first, *rest = text.split(" ")
-            words = set(rest)
-            new = {w for w in words if w not in self.words and w not in fresh}
-            self.odd.update(w for w in new if not w or w[0].isspace() or w[-1].isspace())
-            fresh |= new
-            # A blank beside a space may change how the text is cut, so such a text is cut whole.
-            pieces.update(self.split(text if first[-1:].isspace() or not self.odd.isdisjoint(words) else first))
-        pieces.update(self.split(" ".join(["", *(fresh - self.odd)])))
-        new = [p for p in pieces if p not in self.pieces]
-        self.pieces.update(zip(new, self.table.encode([p.encode() for p in new])))
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not in memory."""
+        if len(self.words) > self.most:
+            self.words.clear()
+        new = words.difference(self.words)
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        self.words.update(dict.fromkeys(odd))
+        if plain := list(new - odd):
+            pieces = self.split(" " + " ".join(plain))
+            starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
+            self.words.update(zip(plain, self._joined(pieces, starts)))
+
+    def _joined(self, pieces: list[str], starts: list[int]) -> Iterator[bytes]:
+        """The ids of the pieces from each start to the next."""
+        ids, begins = self.table.encode([piece.encode() for piece in pieces])
+        cuts = begins[[*starts, len(pieces)]].tolist()
+        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; special tokens are read as text."""
+        cut = [text.split(" ") for text in texts]
+        self.learn(set().union(*(words[1:] for words in cut)))
+        found, pieces, starts, places = [], [], [], []
+        for text, words in zip(texts, cut):
+            ids = [None, *map(self.words.__getitem__, words[1:])]  # a text's first word has no space before it
+            missing = [0]
+            if words[0][-1:].isspace() or None in ids[1:]:
+                words = BETWEEN_WORDS.split(text)
+                ids = [None, *map(self.words.get, words[1:])]
+                missing = [at for at, known in enumerate(ids) if known is None]
+            for at in missing:
+                starts.append(len(pieces))
+                places.append((len(found), at))
+                pieces += self.split(f" {words[at]}" if at else words[at])
+            found.append(ids)
+        for (text, at), ids in zip(places, self._joined(pieces, starts)):
+            found[text][at] = ids
+        return map(b"".join, found)
 
     def batches(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow array; null has none."""
@@ -156,12 +186,9 @@ class BatchEncoder(PieceEncoder):
 
     def _together(self, texts: list[str]) -> Iterator[bytes]:
         parts = [self.cut.split(text) for text in texts]
-        self.learn([part for text in parts for part in text[::2]])
-        for first, *rest in parts:
-            ids = [self.ids(first)]
-            for special, part in zip(rest[::2], rest[1::2]):
-                ids += pack_ids([self.table.special[special]]), self.ids(part)
-            yield b"".join(ids)
+        ids = self.encode([part for text in parts for part in text[::2]])
+        for text in parts:
+            yield b"".join(pack_ids([self.table.special[part]]) if at % 2 else next(ids) for at, part in enumerate(text))
 
 
 @lru_cache(maxsize=1)

@@ -45,6 +45,17 @@ def test_memory_that_fills_up_changes_nothing(content):
     assert [list(small.batches(b)) for b in batches] == [list(large.batches(b)) for b in batches]
 
 
+def test_new_words_of_many_texts_are_cut_together(content):
+    import pyarrow as pa
+
+    encoder, calls = batched_bpe.BatchEncoder(batched_bpe.MergeTable(content)), []
+    split = encoder.split
+    encoder.split = lambda text: calls.append(text) or split(text)
+    texts = [" ".join(f"no{i}.{k}" for k in range(100)) for i in range(3)]
+    assert len(list(encoder.batches(pa.array(texts)))) == 3
+    assert len(calls) <= 4  # each text's first word, and all others at once
+
+
 def test_ids_of_broken_utf8_decode_as_the_library_does(content):
     table, library = batched_bpe.MergeTable(content), Tokenizer.from_str(content.decode())
     ids = library.encode("🙂é", add_special_tokens=False).ids[:1]
